@@ -32,6 +32,9 @@ SCALE = 10000.0
 DAMPING = 0.85
 ROUNDS = 10
 
+RANKS_SCHEMA = "title string, rank double"
+STATE_SCHEMA = "title string, rank double, links array<string>"
+
 
 def prepare_graph(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(shares, vertices)``: ``shares(src, dst, w)`` with ``w = copies / outdegree(src)``."""
@@ -100,14 +103,14 @@ def pagerank(edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING,
         done = [t for t in finished_rounds(spark, state_dir) if t <= rounds]
         if done:
             start = done[-1]
-            ranks = spark.read.parquet(_round_path(state_dir, start))
+            ranks = spark.read.schema(RANKS_SCHEMA).parquet(_round_path(state_dir, start))
     else:
         checkpoint_dir(spark)
     for t in range(start + 1, rounds + 1):
         ranks = pagerank_round(shares, vertices, ranks, damping, scale)
         if state_dir:
             ranks.write.mode("overwrite").parquet(_round_path(state_dir, t))
-            ranks = spark.read.parquet(_round_path(state_dir, t))
+            ranks = spark.read.schema(RANKS_SCHEMA).parquet(_round_path(state_dir, t))
         else:
             ranks = ranks.checkpoint(eager=True)
     return ranks
@@ -183,14 +186,14 @@ def advance_state(state: DataFrame, rounds: int = ROUNDS, damping: float = DAMPI
         done = [t for t in finished_rounds(spark, state_dir) if t <= rounds]
         if done:
             start = done[-1]
-            state = spark.read.parquet(_round_path(state_dir, start))
+            state = spark.read.schema(STATE_SCHEMA).parquet(_round_path(state_dir, start))
     else:
         checkpoint_dir(spark)
     for t in range(start + 1, rounds + 1):
         state = state_round(state, damping, scale)
         if state_dir:
             state.write.mode("overwrite").parquet(_round_path(state_dir, t))
-            state = spark.read.parquet(_round_path(state_dir, t))
+            state = spark.read.schema(STATE_SCHEMA).parquet(_round_path(state_dir, t))
         else:
             state = state.checkpoint(eager=True)
     return state

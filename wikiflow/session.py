@@ -46,14 +46,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     machine-local path.
     """
     sc = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 "set spark.checkpoint.dir to a shared folder (HDFS, S3, ...) "
                 "before running wikiflow jobs on a cluster")
         path = tempfile.mkdtemp(prefix="wikiflow-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", path)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return path
