@@ -1,6 +1,7 @@
 """Command line: run one report over a folder of tables and write it.
 
-    spark-submit -m wikiflow.cli category_usage_report --tables s3://bucket/wiki/ --out s3://bucket/out/categories
+    spark-submit --py-files wikiflow.zip wikiflow/cli.py category_usage_report \
+        --tables s3://bucket/wiki/ --out s3://bucket/out/categories
     python -m wikiflow.cli cooccurrence_report --tables ./tables --out ./pairs --window 3
 
 Reports that have a written form (the nine classic reports) write unquoted
