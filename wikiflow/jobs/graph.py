@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikiflow.jobs import pages as pages_jobs
-from wikiflow.jobs.infobox import extract_templates
+from wikiflow.jobs.infobox import EXTRACT_TEMPLATES_SQL, extract_templates
 from wikiflow.operators import pagerank as PR
 from wikiflow.operators.links import degrees, graph_summary, parse_edges, targets_without_page
 from wikiflow.operators.pages import usable_pages
@@ -144,3 +144,86 @@ def link_targets_without_page(spark: SparkSession, tables_dir: str) -> DataFrame
     """``(title, n_in_links, n_sources)`` for link targets no well-formed page record holds."""
     titles = pages_jobs.pages_table(spark, tables_dir).where(~F.col("malformed")).select("title")
     return targets_without_page(edges(spark, tables_dir), titles)
+
+
+# ---- the same reports in DuckDB SQL over the link_lines table -----------------
+
+_TRIM = r"regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+
+PARSE_EDGES_SQL = f"""
+WITH f AS (
+  SELECT list_transform(list_filter(string_split(line, ','), lambda x: x <> ''), lambda x: {_TRIM}) AS f
+  FROM link_lines)
+SELECT f[2 * k + 1] AS src, f[2 * k + 2] AS dst
+FROM f, LATERAL range(0, len(f) // 2) AS t(k)
+"""
+
+LINK_DEGREE_COUNTS_SQL = f"""
+WITH edges AS ({PARSE_EDGES_SQL}),
+ends AS (SELECT src AS title, 1 AS o, 0 AS i FROM edges UNION ALL SELECT dst, 0, 1 FROM edges)
+SELECT title, sum(o)::BIGINT AS out_degree, sum(i)::BIGINT AS in_degree FROM ends GROUP BY title
+"""
+
+LINK_GRAPH_SUMMARY_SQL = f"""
+WITH edges AS ({PARSE_EDGES_SQL}),
+deg AS ({LINK_DEGREE_COUNTS_SQL})
+SELECT (SELECT count(*) FROM edges) AS n_edges,
+       (SELECT count(*) FROM (SELECT DISTINCT src, dst FROM edges)) AS n_distinct_edges,
+       (SELECT count(*) FROM edges WHERE src = dst) AS n_self_loops,
+       (SELECT count(*) FROM deg) AS n_pages,
+       (SELECT count(*) FROM deg WHERE out_degree = 0) AS n_no_out_links,
+       (SELECT count(*) FROM deg WHERE in_degree = 0) AS n_no_in_links
+"""
+
+BUILD_RANK_STATE_SQL = f"""
+SELECT src AS title, 10000.0::DOUBLE AS rank, list_sort(list(dst)) AS links
+FROM ({PARSE_EDGES_SQL}) GROUP BY src
+"""
+
+
+def _pagerank_rounds_sql(rounds: int = PR.ROUNDS) -> str:
+    """CTEs r0 .. r<rounds>, one per PageRank round, unrolled."""
+    ctes = [
+        f"edges AS ({PARSE_EDGES_SQL})",
+        "m AS (SELECT src, dst, count(*) AS m FROM edges GROUP BY src, dst)",
+        "deg AS (SELECT src, sum(m) AS deg FROM m GROUP BY src)",
+        "w AS (SELECT m.src, m.dst, m.m / deg.deg AS w FROM m JOIN deg USING (src))",
+        "v AS (SELECT src AS title FROM edges UNION SELECT dst FROM edges)",
+        "r0 AS (SELECT title, 10000.0::DOUBLE AS rank FROM v)",
+    ]
+    for t in range(1, rounds + 1):
+        ctes.append(
+            f"r{t} AS (SELECT v.title, 1500.0 + 0.85 * coalesce(c.s, 0.0) AS rank FROM v LEFT JOIN "
+            f"(SELECT w.dst, sum(w.w * r.rank) AS s FROM w JOIN r{t - 1} r ON r.title = w.src "
+            f"GROUP BY w.dst) c ON c.dst = v.title)")
+    return "WITH " + ",\n".join(ctes)
+
+
+#: PageRank rounds 1-10 unrolled into CTEs r1 .. r10.
+PAGERANK_ROUNDS_SQL = _pagerank_rounds_sql()
+
+PAGERANK_RANKS_SQL = PAGERANK_ROUNDS_SQL + "\nSELECT title, rank FROM r10"
+
+PAGERANK_ROUND_HISTORY_SQL = PAGERANK_ROUNDS_SQL + "\n" + "\nUNION ALL ".join(
+    f"SELECT title, {t}::INTEGER AS round, rank FROM r{t}" for t in range(1, PR.ROUNDS + 1))
+
+PAGERANK_RANK_MASS_SQL = PAGERANK_ROUNDS_SQL + """,
+h AS (""" + "\nUNION ALL ".join(
+    f"SELECT title, {t}::INTEGER AS round, rank FROM r{t}" for t in range(1, PR.ROUNDS + 1)) + """),
+s AS (SELECT DISTINCT src FROM edges)
+SELECT round, count(*) AS n_vertices, sum(rank) AS rank_total,
+       coalesce(sum(rank) FILTER (WHERE s.src IS NULL), 0.0) AS rank_dangling
+FROM h LEFT JOIN s ON s.src = h.title GROUP BY round
+"""
+
+PAGERANK_TOP_PAGES_SQL = PAGERANK_ROUNDS_SQL + """
+SELECT (row_number() OVER (ORDER BY rank DESC, title))::INTEGER AS position, title, rank
+FROM r10 ORDER BY rank DESC, title LIMIT 100
+"""
+
+TEMPLATE_RANK_TOTALS_SQL = PAGERANK_ROUNDS_SQL + f""",
+p AS (SELECT DISTINCT template, title FROM ({EXTRACT_TEMPLATES_SQL}))
+SELECT p.template, count(*) AS n_titles, count(r.rank) AS n_ranked, sum(r.rank) AS rank_sum,
+       first(p.title ORDER BY r.rank DESC, p.title) FILTER (WHERE r.rank IS NOT NULL) AS top_title
+FROM p LEFT JOIN r10 r ON r.title = p.title GROUP BY p.template
+"""

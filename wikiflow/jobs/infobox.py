@@ -63,3 +63,41 @@ def write_value_lines(spark: SparkSession, tables_dir: str, out: str | None = No
     out = out or scratch_path(spark, "value-lines")
     write_values(extract_templates(spark, tables_dir), "title", out, compression, mode="overwrite")
     return read_values(spark, out).select(F.col("value"))
+
+
+# ---- the same reports in DuckDB SQL over the infobox_lines table --------------
+# RE2 has no vertical tab in \s, so whitespace is spelled out; trimming removes
+# characters up to U+0020 at both ends.
+
+_WS = r"[ \t\n\x0B\f\r]"
+_TRIM_RE = r"'^[\x00-\x20]+|[\x00-\x20]+$'"
+_NAMELESS_RE = r"\{\{Infobox(\||l" + _WS + r"[^0-9A-Za-z_+])"
+_NAMED_RE = r'(?s)^(.*?),"?\{\{Infobox[ \t\n\x0B\f\r+]([0-9A-Za-z_ \t\n\x0B\f\r]+)'
+
+LOAD_INFOBOX_TABLE_SQL = f"""
+SELECT line,
+       CASE WHEN regexp_matches(line, '{_NAMELESS_RE}') THEN 'no_template' ELSE 'template' END AS kind,
+       CASE WHEN regexp_matches(line, '{_NAMED_RE}')
+            THEN regexp_replace(regexp_extract(line, '{_NAMED_RE}', 1), {_TRIM_RE}, '', 'g') END AS title,
+       CASE WHEN regexp_matches(line, '{_NAMED_RE}')
+            THEN regexp_replace(regexp_extract(line, '{_NAMED_RE}', 2), {_TRIM_RE}, '', 'g') END AS template
+FROM infobox_lines
+"""
+
+CLASSIFY_INFOBOXES_SQL = f"SELECT line, kind FROM ({LOAD_INFOBOX_TABLE_SQL})"
+
+EXTRACT_TEMPLATES_SQL = f"SELECT title, template FROM ({LOAD_INFOBOX_TABLE_SQL}) WHERE title IS NOT NULL"
+
+INFOBOX_CENSUS_SQL = f"""
+SELECT kind AS label, count(*) AS n FROM ({LOAD_INFOBOX_TABLE_SQL}) GROUP BY kind
+UNION ALL
+SELECT 'Total pages with Infobox' AS label, count(*) AS n FROM infobox_lines HAVING count(*) > 0
+"""
+
+TEMPLATE_PAGE_COUNTS_SQL = f"SELECT template, count(*) AS n FROM ({EXTRACT_TEMPLATES_SQL}) GROUP BY template"
+
+TEMPLATE_TITLES_SQL = f"""
+SELECT template, list_sort(list(title)) AS titles FROM ({EXTRACT_TEMPLATES_SQL}) GROUP BY template
+"""
+
+VALUE_LINES_SQL = f"SELECT title AS value FROM ({EXTRACT_TEMPLATES_SQL})"

@@ -50,3 +50,39 @@ def count_ranked_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(run, n_pages)``: parsed rows per saved ranking."""
     rows = parse_rankings(read_table(spark, tables_dir, "ranking_lines"))
     return rows.groupBy("run").agg(F.count(F.lit(1)).alias("n_pages"))
+
+
+# ---- the same reports in DuckDB SQL over saved_ranks and ranking_lines ---------
+
+_FIELDS = (r"list_transform(list_filter(string_split(line, ','), lambda x: x <> ''), "
+           r"lambda x: regexp_replace(x, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'))")
+
+PARSE_SAVED_STATE_SQL = f"""
+WITH f AS (SELECT {_FIELDS} AS f FROM saved_ranks)
+SELECT f[1] AS title, CAST(f[2] AS DOUBLE) AS rank, f[3:] AS links
+FROM f
+WHERE len(f) >= 2 AND regexp_matches(f[2], '^[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?$')
+"""
+
+RANK_GROUPS_FROM_STATE_SQL = f"""
+WITH g AS (SELECT floor(rank)::BIGINT AS rank_int, list_sort(list(title)) AS titles
+           FROM ({PARSE_SAVED_STATE_SQL}) GROUP BY 1)
+SELECT rank_int, titles, (row_number() OVER (ORDER BY rank_int DESC))::INTEGER AS position FROM g
+"""
+
+PARSED_RANKINGS_SQL = f"""
+WITH f AS (SELECT run, {_FIELDS} AS f FROM ranking_lines)
+SELECT run, TRY_CAST(f[1] AS BIGINT) AS rank_int, f[2] AS title
+FROM f
+WHERE len(f) >= 2 AND regexp_matches(f[1], '^[+-]?[0-9]+$') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+"""
+
+MERGE_RANKINGS_SQL = f"""
+WITH p AS ({PARSED_RANKINGS_SQL}),
+n AS (SELECT run, (row_number() OVER (ORDER BY run))::INTEGER AS input_no FROM (SELECT DISTINCT run FROM p))
+SELECT row_number() OVER (ORDER BY rank_int DESC, input_no DESC, title) AS position,
+       rank_int, title, input_no
+FROM p JOIN n USING (run)
+"""
+
+COUNT_RANKED_PAGES_SQL = f"SELECT run, count(*) AS n_pages FROM ({PARSED_RANKINGS_SQL}) GROUP BY run"
