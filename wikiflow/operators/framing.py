@@ -39,9 +39,13 @@ def _regex_literal(s: str) -> str:
     return "".join("\\" + c if not c.isalnum() else c for c in s)
 
 
-def tag_positions(text: Column, tag: str) -> Column:
-    """0-based character positions of every occurrence of ``tag`` in ``text``."""
-    parts = F.split(text, _regex_literal(tag), -1)
+def tag_parts(text: Column, tag: str) -> Column:
+    """``text`` split at every occurrence of ``tag``."""
+    return F.split(text, _regex_literal(tag), -1)
+
+
+def tag_positions(parts: Column, tag: str) -> Column:
+    """0-based positions of the tags between ``parts`` (a text split at ``tag``)."""
     leading = F.slice(parts, 1, F.size(parts) - 1)
     init = F.struct(F.array().cast(T.ArrayType(T.LongType())).alias("pos"),
                     F.lit(0).cast("long").alias("cur"))
@@ -56,12 +60,14 @@ def tag_positions(text: Column, tag: str) -> Column:
 
 def _tagged_pieces(chunks: DataFrame, start_tag: str, end_tag: str) -> DataFrame:
     text = F.coalesce(F.col("text"), F.lit(""))
-    return chunks.select(
-        F.col("dump"), F.col("chunk_no").cast("long").alias("chunk_no"),
-        text.alias("text"),
-        F.length(text).cast("long").alias("n_chars"),
-        tag_positions(text, start_tag).alias("starts"),
-        tag_positions(text, end_tag).alias("ends"),
+    split = chunks.select(
+        F.col("dump"), F.col("chunk_no").cast("long").alias("chunk_no"), text.alias("text"),
+        tag_parts(text, start_tag).alias("_sp"), tag_parts(text, end_tag).alias("_ep"))
+    return split.select(
+        "dump", "chunk_no", "text",
+        F.length("text").cast("long").alias("n_chars"),
+        tag_positions(F.col("_sp"), start_tag).alias("starts"),
+        tag_positions(F.col("_ep"), end_tag).alias("ends"),
     ).withColumn(
         # per start tag: the first end tag after it and the next start tag
         "opens", F.transform("starts", lambda s, i: F.struct(

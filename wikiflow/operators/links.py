@@ -16,12 +16,14 @@ from wikiflow.functions.text import split_nonempty_fields
 
 def parse_edges(lines: DataFrame) -> DataFrame:
     """``(src, dst)`` per edge; repeated lines and edges repeat, self-loops stay."""
-    fields = split_nonempty_fields(F.col("line"))
+    # the field array is a column of its own so the pairing lambda reads it
+    # instead of re-splitting the line for every field
+    fields = lines.select(split_nonempty_fields(F.col("line")).alias("f"))
     pairs = F.filter(
-        F.transform(fields, lambda f, i: F.struct(
-            f.alias("src"), F.get(fields, i + 1).alias("dst"), i.alias("i"))),
+        F.transform("f", lambda f, i: F.struct(
+            f.alias("src"), F.get(F.col("f"), i + 1).alias("dst"), i.alias("i"))),
         lambda p: ((p["i"] % 2) == 0) & p["dst"].isNotNull())
-    return lines.select(F.inline(pairs)).select("src", "dst")
+    return fields.select(F.inline(pairs)).select("src", "dst")
 
 
 def edge_multiplicities(edges: DataFrame) -> DataFrame:

@@ -91,12 +91,17 @@ def load_pages(chunks: DataFrame) -> DataFrame:
     return attach_offsets(parse_page_xml(records), offsets).select(*PAGE_COLUMNS)
 
 
-def reject_reason(require: Iterable[str] = REQUIREMENTS) -> Column:
-    """The first reason a page record is unusable under ``require``, else null."""
+def _checked(require: Iterable[str]) -> set[str]:
     require = set(require)
     unknown = require - set(REQUIREMENTS)
     if unknown:
         raise ValueError(f"unknown requirements {sorted(unknown)}; choose from {REQUIREMENTS}")
+    return require
+
+
+def reject_reason(require: Iterable[str] = REQUIREMENTS) -> Column:
+    """The first reason a page record is unusable under ``require``, else null."""
+    require = _checked(require)
     expr = F.when(F.col("malformed"), F.lit("malformed"))
     if "revision" in require:
         expr = expr.when(~F.col("has_revision"), F.lit("missing_revision"))
@@ -108,8 +113,20 @@ def reject_reason(require: Iterable[str] = REQUIREMENTS) -> Column:
 
 
 def usable_pages(pages: DataFrame, require: Iterable[str] = REQUIREMENTS) -> DataFrame:
-    """Pages that a report needing ``require`` can use."""
-    return pages.where(reject_reason(require).isNull())
+    """Pages that a report needing ``require`` can use (those with no reject reason).
+
+    Written as plain conjunctions so the Parquet scan of a stored page table
+    receives them as pushed filters.
+    """
+    require = _checked(require)
+    cond = F.col("malformed") == F.lit(False)
+    if "revision" in require:
+        cond = cond & (F.col("has_revision") == F.lit(True))
+    if "timestamp" in require:
+        cond = cond & F.col("revision_ts").isNotNull()
+    if "title" in require:
+        cond = cond & F.col("title").isNotNull()
+    return pages.where(cond)
 
 
 def page_rejects(pages: DataFrame, require: Iterable[str] = REQUIREMENTS) -> DataFrame:
