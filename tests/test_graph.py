@@ -143,3 +143,14 @@ def test_rank_totals(spark, small_dir):
     assert all(r.categories == sorted(set(r.categories)) for r in top)
     missing = jobs.link_targets_without_page(spark, small_dir)
     assert missing.where(F.col("n_sources") > F.col("n_in_links")).count() == 0
+
+
+def test_hot_sources_are_salted_without_changing_ranks(spark, small_dir):
+    edges = jobs.edges(spark, small_dir)
+    shares, _, hot = PR.prepare_graph(edges, hot_threshold=3)
+    assert hot.count() > 0
+    assert shares.groupBy("src", "salt").count().agg(F.max("count")).first()[0] <= 3 * 3
+    salted = {r.title: r.rank for r in PR.pagerank(edges, rounds=10, hot_threshold=3).collect()}
+    plain = {r.title: r.rank for r in PR.pagerank(edges, rounds=10).collect()}
+    assert salted.keys() == plain.keys()
+    assert all(brute.close(salted[k], plain[k]) for k in plain)

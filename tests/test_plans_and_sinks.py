@@ -53,3 +53,13 @@ def test_value_lines_bytes(spark, tmp_path):
     assert len(files) == 1
     assert gzip.open(os.path.join(out, files[0])).read() == b"a,b\r\n\r\nc\r\n"
     assert sorted(r.value for r in read_values(spark, out).collect()) == ["", "a,b", "c"]
+
+
+def test_combined_scan_equals_separate_scans(spark):
+    from wikiflow.plans.scan import ordered_scan
+    rows = [("k", p, p % 4, None if p % 5 else p) for p in range(0, 200, 1)]
+    df = spark.createDataFrame(rows, "k string, p long, v long, x long")
+    both = ordered_scan(df, ["k"], "p", {"v": "tot"}, {"x": "nxt"}, block=3, levels=2)
+    sep = next_non_null(running_total(df, ["k"], "p", "v", "tot", block=7, levels=1),
+                        ["k"], "p", "x", "nxt", block=2, levels=3)
+    assert sorted(map(tuple, both.collect())) == sorted(map(tuple, sep.collect()))

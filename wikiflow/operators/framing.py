@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wikiflow.plans.scan import next_non_null, running_total
+from wikiflow.plans.scan import ordered_scan
 
 PAGE_START = "<page>"
 PAGE_END = "</page>"
@@ -109,8 +109,8 @@ def frame_relative(chunks: DataFrame, start_tag: str = PAGE_START,
         F.when(has_tags, F.struct(F.col("chunk_no").alias("c"),
                                   F.col("first_is_end").alias("is_end"),
                                   first_end.alias("e"))).alias("tag_event"))
-    summary = running_total(summary, ["dump"], "chunk_no", "n_chars", "offset")
-    summary = next_non_null(summary, ["dump"], "chunk_no", "tag_event", "next_event")
+    summary = ordered_scan(summary, ["dump"], "chunk_no",
+                           totals={"n_chars": "offset"}, nexts={"tag_event": "next_event"})
 
     # fragments a record crossing pieces may need: tail of its first piece,
     # tag-less middle pieces, head of its last piece

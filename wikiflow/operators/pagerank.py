@@ -11,8 +11,10 @@ and a page without in-links scores ``scale * (1 - d)``. There is no
 convergence test: a fixed number of rounds runs.
 
 Plan per round: the edge table, reduced to ``(src, dst, share)`` with the
-copies folded into the share, is computed once, hash-partitioned by ``src``
-and persisted; each round joins it to the current ranks, sums contributions
+copies folded into the share, is computed once, hash-partitioned by source
+(a source with millions of targets is salted over several buckets, so no
+task holds a third of the graph) and persisted; each round joins it to the
+current ranks, sums contributions
 per target with map-side partial aggregation (hubs collapse before the
 shuffle), and left-joins all vertices. Each round's ranks are written to the
 durable state folder (or checkpointed), which cuts the lineage and lets a
@@ -36,23 +38,52 @@ RANKS_SCHEMA = "title string, rank double"
 STATE_SCHEMA = "title string, rank double, links array<string>"
 
 
-def prepare_graph(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(shares, vertices)``: ``shares(src, dst, w)`` with ``w = copies / outdegree(src)``."""
+#: A source with more distinct targets than this is spread over several join
+#: buckets, so no task holds more than about this many of its edges.
+HOT_SOURCE_EDGES = 2_000_000
+
+
+def prepare_graph(edges: DataFrame, hot_threshold: int = HOT_SOURCE_EDGES
+                  ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``(shares, vertices, hot)`` for the PageRank loop.
+
+    ``shares(src, salt, dst, w)`` holds each distinct edge once with
+    ``w = copies / outdegree(src)``. Edges of a hot source (more than
+    ``hot_threshold`` distinct targets) are spread over
+    ``ceil(targets / hot_threshold)`` salt buckets by target; ``hot(src, n_salts)``
+    lists those sources. It has at most ``edges / hot_threshold`` rows, which
+    bounds its broadcast. Shares are hash-partitioned by ``(src, salt)``.
+    """
     m = edge_multiplicities(edges)
-    out = m.groupBy("src").agg(F.sum("m").alias("deg"))
+    out = m.groupBy("src").agg(F.sum("m").alias("deg"), F.count(F.lit(1)).alias("n_dst"))
+    n_salts = F.when(F.col("n_dst") > hot_threshold,
+                     F.ceil(F.col("n_dst") / F.lit(hot_threshold))).otherwise(F.lit(1)).cast("int")
+    out = out.withColumn("n_salts", n_salts)
+    salt = F.when(F.col("n_salts") > 1,
+                  F.pmod(F.xxhash64("dst"), F.col("n_salts").cast("long"))).otherwise(F.lit(0))
     shares = (m.join(out, "src")
-              .select("src", "dst", (F.col("m") / F.col("deg")).alias("w"))
-              .repartition("src"))
+              .select("src", salt.cast("int").alias("salt"), "dst",
+                      (F.col("m") / F.col("deg")).alias("w"))
+              .repartition("src", "salt"))
+    hot = out.where(F.col("n_salts") > 1).select("src", "n_salts")
     vertices = (m.select(F.col("src").alias("title"))
                 .unionByName(m.select(F.col("dst").alias("title")))
                 .distinct())
-    return shares, vertices
+    return shares, vertices, hot
+
+
+def _salted(ranks: DataFrame, hot: DataFrame) -> DataFrame:
+    """Ranks keyed by ``(title, salt)``: one row per salt bucket of a hot source."""
+    return (ranks.join(F.broadcast(hot), ranks["title"] == hot["src"], "left")
+            .select("title", "rank", F.explode(F.sequence(
+                F.lit(0), F.coalesce(F.col("n_salts"), F.lit(1)) - 1)).alias("salt")))
 
 
-def pagerank_round(shares: DataFrame, vertices: DataFrame, ranks: DataFrame,
+def pagerank_round(shares: DataFrame, vertices: DataFrame, ranks: DataFrame, hot: DataFrame,
                    damping: float = DAMPING, scale: float = SCALE) -> DataFrame:
     """One round: ``ranks(title, rank)`` -> new ranks for every vertex."""
-    contrib = (shares.join(ranks, shares["src"] == ranks["title"])
+    salted = _salted(ranks, hot)
+    contrib = (shares.join(salted, (shares["src"] == salted["title"]) & (shares["salt"] == salted["salt"]))
                .groupBy("dst").agg(F.sum(F.col("w") * F.col("rank")).alias("s")))
     return (vertices.join(contrib, vertices["title"] == contrib["dst"], "left")
             .select("title", (F.lit(scale * (1.0 - damping))
@@ -86,7 +117,8 @@ def finished_rounds(spark, state_dir: str) -> list[int]:
 
 
 def pagerank(edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING,
-             scale: float = SCALE, state_dir: str | None = None) -> DataFrame:
+             scale: float = SCALE, state_dir: str | None = None,
+             hot_threshold: int = HOT_SOURCE_EDGES) -> DataFrame:
     """Ranks ``(title, rank)`` of every vertex after ``rounds`` rounds.
 
     With ``state_dir``, round ``t`` is written to ``state_dir/round=t`` and a
@@ -94,9 +126,10 @@ def pagerank(edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING,
     each round is checkpointed to the session's checkpoint folder.
     """
     spark = edges.sparkSession
-    shares, vertices = prepare_graph(edges)
+    shares, vertices, hot = prepare_graph(edges, hot_threshold)
     shares = shares.persist(StorageLevel.MEMORY_AND_DISK)
     vertices = vertices.persist(StorageLevel.MEMORY_AND_DISK)
+    hot = hot.persist(StorageLevel.MEMORY_AND_DISK)
     start = 0
     ranks = vertices.select("title", F.lit(scale).alias("rank"))
     if state_dir:
@@ -107,7 +140,7 @@ def pagerank(edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING,
     else:
         checkpoint_dir(spark)
     for t in range(start + 1, rounds + 1):
-        ranks = pagerank_round(shares, vertices, ranks, damping, scale)
+        ranks = pagerank_round(shares, vertices, ranks, hot, damping, scale)
         if state_dir:
             ranks.write.mode("overwrite").parquet(_round_path(state_dir, t))
             ranks = spark.read.schema(RANKS_SCHEMA).parquet(_round_path(state_dir, t))
