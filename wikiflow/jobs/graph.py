@@ -19,12 +19,12 @@ from wikiflow.operators.pages import usable_pages
 from wikiflow.operators.rankings import format_state, merge_rankings, rank_groups
 from wikiflow.operators.sinks import write_report
 from wikiflow.plans.storage import work_dir
-from wikiflow.sources.tables import read_table, table_path
+from wikiflow.sources.tables import read_line_table, table_path
 
 
 def edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``(src, dst)`` parsed from the edge-list lines."""
-    return parse_edges(read_table(spark, tables_dir, "link_lines"))
+    """``(src, dst)`` parsed from the edge-list lines (stored table or text files)."""
+    return parse_edges(read_line_table(spark, tables_dir, "link_lines"))
 
 
 def link_degree_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,11 +10,12 @@ from wikiflow.operators.pages import sorted_values_by_key
 from wikiflow.operators.sinks import read_values, write_report, write_values
 from wikiflow.plans.storage import stored_table, work_dir
 from wikiflow.session import scratch_path
-from wikiflow.sources.tables import read_table, table_path
+from wikiflow.sources.tables import read_line_table, table_path
 
 
 def infobox_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "infobox_lines")
+    """Infobox export lines, from the stored table or from text files."""
+    return read_line_table(spark, tables_dir, "infobox_lines")
 
 
 def classify_infoboxes(spark: SparkSession, tables_dir: str) -> DataFrame:

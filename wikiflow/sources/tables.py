@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -24,6 +25,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, *, spread: bool
     return df
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_line_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A ``line`` table: ``<name>.parquet`` if present, else the text files ``<name>``.
+
+    Exported line files (one infobox or edge-list line per line of text) can
+    be dropped into the tables folder as a file or folder named ``name``; the
+    text source splits them by size.
+    """
+    if _exists(spark, table_path(tables_dir, name)):
+        return read_table(spark, tables_dir, name).select("line")
+    return (spark.read.text(f"{tables_dir.rstrip('/')}/{name}")
+            .select(F.col("value").alias("line")))
+
+
 def spread_rows(df: DataFrame) -> DataFrame:
     """Round-robin ``df`` over all cores when its scan is too coarse to use them."""
     cores = df.sparkSession.sparkContext.defaultParallelism
