@@ -197,3 +197,16 @@ def test_category_profiles(spark, tables_dir):
     assert all(r.n <= usage[r.category] for r in profile.collect())
     rep = jobs.repeated_page_titles(spark, tables_dir).collect()
     assert all(r.n_records >= 2 and 1 <= r.n_dumps <= r.n_records for r in rep)
+
+
+def test_approx_top_categories_guarantee(spark, tables_dir):
+    exact = {r.category: r.n for r in jobs.category_usage_report(spark, tables_dir).collect()}
+    total = sum(exact.values())
+    for phi in (0.001, 0.01):
+        got = {r.category: r.n_est for r in jobs.approx_top_categories(spark, tables_dir, phi).collect()}
+        for cat, n in exact.items():
+            if n >= phi * total:
+                assert cat in got
+            if n < phi * total / 2:
+                assert cat not in got
+        assert all(abs(est - exact[c]) <= phi * total / 2 for c, est in got.items())

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _prune(counts, k: int):
@@ -33,19 +34,22 @@ def _summarise(cols: Sequence[str], k: int):
     def summarise(batches):
         import pandas as pd
 
-        counts = None
+        counts, seen = None, 0
         for pdf in batches:
+            seen += len(pdf)
             c = pdf.groupby(list(cols), sort=False).size()
             counts = c if counts is None else counts.add(c, fill_value=0)
             if len(counts) > 4 * k:
                 counts = _prune(counts, k)
         if counts is not None and len(counts):
             out = _prune(counts, k).rename("_c").reset_index()
-            out["_c"] = out["_c"].astype("int64")
-            yield out
         else:
-            yield pd.DataFrame({**{c: pd.Series([], dtype=object) for c in cols},
-                                "_c": pd.Series([], dtype="int64")})
+            out = pd.DataFrame({c: pd.Series([], dtype=object) for c in cols} | {"_c": []})
+        out["_c"] = out["_c"].astype("int64")
+        out["_total"] = False
+        # one more row carries the number of items this task saw
+        tally = pd.DataFrame({**{c: [None] for c in cols}, "_c": [seen], "_total": [True]})
+        yield pd.concat([out, tally], ignore_index=True)
     return summarise
 
 
@@ -54,17 +58,21 @@ def heavy_hitters(items: DataFrame, cols: Sequence[str], phi: float, out: str =
 
     Reports every item with count >= ``phi * N`` and none with count below
     ``phi * N / 2``; ``out`` is within ``phi * N / 2`` of the exact count.
-    Per task only ``k = ceil(2 / phi)`` counters leave the task.
+    The input is read once: each task emits at most ``k = ceil(2 / phi)``
+    counters plus its row count, and only those small summaries are kept.
     """
     if not 0 < phi < 1:
         raise ValueError("phi must lie strictly between 0 and 1")
     cols = list(cols)
     k = math.ceil(2.0 / phi)
-    schema = items.select(*cols).schema.add("_c", "long")
-    summaries = items.select(*cols).mapInPandas(_summarise(cols, k), schema)
-    merged = summaries.groupBy(*cols).agg(F.sum("_c").alias("_c"))
-    # one scalar each: the total and the (k+1)-th largest merged counter
-    n_total = items.count()
+    # item columns nullable: the tally row leaves them empty
+    schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in items.select(*cols).schema]
+                          ).add("_c", "long").add("_total", "boolean")
+    summaries = items.select(*cols).mapInPandas(_summarise(cols, k), schema).persist()
+    n_total = summaries.where(F.col("_total")).agg(F.sum("_c")).first()[0] or 0
+    merged = (summaries.where(~F.col("_total"))
+              .groupBy(*cols).agg(F.sum("_c").alias("_c")))
+    # the (k+1)-th largest merged counter, the last Misra-Gries prune
     top = merged.orderBy(F.desc("_c")).limit(k + 1).agg(F.count(F.lit(1)).alias("m"),
                                                          F.min("_c").alias("kth")).first()
     kth = top["kth"] if top["m"] > k else 0
