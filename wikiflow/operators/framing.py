@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wikiflow.plans.scan import ordered_scan
+from wikiflow.plans.storage import share
 
 PAGE_START = "<page>"
 PAGE_END = "</page>"
@@ -87,7 +88,8 @@ def frame_relative(chunks: DataFrame, start_tag: str = PAGE_START,
     the large text is never shuffled for that join.
     """
     end_len = len(end_tag)
-    pieces = _tagged_pieces(chunks, start_tag, end_tag)
+    # every branch below reads the pieces; persisting them reads the text once
+    pieces = share(_tagged_pieces(chunks, start_tag, end_tag))
 
     closed = F.col("o.e").isNotNull() & (F.col("o.nxt").isNull() | (F.col("o.e") < F.col("o.nxt")))
     local = (pieces
@@ -109,8 +111,8 @@ def frame_relative(chunks: DataFrame, start_tag: str = PAGE_START,
         F.when(has_tags, F.struct(F.col("chunk_no").alias("c"),
                                   F.col("first_is_end").alias("is_end"),
                                   first_end.alias("e"))).alias("tag_event"))
-    summary = ordered_scan(summary, ["dump"], "chunk_no",
-                           totals={"n_chars": "offset"}, nexts={"tag_event": "next_event"})
+    summary = share(ordered_scan(summary, ["dump"], "chunk_no",
+                                 totals={"n_chars": "offset"}, nexts={"tag_event": "next_event"}))
 
     # fragments a record crossing pieces may need: tail of its first piece,
     # tag-less middle pieces, head of its last piece

@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from wikiflow.session import checkpoint_dir
@@ -49,11 +51,43 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+_SCOPES: list[list[DataFrame]] = []
+
+
+def share(df: DataFrame) -> DataFrame:
+    """Persist ``df`` that several branches of one plan read, so its input is read once.
+
+    Branches that prune different columns cannot reuse each other's
+    exchanges, so without this every branch would scan the input again.
+    Blocks spill to disk; a lost executor's blocks are recomputed from
+    lineage. Inside :func:`release_after` the data is released when the
+    block ends; otherwise it lives until ``unpersist`` or the session ends.
+    """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if _SCOPES:
+        _SCOPES[-1].append(df)
+    return df
+
+
+@contextmanager
+def release_after() -> Iterator[None]:
+    """Unpersist every DataFrame :func:`share` persisted inside the block."""
+    scope: list[DataFrame] = []
+    _SCOPES.append(scope)
+    try:
+        yield
+    finally:
+        _SCOPES.pop()
+        for df in scope:
+            df.unpersist()
+
+
 def stored_table(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
     """Read the table at ``path``, building and writing it first if it is missing."""
     if not exists(spark, f"{path}/_SUCCESS"):
         staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
-        build().write.parquet(staging)
+        with release_after():
+            build().write.parquet(staging)
         target, fs = _fs(spark, path)
         fs.mkdirs(target.getParent())
         staged = _fs(spark, staging)[0]

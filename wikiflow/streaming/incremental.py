@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikiflow.operators.pages import load_pages
+from wikiflow.plans.storage import release_after
 
 DUMP_SCHEMA = "dump string, chunk_no long, text string"
 TEXT_SCHEMA = "doc_id long, line_no long, line string"
@@ -78,8 +79,9 @@ def run_stream(spark: SparkSession, incoming: str, state_dir: str, schema: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            delta = per_batch(batch, batch_id)
-            delta.write.mode("overwrite").parquet(_batch_path(state_dir, "deltas", batch_id))
+            with release_after():
+                delta = per_batch(batch, batch_id)
+                delta.write.mode("overwrite").parquet(_batch_path(state_dir, "deltas", batch_id))
         finally:
             batch.unpersist()
 
