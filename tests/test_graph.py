@@ -57,6 +57,14 @@ def test_merge_rankings_order(spark):
     assert got == [("A", 1), ("D", 2), ("E", 2), ("B", 1), ("C", 2), ("C", 1)]
 
 
+def test_runs_without_parsed_lines_keep_their_number(spark):
+    runs = ["a", "b", "c"]
+    lines = ["3 , X", "not a rank", "5 , Y"]
+    df = lines_df(spark, lines, runs)
+    merged = merge_rankings(number_runs(parse_rankings(df), df)).orderBy("position").collect()
+    assert [(r.title, r.input_no) for r in merged] == [("Y", 3), ("X", 1)]
+
+
 def test_link_tables_match_brute_force(spark, tables_dir):
     lines = [r.line for r in spark.read.parquet(f"{tables_dir}/link_lines.parquet").collect()]
     exp = brute.edges(lines)

@@ -38,7 +38,8 @@ def rank_groups_from_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ranked_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(run, rank_int, title, input_no)`` for every parsed ranking line."""
-    return number_runs(parse_rankings(read_table(spark, tables_dir, "ranking_lines")))
+    lines = read_table(spark, tables_dir, "ranking_lines")
+    return number_runs(parse_rankings(lines), lines)
 
 
 def merge_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,7 +80,8 @@ WHERE len(f) >= 2 AND regexp_matches(f[1], '^[+-]?[0-9]+$') AND TRY_CAST(f[1] AS
 
 MERGE_RANKINGS_SQL = f"""
 WITH p AS ({PARSED_RANKINGS_SQL}),
-n AS (SELECT run, (row_number() OVER (ORDER BY run))::INTEGER AS input_no FROM (SELECT DISTINCT run FROM p))
+n AS (SELECT run, (row_number() OVER (ORDER BY run))::INTEGER AS input_no
+      FROM (SELECT DISTINCT run FROM ranking_lines))
 SELECT row_number() OVER (ORDER BY rank_int DESC, input_no DESC, title) AS position,
        rank_int, title, input_no
 FROM p JOIN n USING (run)

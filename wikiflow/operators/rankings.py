@@ -52,13 +52,15 @@ def parse_rankings(lines: DataFrame) -> DataFrame:
             .where(F.col("rank_int").isNotNull()))
 
 
-def number_runs(rankings: DataFrame) -> DataFrame:
+def number_runs(rankings: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """Add ``input_no``: 1, 2, ... for the distinct runs in ascending binary order.
 
-    There is one row per ranking file in the run table, so numbering it and
-    broadcasting it back is bounded by the number of files, not by the data.
+    Runs are numbered over ``lines`` (all ranking lines, so a run none of
+    whose lines parse still takes its number) or, without it, over
+    ``rankings``. There is one row per ranking file in the run table, so
+    numbering it and broadcasting it back is bounded by the number of files.
     """
-    runs = rankings.select("run").distinct()
+    runs = (lines if lines is not None else rankings).select("run").distinct()
     runs = with_position(runs, [F.asc("run")], "input_no").select(
         "run", F.col("input_no").cast("int").alias("input_no"))
     return rankings.join(F.broadcast(runs), "run")
