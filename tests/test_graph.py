@@ -162,3 +162,15 @@ def test_hot_sources_are_salted_without_changing_ranks(spark, small_dir):
     plain = {r.title: r.rank for r in PR.pagerank(edges, rounds=10).collect()}
     assert salted.keys() == plain.keys()
     assert all(brute.close(salted[k], plain[k]) for k in plain)
+
+
+def test_round_deltas(spark, small_dir):
+    lines = [r.line for r in spark.read.parquet(f"{small_dir}/link_lines.parquet").collect()]
+    hist = brute.pagerank(brute.edges(lines), history=True)
+    got = {r.round: r for r in jobs.pagerank_round_deltas(spark, small_dir).collect()}
+    prev = {t: 10000.0 for t in hist[0]}
+    for t, ranks in enumerate(hist, start=1):
+        changes = [abs(ranks[v] - prev[v]) for v in ranks]
+        assert got[t].n_vertices == len(ranks)
+        assert brute.close(got[t].max_change, max(changes), 1e-6)
+        prev = ranks

@@ -101,6 +101,8 @@ def test_fixture_reports(spark):
     with_rev = P.usable_pages(pages, ("revision",))
     langs = {r.language: r.n for r in P.crosslanguage_counts(with_rev).collect()}
     assert langs == {"de": 2, "fr:orme": 1}
+    codes = {r.code: r.n for r in P.crosslanguage_code_counts(with_rev).collect()}
+    assert codes == {"de": 2, "fr": 1}
     days = {r.day: r.n for r in P.revisions_per_day(P.usable_pages(pages, ("revision", "timestamp"))).collect()}
     assert days == {"2013-03-01": 2, "2012-04-01": 1, "soon": 1}
     cats = {r.category: r.n for r in P.category_counts(with_rev).collect()}

@@ -72,6 +72,11 @@ def pagerank_rank_mass(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PR.rank_mass(pagerank_round_history(spark, tables_dir), edges(spark, tables_dir))
 
 
+def pagerank_round_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(round, n_vertices, max_change, mean_change)``: how far each round moved the ranks."""
+    return PR.round_deltas(pagerank_round_history(spark, tables_dir))
+
+
 def pagerank_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """``(rank_int, titles, position)``: pages grouped by truncated rank, highest first."""
     result = rank_groups(pagerank_ranks(spark, tables_dir))

@@ -85,6 +85,11 @@ def crosslanguage_report(spark: SparkSession, tables_dir: str, out: str | None =
     return result
 
 
+def crosslanguage_code_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(code, n)``: cross-language occurrences per language code (``fr:Orme`` counts for ``fr``)."""
+    return P.crosslanguage_code_counts(_with_revision(spark, tables_dir))
+
+
 def revisions_per_day_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """``(day, n)``: usable pages per timestamp day as written in the dump."""
     pages = P.usable_pages(pages_table(spark, tables_dir), ("revision", "timestamp"))

@@ -167,6 +167,23 @@ def rank_mass(history: DataFrame, edges: DataFrame) -> DataFrame:
                  .alias("rank_dangling")))
 
 
+def round_deltas(history: DataFrame, scale: float = SCALE) -> DataFrame:
+    """Per round: how much ranks moved since the previous round.
+
+    ``(round, n_vertices, max_change, mean_change)`` with absolute changes;
+    round 1 compares with the starting rank ``scale``. A join on
+    ``(title, round)`` against the history shifted by one round.
+    """
+    prev = history.select("title", (F.col("round") + 1).alias("round"), F.col("rank").alias("prev"))
+    change = F.abs(F.col("rank") - F.coalesce(
+        F.col("prev"), F.when(F.col("round") == 1, F.lit(scale))))
+    return (history.join(prev, ["title", "round"], "left")
+            .groupBy("round")
+            .agg(F.count(F.lit(1)).alias("n_vertices"),
+                 F.max(change).alias("max_change"),
+                 F.avg(change).alias("mean_change")))
+
+
 def top_pages(ranks: DataFrame, k: int = 100) -> DataFrame:
     """``(position, title, rank)`` of the ``k`` highest ranks, ties by title.
 

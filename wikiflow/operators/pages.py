@@ -149,6 +149,13 @@ def crosslanguage_counts(pages: DataFrame) -> DataFrame:
             .groupBy("language").agg(F.count(F.lit(1)).alias("n")))
 
 
+def crosslanguage_code_counts(pages: DataFrame) -> DataFrame:
+    """Occurrences per language code: the lower-cased value before its first ``:``."""
+    return (pages.select(F.explode("crosslanguages").alias("value"))
+            .select(F.lower(F.substring_index("value", ":", 1)).alias("code"))
+            .groupBy("code").agg(F.count(F.lit(1)).alias("n")))
+
+
 def revisions_per_day(pages: DataFrame) -> DataFrame:
     """Pages per timestamp day, the text before the first ``T``, unvalidated."""
     return (pages.select(timestamp_day(F.col("revision_ts")).alias("day"))
