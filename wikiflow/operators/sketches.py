@@ -21,28 +21,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _prune(counts, k: int):
-    """Misra-Gries prune: subtract the (k+1)-th largest counter, keep positives."""
-    if len(counts) <= k:
-        return counts
-    kth = counts.nlargest(k + 1).iloc[-1]
-    counts = counts - kth
-    return counts[counts > 0]
-
-
 def _summarise(cols: Sequence[str], k: int):
+    # self-contained, so Python workers need nothing but pandas to run it
     def summarise(batches):
         import pandas as pd
 
+        def prune(counts):
+            """Misra-Gries prune: subtract the (k+1)-th largest counter, keep positives."""
+            if len(counts) <= k:
+                return counts
+            kth = counts.nlargest(k + 1).iloc[-1]
+            counts = counts - kth
+            return counts[counts > 0]
+
         counts, seen = None, 0
         for pdf in batches:
             seen += len(pdf)
             c = pdf.groupby(list(cols), sort=False).size()
             counts = c if counts is None else counts.add(c, fill_value=0)
             if len(counts) > 4 * k:
-                counts = _prune(counts, k)
+                counts = prune(counts)
         if counts is not None and len(counts):
-            out = _prune(counts, k).rename("_c").reset_index()
+            out = prune(counts).rename("_c").reset_index()
         else:
             out = pd.DataFrame({c: pd.Series([], dtype=object) for c in cols} | {"_c": []})
         out["_c"] = out["_c"].astype("int64")
