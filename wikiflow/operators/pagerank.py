@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikiflow.operators.links import edge_multiplicities
+from wikiflow.operators.pages import sorted_values_by_key
 from wikiflow.session import checkpoint_dir
 
 SCALE = 10000.0
@@ -199,8 +200,7 @@ def top_pages(ranks: DataFrame, k: int = 100) -> DataFrame:
 
 def build_state(edges: DataFrame, scale: float = SCALE) -> DataFrame:
     """Adjacency state ``(title, rank, links)``: one row per src, links sorted, copies kept."""
-    return (edges.groupBy("src")
-            .agg(F.array_sort(F.collect_list("dst")).alias("links"))
+    return (sorted_values_by_key(edges, "src", "dst", "links")
             .select(F.col("src").alias("title"), F.lit(scale).alias("rank"), "links"))
 
 

@@ -175,14 +175,19 @@ def with_age(pages: DataFrame, as_of=None) -> DataFrame:
             .withColumn("age_bucket", age_bucket(F.col("age_days"))))
 
 
-def sorted_values_by_key(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
+def sorted_values_by_key(df: DataFrame, key: str, value: str, out: str,
+                         salt_buckets: int = 32) -> DataFrame:
     """One row per ``key`` with all its ``value``s ascending, duplicates kept.
 
-    The lists are built with map-side partial aggregation. The output row of
-    a key holds all its values, so this form suits report-sized groups; the
-    long ``(key, value)`` form is the one to write for unbounded keys.
+    The output row of a key holds all its values, so a hot key is one row by
+    definition; the work before it is spread. Values are first sorted in
+    ``salt_buckets`` hash slices per key, in parallel; the final task only
+    concatenates those sorted runs, which the array sort merges in near-linear
+    time. For unbounded keys, write the long ``(key, value)`` form instead.
     """
-    return df.groupBy(key).agg(F.array_sort(F.collect_list(value)).alias(out))
+    slices = (df.groupBy(key, (F.abs(F.xxhash64(value)) % salt_buckets).alias("_slice"))
+              .agg(F.array_sort(F.collect_list(value)).alias("_run")))
+    return slices.groupBy(key).agg(F.array_sort(F.flatten(F.collect_list("_run"))).alias(out))
 
 
 def dump_quality(pages: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikiflow.functions.text import split_nonempty_fields
+from wikiflow.operators.pages import sorted_values_by_key
 from wikiflow.plans.ordering import with_position
 
 #: A decimal number: optional sign, digits with an optional fraction (or a
@@ -80,7 +81,7 @@ def merge_rankings(ranked: DataFrame) -> DataFrame:
 
 def rank_groups(ranks: DataFrame) -> DataFrame:
     """``(rank_int, titles, position)``: titles per truncated rank, highest group first."""
-    groups = (ranks.select(F.floor("rank").cast("long").alias("rank_int"), "title")
-              .groupBy("rank_int").agg(F.array_sort(F.collect_list("title")).alias("titles")))
+    groups = sorted_values_by_key(ranks.select(F.floor("rank").cast("long").alias("rank_int"), "title"),
+                                  "rank_int", "title", "titles")
     return (with_position(groups, [F.desc("rank_int")])
             .select("rank_int", "titles", F.col("position").cast("int").alias("position")))
