@@ -24,9 +24,10 @@ def split_nonempty_fields(line: Column, sep: str = ",") -> Column:
 
     A field of only spaces survives as ``''``; ``a,,b`` gives ``[a, b]``.
     """
-    fields = F.split(line, _quote(sep), -1)
+    fields = F.split(line, regex_literal(sep), -1)
     return F.transform(F.filter(fields, lambda f: F.length(f) > 0), strip_control)
 
 
-def _quote(s: str) -> str:
+def regex_literal(s: str) -> str:
+    """``s`` as a Java regular expression that matches exactly ``s``."""
     return "".join("\\" + c if not c.isalnum() else c for c in s)

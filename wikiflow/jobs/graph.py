@@ -49,7 +49,7 @@ def build_rank_state(spark: SparkSession, tables_dir: str, out: str | None = Non
     return state
 
 
-def _state_dir(spark: SparkSession, tables_dir: str, rounds: int, damping: float, scale: float) -> str:
+def _state_dir(spark: SparkSession, tables_dir: str, damping: float, scale: float) -> str:
     return work_dir(spark, "pagerank", [table_path(tables_dir, "link_lines")],
                     params=f"{damping}|{scale}")
 
@@ -57,14 +57,14 @@ def _state_dir(spark: SparkSession, tables_dir: str, rounds: int, damping: float
 def pagerank_ranks(spark: SparkSession, tables_dir: str, rounds: int = PR.ROUNDS,
                    damping: float = PR.DAMPING, scale: float = PR.SCALE) -> DataFrame:
     """``(title, rank)`` after ``rounds`` rounds; each round kept in the state folder."""
-    state_dir = _state_dir(spark, tables_dir, rounds, damping, scale)
+    state_dir = _state_dir(spark, tables_dir, damping, scale)
     return PR.pagerank(edges(spark, tables_dir), rounds, damping, scale, state_dir=state_dir)
 
 
 def pagerank_round_history(spark: SparkSession, tables_dir: str, rounds: int = PR.ROUNDS) -> DataFrame:
     """``(title, round, rank)`` for rounds 1..``rounds``."""
     pagerank_ranks(spark, tables_dir, rounds)
-    return PR.round_history(spark, _state_dir(spark, tables_dir, rounds, PR.DAMPING, PR.SCALE), rounds)
+    return PR.round_history(spark, _state_dir(spark, tables_dir, PR.DAMPING, PR.SCALE), rounds)
 
 
 def pagerank_rank_mass(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,9 +18,10 @@ How it runs, without ever gathering a file in one task:
    holds any tag, if that tag is an end tag. Only the boundary fragments of
    such records (tail, whole tag-less pieces, head) are shuffled and joined.
 
-Results do not depend on how a file is cut into pieces. Piece numbers are
-expected to be dense (0, 1, 2, ...), as they are for stored dump chunks and
-for :func:`wikiflow.sources.files.read_dump_files`.
+Results do not depend on where a file is cut into pieces, as long as no cut
+falls inside a tag (stored dump chunks break at line ends, and
+:func:`wikiflow.sources.files.read_dump_files` cuts right after end tags).
+Piece numbers are expected to be dense (0, 1, 2, ...), as they are for both.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wikiflow.functions.text import regex_literal
 from wikiflow.plans.scan import ordered_scan
 from wikiflow.plans.storage import share
 
@@ -36,13 +38,9 @@ PAGE_START = "<page>"
 PAGE_END = "</page>"
 
 
-def _regex_literal(s: str) -> str:
-    return "".join("\\" + c if not c.isalnum() else c for c in s)
-
-
 def tag_parts(text: Column, tag: str) -> Column:
     """``text`` split at every occurrence of ``tag``."""
-    return F.split(text, _regex_literal(tag), -1)
+    return F.split(text, regex_literal(tag), -1)
 
 
 def tag_positions(parts: Column, tag: str) -> Column:
