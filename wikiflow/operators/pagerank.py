@@ -23,12 +23,12 @@ stopped run resume at the last finished round.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikiflow.operators.links import edge_multiplicities
 from wikiflow.operators.pages import sorted_values_by_key
+from wikiflow.plans.storage import release_after, share
 from wikiflow.session import checkpoint_dir
 
 SCALE = 10000.0
@@ -55,7 +55,7 @@ def prepare_graph(edges: DataFrame, hot_threshold: int = HOT_SOURCE_EDGES
     lists those sources. It has at most ``edges / hot_threshold`` rows, which
     bounds its broadcast. Shares are hash-partitioned by ``(src, salt)``.
     """
-    m = edge_multiplicities(edges)
+    m = share(edge_multiplicities(edges))  # read by shares, degrees and vertices
     out = m.groupBy("src").agg(F.sum("m").alias("deg"), F.count(F.lit(1)).alias("n_dst"))
     n_salts = F.when(F.col("n_dst") > hot_threshold,
                      F.ceil(F.col("n_dst") / F.lit(hot_threshold))).otherwise(F.lit(1)).cast("int")
@@ -127,26 +127,25 @@ def pagerank(edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING,
     each round is checkpointed to the session's checkpoint folder.
     """
     spark = edges.sparkSession
-    shares, vertices, hot = prepare_graph(edges, hot_threshold)
-    shares = shares.persist(StorageLevel.MEMORY_AND_DISK)
-    vertices = vertices.persist(StorageLevel.MEMORY_AND_DISK)
-    hot = hot.persist(StorageLevel.MEMORY_AND_DISK)
-    start = 0
-    ranks = vertices.select("title", F.lit(scale).alias("rank"))
-    if state_dir:
-        done = [t for t in finished_rounds(spark, state_dir) if t <= rounds]
-        if done:
-            start = done[-1]
-            ranks = spark.read.schema(RANKS_SCHEMA).parquet(_round_path(state_dir, start))
-    else:
+    if state_dir is None:
         checkpoint_dir(spark)
-    for t in range(start + 1, rounds + 1):
-        ranks = pagerank_round(shares, vertices, ranks, hot, damping, scale)
+    with release_after():
+        shares, vertices, hot = (share(df) for df in prepare_graph(edges, hot_threshold))
+        start = 0
+        ranks = vertices.select("title", F.lit(scale).alias("rank"))
         if state_dir:
-            ranks.write.mode("overwrite").parquet(_round_path(state_dir, t))
-            ranks = spark.read.schema(RANKS_SCHEMA).parquet(_round_path(state_dir, t))
-        else:
-            ranks = ranks.checkpoint(eager=True)
+            done = [t for t in finished_rounds(spark, state_dir) if t <= rounds]
+            if done:
+                start = done[-1]
+                ranks = spark.read.schema(RANKS_SCHEMA).parquet(_round_path(state_dir, start))
+        for t in range(start + 1, rounds + 1):
+            ranks = pagerank_round(shares, vertices, ranks, hot, damping, scale)
+            if state_dir:
+                ranks.write.mode("overwrite").parquet(_round_path(state_dir, t))
+                ranks = spark.read.schema(RANKS_SCHEMA).parquet(_round_path(state_dir, t))
+            else:
+                ranks = ranks.checkpoint(eager=True)
+    # the cached graph is released here; the ranks come from durable storage
     return ranks
 
 

@@ -39,9 +39,9 @@ def read_line_table(spark: SparkSession, tables_dir: str, name: str) -> DataFram
     text source splits them by size.
     """
     if _exists(spark, table_path(tables_dir, name)):
-        return read_table(spark, tables_dir, name).select("line")
-    return (spark.read.text(f"{tables_dir.rstrip('/')}/{name}")
-            .select(F.col("value").alias("line")))
+        return spread_rows(read_table(spark, tables_dir, name).select("line"))
+    return spread_rows(spark.read.text(f"{tables_dir.rstrip('/')}/{name}")
+                       .select(F.col("value").alias("line")))
 
 
 def spread_rows(df: DataFrame) -> DataFrame:
