@@ -7,7 +7,7 @@ from wikiflow.jobs import corpus as jobs
 from wikiflow.operators import cooccurrence as C
 from wikiflow.operators.sketches import approx_distinct, heavy_hitters
 
-# (line, tokens, window, pair counts)
+# corpus lines made up for the test: (line, tokens, window, pair counts)
 CASES = [
     ("a b a", ["a", "b", "a"], 2, {("a", "a"): 2, ("a", "b"): 2, ("b", "a"): 2}),
     ("a b a", ["a", "b", "a"], 0, {}),

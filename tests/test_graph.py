@@ -11,6 +11,8 @@ from wikiflow.operators.links import degrees, graph_summary, parse_edges
 from wikiflow.operators.rankings import (format_state, merge_rankings, number_runs, parse_rankings,
                                          parse_state, rank_groups)
 
+# edge-list lines made up for the test, including a duplicate, an empty
+# field, a self-loop and a line with one field
 EDGE_LINES = ["A,B", "A, B", "A,C,A,D", "B,,C", "C,A", "E,A", "F,F", "G"]
 
 

@@ -6,7 +6,8 @@ from wikiflow.jobs import infobox as jobs
 from wikiflow.operators import infobox as I
 from wikiflow.operators.pages import sorted_values_by_key
 
-# (line, kind, title, template); None means the line yields no pair
+# Infobox lines made up for the test: (line, kind, title, template);
+# None means the line yields no pair.
 CASES = [
     ("Oak,{{Infobox tree|h=3}}", "template", "Oak", "tree"),
     ('Elm,"{{Infobox tree |h=2}}"', "template", "Elm", "tree"),

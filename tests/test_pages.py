@@ -11,7 +11,8 @@ from wikiflow.jobs import pages as jobs
 from wikiflow.operators import pages as P
 from wikiflow.operators.framing import frame_records
 
-# A small dump, cut off on purpose, with the awkward cases of real exports.
+# A small dump made up for the test, cut off on purpose, with the awkward
+# cases of real exports (bare "&", missing revision, markup inside text).
 DUMP = """<mediawiki>
   <siteinfo><sitename>ignored</sitename></siteinfo>
   <page>
