@@ -17,7 +17,8 @@ from wikiflow.operators import pages as P
 from wikiflow.operators.framing import frame_records
 from wikiflow.operators.sinks import write_report
 from wikiflow.operators.sketches import approx_quantiles, heavy_hitters
-from wikiflow.plans.storage import stored_table, work_dir
+from wikiflow.plans.storage import exists, stored_table, work_dir
+from wikiflow.sources.files import read_dump_files
 from wikiflow.sources.tables import read_table, table_path
 
 #: Default as-of day for age reports: the dumps' export date, so that ages
@@ -26,8 +27,21 @@ DUMP_DATE = dt.date(2013, 4, 1)
 QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 
+def _dump_source(spark: SparkSession, tables_dir: str) -> tuple[str, bool]:
+    """The dump input and whether it is the stored table (else raw XML files)."""
+    table = table_path(tables_dir, "dump_chunks")
+    if exists(spark, table):
+        return table, True
+    return f"{tables_dir.rstrip('/')}/dump_chunks", False
+
+
 def dump_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "dump_chunks", spread=True)
+    """Dump pieces: the stored ``dump_chunks`` table, or raw XML dump files in a
+    folder named ``dump_chunks`` (read by the splittable dump-file reader)."""
+    path, stored = _dump_source(spark, tables_dir)
+    if stored:
+        return read_table(spark, tables_dir, "dump_chunks", spread=True)
+    return read_dump_files(spark, path)
 
 
 def frame_page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -37,7 +51,7 @@ def frame_page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pages_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed page table, written once per input and shared by all page reports."""
-    path = work_dir(spark, "pages", [table_path(tables_dir, "dump_chunks")])
+    path = work_dir(spark, "pages", [_dump_source(spark, tables_dir)[0]])
     return stored_table(spark, path, lambda: P.load_pages(dump_chunks(spark, tables_dir)))
 
 
