@@ -209,14 +209,19 @@ def state_round(state: DataFrame, damping: float = DAMPING, scale: float = SCALE
     Every row with links sends ``rank / len(links)`` to each link occurrence.
     The new state has a row per title that receives a share or owns links;
     its links are those of all its old rows, concatenated. A title with
-    neither disappears. Shares and link lists meet in one shuffle.
+    neither disappears. The state is read once, and shares and link lists
+    meet in one shuffle.
     """
-    shares = state.where(F.size("links") > 0).select(
-        F.explode("links").alias("title"), (F.col("rank") / F.size("links")).alias("share"))
-    received = shares.groupBy("title").agg(F.sum("share").alias("got"))
-    owned = state.select("title", F.lit(None).cast("double").alias("got"), "links")
-    both = received.select("title", "got", F.lit(None).cast("array<string>").alias("links")).unionByName(owned)
-    return (both.groupBy("title")
+    # one pass over the state: each row emits itself (with its links) and one
+    # share per link occurrence; a single aggregation puts them together
+    n_links = F.size("links")
+    own = F.struct(F.col("title").alias("title"), F.lit(None).cast("double").alias("got"),
+                   F.col("links").alias("links"))
+    sent = F.transform("links", lambda link: F.struct(
+        link.alias("title"), (F.col("rank") / n_links).alias("got"),
+        F.lit(None).cast("array<string>").alias("links")))
+    rows = state.select(F.inline(F.concat(F.array(own), sent)))
+    return (rows.groupBy("title")
             .agg(F.sum("got").alias("got"), F.count("got").alias("n_got"),
                  F.flatten(F.collect_list("links")).alias("links"))
             .where((F.col("n_got") > 0) | (F.size("links") > 0))
