@@ -38,3 +38,21 @@ def test_cooccurrence_stream_over_batches(spark, small_dir, tmp_path):
     from wikiflow.operators import cooccurrence as C
     exp = sorted(map(tuple, C.cooccurrence_counts(C.tokenize(rows)).collect()))
     assert got == exp
+
+
+def test_counts_table_is_current_after_every_batch(spark, small_dir, tmp_path):
+    import os
+    lines = spark.read.parquet(f"{small_dir}/infobox_lines.parquet").select("line")
+    incoming, state = str(tmp_path / "in"), str(tmp_path / "state")
+    slot = F.abs(F.xxhash64("line")) % 3
+    for i in range(3):
+        _deliver(lines.where(slot == i), incoming, f"part{i}")
+    final = {r.label: r.n for r in reports.infobox_census(spark, f"{incoming}/*", state).collect()}
+    snaps = sorted(d for d in os.listdir(os.path.join(state, "counts")) if d.startswith("batch_id="))
+    assert len(snaps) == 3
+    totals = []
+    for d in snaps:
+        rows = {r.label: r.n for r in spark.read.parquet(os.path.join(state, "counts", d)).collect()}
+        totals.append(rows.get("Total pages with Infobox", 0))
+    assert totals == sorted(totals) and totals[-1] == lines.count()
+    assert final["Total pages with Infobox"] == lines.count()

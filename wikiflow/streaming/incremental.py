@@ -12,7 +12,10 @@ sink:
   counted twice;
 * dumps keep a ``seen`` list per batch: a dump delivered again under the
   same name in a later batch is skipped (only earlier batches are consulted,
-  so a replay sees the same list).
+  so a replay sees the same list);
+* count reports also keep the counts table itself current: batch ``n``
+  writes ``<state>/counts/batch_id=<n>`` = counts of batch ``n - 1`` plus its
+  delta, so a reader takes the newest complete snapshot.
 
 Records are counted under their own keys whenever they arrive (no watermark
 drops late records), which is what count reports over dumps need.
@@ -67,14 +70,34 @@ def new_dumps(batch: DataFrame, batch_id: int, state_dir: str) -> DataFrame:
     return chunks
 
 
+def _snapshot(spark: SparkSession, state_dir: str, batch_id: int, keys: Sequence[str],
+              value: str = "n") -> None:
+    """Counts after ``batch_id``: the previous batch's counts plus this batch's delta."""
+    delta = spark.read.parquet(_batch_path(state_dir, "deltas", batch_id))
+    parts = [delta.select(*keys, value)]
+    prev = _batch_path(state_dir, "counts", batch_id - 1)
+    if batch_id > 0 and _exists(spark, f"{prev}/_SUCCESS"):
+        parts.append(spark.read.parquet(prev).select(*keys, value))
+    elif batch_id > 0:
+        # no snapshot of the previous batch (first run after an upgrade): use all deltas
+        parts = [spark.read.parquet(f"{state_dir.rstrip('/')}/deltas")
+                 .where(F.col("batch_id") <= batch_id).select(*keys, value)]
+    total = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    (total.groupBy(*keys).agg(F.sum(value).cast("long").alias(value))
+     .write.mode("overwrite").parquet(_batch_path(state_dir, "counts", batch_id)))
+
+
 def run_stream(spark: SparkSession, incoming: str, state_dir: str, schema: str,
                per_batch: Callable[[DataFrame, int], DataFrame], files_per_batch: int = 1,
-               available_now: bool = True, processing_time: str | None = None):
+               available_now: bool = True, processing_time: str | None = None,
+               count_keys: Sequence[str] | None = None):
     """Run ``per_batch`` over every new file of ``incoming`` and store its deltas.
 
     ``available_now`` processes what is there and stops (a scheduled job);
     otherwise the query keeps running with ``processing_time`` triggers and
-    is returned to the caller.
+    is returned to the caller. With ``count_keys`` the deltas are counts
+    ``(*count_keys, n)`` and the counts table is brought up to date after
+    every batch.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -82,6 +105,8 @@ def run_stream(spark: SparkSession, incoming: str, state_dir: str, schema: str,
             with release_after():
                 delta = per_batch(batch, batch_id)
                 delta.write.mode("overwrite").parquet(_batch_path(state_dir, "deltas", batch_id))
+            if count_keys:
+                _snapshot(spark, state_dir, batch_id, count_keys)
         finally:
             batch.unpersist()
 
@@ -99,7 +124,17 @@ def run_stream(spark: SparkSession, incoming: str, state_dir: str, schema: str,
 
 def current_counts(spark: SparkSession, state_dir: str, keys: Sequence[str],
                    value: str = "n") -> DataFrame:
-    """The counts table as of the last finished batch: deltas summed per key."""
+    """The counts table as of the last finished batch."""
+    root = f"{state_dir.rstrip('/')}/counts"
+    p, fs = _fs(spark, root)
+    done = []
+    if fs.exists(p):
+        for status in fs.listStatus(p):
+            name = status.getPath().getName()
+            if name.startswith("batch_id=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+                done.append(int(name.split("=", 1)[1]))
+    if done:
+        return spark.read.parquet(_batch_path(state_dir, "counts", max(done))).select(*keys, value)
     deltas = spark.read.parquet(f"{state_dir.rstrip('/')}/deltas")
     return deltas.groupBy(*keys).agg(F.sum(value).cast("long").alias(value))
 
@@ -110,7 +145,7 @@ def current_rows(spark: SparkSession, state_dir: str, columns: Sequence[str]) ->
 
 
 def dump_counts_stream(spark: SparkSession, incoming: str, state_dir: str,
-                       report: Callable[[DataFrame], DataFrame], **kw) -> None:
+                       report: Callable[[DataFrame], DataFrame], **kw):
     """Stream dumps, skipping re-delivered dump names, and store ``report(pages)`` per batch."""
     def per_batch(batch: DataFrame, batch_id: int) -> DataFrame:
         return report(load_pages(new_dumps(batch, batch_id, state_dir)))
@@ -118,6 +153,6 @@ def dump_counts_stream(spark: SparkSession, incoming: str, state_dir: str,
 
 
 def rows_counts_stream(spark: SparkSession, incoming: str, state_dir: str, schema: str,
-                       report: Callable[[DataFrame], DataFrame], **kw) -> None:
+                       report: Callable[[DataFrame], DataFrame], **kw):
     """Stream rows (each complete on arrival) and store ``report(rows)`` per batch."""
     return run_stream(spark, incoming, state_dir, schema, lambda b, _: report(b), **kw)

@@ -20,14 +20,16 @@ from wikiflow.streaming.incremental import (LINE_SCHEMA, TEXT_SCHEMA, current_co
 def category_counts(spark: SparkSession, incoming: str, state_dir: str, **kw) -> DataFrame:
     """``(category, n)`` over all dumps delivered so far."""
     dump_counts_stream(spark, incoming, state_dir,
-                       lambda pages: P.category_counts(P.usable_pages(pages, ("revision",))), **kw)
+                       lambda pages: P.category_counts(P.usable_pages(pages, ("revision",))),
+                       count_keys=["category"], **kw)
     return current_counts(spark, state_dir, ["category"])
 
 
 def crosslanguage_counts(spark: SparkSession, incoming: str, state_dir: str, **kw) -> DataFrame:
     """``(language, n)`` over all dumps delivered so far."""
     dump_counts_stream(spark, incoming, state_dir,
-                       lambda pages: P.crosslanguage_counts(P.usable_pages(pages, ("revision",))), **kw)
+                       lambda pages: P.crosslanguage_counts(P.usable_pages(pages, ("revision",))),
+                       count_keys=["language"], **kw)
     return current_counts(spark, state_dir, ["language"])
 
 
@@ -35,7 +37,8 @@ def revisions_per_day(spark: SparkSession, incoming: str, state_dir: str, **kw)
     """``(day, n)``; a late page still updates its own day."""
     dump_counts_stream(
         spark, incoming, state_dir,
-        lambda pages: P.revisions_per_day(P.usable_pages(pages, ("revision", "timestamp"))), **kw)
+        lambda pages: P.revisions_per_day(P.usable_pages(pages, ("revision", "timestamp"))),
+        count_keys=["day"], **kw)
     return current_counts(spark, state_dir, ["day"])
 
 
@@ -48,7 +51,8 @@ def page_rejects(spark: SparkSession, incoming: str, state_dir: str, **kw) -> Da
 def infobox_census(spark: SparkSession, incoming: str, state_dir: str, **kw) -> DataFrame:
     """``(label, n)`` over all infobox lines delivered so far."""
     rows_counts_stream(spark, incoming, state_dir, LINE_SCHEMA,
-                       lambda rows: I.infobox_census(I.classify_infoboxes(rows)), **kw)
+                       lambda rows: I.infobox_census(I.classify_infoboxes(rows)),
+                       count_keys=["label"], **kw)
     return current_counts(spark, state_dir, ["label"])
 
 
@@ -56,5 +60,6 @@ def cooccurrence_counts(spark: SparkSession, incoming: str, state_dir: str,
                         window: int = C.WINDOW, **kw) -> DataFrame:
     """``(left_word, right_word, n)`` over all corpus rows delivered so far."""
     rows_counts_stream(spark, incoming, state_dir, TEXT_SCHEMA,
-                       lambda rows: C.cooccurrence_counts(C.tokenize(rows), window), **kw)
+                       lambda rows: C.cooccurrence_counts(C.tokenize(rows), window),
+                       count_keys=["left_word", "right_word"], **kw)
     return current_counts(spark, state_dir, ["left_word", "right_word"])
