@@ -26,7 +26,7 @@ def lines_df(spark, lines):
 
 
 @pytest.mark.parametrize("line,tokens,window,counts", CASES)
-def test_fixture_tokens_and_pairs(spark, line, tokens, window, counts):
+def test_golden_tokens_and_pairs(spark, line, tokens, window, counts):
     tok = C.tokenize(lines_df(spark, [line]))
     assert tok.first().tokens == tokens == brute.tokens(line)
     got = {(r.left_word, r.right_word): r.n for r in C.cooccurrence_counts(tok, window).collect()}

@@ -22,7 +22,7 @@ def lines_df(spark, lines, extra=None):
     return spark.createDataFrame([(x,) for x in lines], "line string")
 
 
-def test_fixture_edges_and_ranks(spark):
+def test_golden_edges_and_ranks(spark):
     edges = parse_edges(lines_df(spark, EDGE_LINES))
     assert sorted(map(tuple, edges.collect())) == sorted(brute.edges(EDGE_LINES))
     assert edges.count() == 8

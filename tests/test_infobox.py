@@ -29,7 +29,7 @@ def lines_df(spark, lines):
     return spark.createDataFrame([(x,) for x in lines], "line string")
 
 
-def test_fixture_lines(spark):
+def test_golden_lines(spark):
     df = lines_df(spark, [c[0] for c in CASES])
     got = {r.line: (r.kind, r.title, r.template) for r in I.infobox_table(df).collect()}
     for line, kind, title, template in CASES:

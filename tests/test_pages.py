@@ -57,11 +57,11 @@ def chunk_frame(spark, text, sizes=None, dump="d.xml"):
                                  "dump string, chunk_no long, text string")
 
 
-def fixture_pages(spark, **kw):
+def golden_pages(spark, **kw):
     return P.load_pages(chunk_frame(spark, DUMP, **kw))
 
 
-def test_fixture_framing_skips_attribute_and_cut_pages(spark):
+def test_golden_framing_skips_attribute_and_cut_pages(spark):
     recs = frame_records(chunk_frame(spark, DUMP)).collect()
     assert len(recs) == 7
     assert sorted(r.start for r in recs) == [s for s, _ in brute.frame(DUMP)]
@@ -83,8 +83,8 @@ def test_framing_does_not_depend_on_piece_boundaries(spark, seed):
     assert got == brute.frame(DUMP)
 
 
-def test_fixture_page_fields(spark):
-    rows = {r.title: r for r in fixture_pages(spark).collect() if r.title}
+def test_golden_page_fields(spark):
+    rows = {r.title: r for r in golden_pages(spark).collect() if r.title}
     oak = rows["Oak"]
     assert oak.categories == ["Trees", "Trees", "Wood & bark"]
     assert oak.crosslanguages == ["DE", "de"]
@@ -93,12 +93,12 @@ def test_fixture_page_fields(spark):
     assert rows["Ash"].categories == ["Trees"]
     assert rows["Fir"].revision_ts is None
     assert rows["NoRevision"].has_revision is False
-    bad = [r for r in fixture_pages(spark).collect() if r.malformed]
+    bad = [r for r in golden_pages(spark).collect() if r.malformed]
     assert len(bad) == 1 and bad[0].title is None
 
 
-def test_fixture_reports(spark):
-    pages = fixture_pages(spark)
+def test_golden_reports(spark):
+    pages = golden_pages(spark)
     with_rev = P.usable_pages(pages, ("revision",))
     langs = {r.language: r.n for r in P.crosslanguage_counts(with_rev).collect()}
     assert langs == {"de": 2, "fr:orme": 1}
