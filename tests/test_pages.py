@@ -146,11 +146,13 @@ def test_pages_table_matches_brute_force(spark, tables_dir):
             assert g[col] == e[col], (col, e["xml"][:300])
 
 
-def test_framing_matches_brute_force(spark, tables_dir):
+@pytest.mark.parametrize("block", [1024, 3])
+def test_framing_matches_brute_force(spark, tables_dir, block):
     chunks = spark.read.parquet(f"{tables_dir}/dump_chunks.parquet")
     pdf = chunks.toPandas().sort_values(["dump", "chunk_no"])
     expected = sorted((d, s, x) for d, g in pdf.groupby("dump") for s, x in brute.frame("".join(g.text)))
-    got = sorted(tuple(r) for r in frame_records(chunks).collect())
+    # block 3 runs the offsets and next-tag scans through several blocking levels
+    got = sorted(tuple(r) for r in frame_records(chunks, block=block).collect())
     assert got == expected
 
 

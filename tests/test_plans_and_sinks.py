@@ -63,3 +63,8 @@ def test_combined_scan_equals_separate_scans(spark):
     sep = next_non_null(running_total(df, ["k"], "p", "v", "tot", block=7, levels=1),
                         ["k"], "p", "x", "nxt", block=2, levels=3)
     assert sorted(map(tuple, both.collect())) == sorted(map(tuple, sep.collect()))
+
+
+def test_levels_keep_windows_small():
+    from wikiflow.plans.scan import levels_for
+    assert [levels_for(n, 4) for n in (0, 4, 5, 16, 17, 64, 65)] == [0, 0, 1, 1, 2, 2, 3]

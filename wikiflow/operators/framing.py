@@ -13,7 +13,9 @@ How it runs, without ever gathering a file in one task:
    start and end lie in the same piece is cut out right there.
 2. Per piece (narrow): a one-row summary - length, first tag event, an open
    start tag at its end. File offsets (running total of lengths) and "the
-   next piece that holds a tag" come from blocked scans over these summaries.
+   next piece that holds a tag" come from blocked scans over these summaries,
+   with as many blocking levels as the piece count requires (none up to 1024
+   pieces, one up to a million, ...), so no window holds more than 1024 rows.
 3. A start tag left open at the end of a piece closes in the next piece that
    holds any tag, if that tag is an end tag. Only the boundary fragments of
    such records (tail, whole tag-less pieces, head) are shuffled and joined.
@@ -31,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wikiflow.functions.text import regex_literal
-from wikiflow.plans.scan import ordered_scan
+from wikiflow.plans.scan import BLOCK, levels_for, ordered_scan
 from wikiflow.plans.storage import share
 
 PAGE_START = "<page>"
@@ -75,8 +77,8 @@ def _tagged_pieces(chunks: DataFrame, start_tag: str, end_tag: str) -> DataFrame
             F.get(F.col("starts"), i + 1).alias("nxt"))))
 
 
-def frame_relative(chunks: DataFrame, start_tag: str = PAGE_START,
-                   end_tag: str = PAGE_END) -> tuple[DataFrame, DataFrame]:
+def frame_relative(chunks: DataFrame, start_tag: str = PAGE_START, end_tag: str = PAGE_END,
+                   block: int = BLOCK) -> tuple[DataFrame, DataFrame]:
     """Records keyed by the piece and position they start at, plus piece offsets.
 
     Returns ``(records, offsets)``: ``records(dump, chunk_no, rel, xml)`` where
@@ -86,8 +88,11 @@ def frame_relative(chunks: DataFrame, start_tag: str = PAGE_START,
     the large text is never shuffled for that join.
     """
     end_len = len(end_tag)
-    # every branch below reads the pieces; persisting them reads the text once
+    # every branch below reads the pieces; persisting them reads the text once.
+    # Counting them fills that cache and bounds the largest dump, which sets
+    # how many blocking levels the scans need.
     pieces = share(_tagged_pieces(chunks, start_tag, end_tag))
+    levels = levels_for(pieces.count(), block)
 
     closed = F.col("o.e").isNotNull() & (F.col("o.nxt").isNull() | (F.col("o.e") < F.col("o.nxt")))
     local = (pieces
@@ -110,7 +115,8 @@ def frame_relative(chunks: DataFrame, start_tag: str = PAGE_START,
                                   F.col("first_is_end").alias("is_end"),
                                   first_end.alias("e"))).alias("tag_event"))
     summary = share(ordered_scan(summary, ["dump"], "chunk_no",
-                                 totals={"n_chars": "offset"}, nexts={"tag_event": "next_event"}))
+                                 totals={"n_chars": "offset"}, nexts={"tag_event": "next_event"},
+                                 block=block, levels=levels))
 
     # fragments a record crossing pieces may need: tail of its first piece,
     # tag-less middle pieces, head of its last piece
@@ -158,8 +164,8 @@ def attach_offsets(records: DataFrame, offsets: DataFrame) -> DataFrame:
             .drop("chunk_no", "rel", "offset"))
 
 
-def frame_records(chunks: DataFrame, start_tag: str = PAGE_START,
-                  end_tag: str = PAGE_END) -> DataFrame:
+def frame_records(chunks: DataFrame, start_tag: str = PAGE_START, end_tag: str = PAGE_END,
+                  block: int = BLOCK) -> DataFrame:
     """``(dump, start, xml)``: one row per record, ``start`` its 0-based file offset."""
-    records, offsets = frame_relative(chunks, start_tag, end_tag)
+    records, offsets = frame_relative(chunks, start_tag, end_tag, block)
     return attach_offsets(records, offsets).select("dump", "start", "xml")

@@ -21,6 +21,18 @@ BLOCK = 1024
 LEVELS = 2
 
 
+def levels_for(n_rows: int, block: int = BLOCK) -> int:
+    """Fewest blocking levels so that no window holds more than ``block`` rows.
+
+    ``n_rows`` is an upper bound on the rows of the largest key (the row
+    count of the whole input will do).
+    """
+    levels = 0
+    while n_rows > block ** (levels + 1):
+        levels += 1
+    return levels
+
+
 def _block_of(pos: str, block: int) -> Column:
     return F.floor(F.col(pos) / F.lit(block)).cast("long")
 
