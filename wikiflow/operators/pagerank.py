@@ -73,14 +73,19 @@ def prepare_graph(edges: DataFrame, hot_threshold: int = HOT_SOURCE_EDGES
     return shares, vertices, hot
 
 
-def _salted(ranks: DataFrame, hot: DataFrame) -> DataFrame:
-    """Ranks keyed by ``(title, salt)``: one row per salt bucket of a hot source."""
+def _salted(ranks: DataFrame, hot: DataFrame | None) -> DataFrame:
+    """Ranks keyed by ``(title, salt)``: one row per salt bucket of a hot source.
+
+    ``hot=None`` means the graph has no hot source: every rank has salt 0.
+    """
+    if hot is None:
+        return ranks.select("title", "rank", F.lit(0).alias("salt"))
     return (ranks.join(F.broadcast(hot), ranks["title"] == hot["src"], "left")
             .select("title", "rank", F.explode(F.sequence(
                 F.lit(0), F.coalesce(F.col("n_salts"), F.lit(1)) - 1)).alias("salt")))
 
 
-def pagerank_round(shares: DataFrame, vertices: DataFrame, ranks: DataFrame, hot: DataFrame,
+def pagerank_round(shares: DataFrame, vertices: DataFrame, ranks: DataFrame, hot: DataFrame | None,
                    damping: float = DAMPING, scale: float = SCALE) -> DataFrame:
     """One round: ``ranks(title, rank)`` -> new ranks for every vertex."""
     salted = _salted(ranks, hot)
@@ -131,6 +136,8 @@ def pagerank(edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING,
         checkpoint_dir(spark)
     with release_after():
         shares, vertices, hot = (share(df) for df in prepare_graph(edges, hot_threshold))
+        if hot.isEmpty():
+            hot = None  # no source needs salting: skip the per-round broadcast
         start = 0
         ranks = vertices.select("title", F.lit(scale).alias("rank"))
         if state_dir:
