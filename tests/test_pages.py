@@ -215,3 +215,12 @@ def test_approx_top_categories_guarantee(spark, tables_dir):
             if n < phi * total / 2:
                 assert cat not in got
         assert all(abs(est - exact[c]) <= phi * total / 2 for c, est in got.items())
+
+
+def test_crosslanguage_keys_use_simple_case_mapping(spark):
+    # made-up values: dotted capital I and capital sigma at a word end
+    df = spark.createDataFrame([(["İSTANBUL", "ΟΔΟΣ", "Fr:Orme"],)], "crosslanguages array<string>")
+    got = {r.language for r in P.crosslanguage_counts(df).collect()}
+    expected = {"".join(ch.lower() if len(ch.lower()) == 1 else ch for ch in v).replace("İ", "i")
+                for v in ["İSTANBUL", "ΟΔΟΣ", "Fr:Orme"]}
+    assert got == {"istanbul", "οδοσ", "fr:orme"} == expected

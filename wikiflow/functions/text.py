@@ -19,6 +19,19 @@ def strip_control(col: Column) -> Column:
     return F.trim(col, F.lit(CONTROL_CHARS))
 
 
+#: Characters whose full lower-case mapping (Java's, used by Spark's
+#: ``lower``) differs from the simple one-to-one Unicode mapping: capital I
+#: with dot above, and capital sigma (lowered to a final sigma at word ends).
+FULL_ONLY_UPPER = "\u0130\u03a3"
+#: Their simple lower-case mappings, in the same order.
+SIMPLE_LOWER = "i\u03c3"
+
+
+def simple_lower(col: Column) -> Column:
+    """Lower-case by Unicode simple case mapping, one character at a time."""
+    return F.lower(F.translate(col, FULL_ONLY_UPPER, SIMPLE_LOWER))
+
+
 def split_nonempty_fields(line: Column, sep: str = ",") -> Column:
     """Split at every ``sep``, drop fields that are empty before trimming, trim the rest.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wikiflow.functions.dates import age_bucket, as_of_column, parse_day, timestamp_day
-from wikiflow.functions.text import strip_control
+from wikiflow.functions.text import simple_lower, strip_control
 from wikiflow.operators.framing import attach_offsets, frame_relative
 
 # Every leaf is read as a list of elements, each with a list of its own text
@@ -143,16 +143,20 @@ def category_counts(pages: DataFrame) -> DataFrame:
 
 
 def crosslanguage_counts(pages: DataFrame) -> DataFrame:
-    """Occurrences of each lower-cased cross-language value; the whole value is the key."""
+    """Occurrences of each lower-cased cross-language value; the whole value is the key.
+
+    Lower-casing is the Unicode simple case mapping (``İ`` gives ``i``, every
+    ``Σ`` gives ``σ``), not Java's context-sensitive full mapping.
+    """
     return (pages.select(F.explode("crosslanguages").alias("value"))
-            .select(F.lower("value").alias("language"))
+            .select(simple_lower(F.col("value")).alias("language"))
             .groupBy("language").agg(F.count(F.lit(1)).alias("n")))
 
 
 def crosslanguage_code_counts(pages: DataFrame) -> DataFrame:
     """Occurrences per language code: the lower-cased value before its first ``:``."""
     return (pages.select(F.explode("crosslanguages").alias("value"))
-            .select(F.lower(F.substring_index("value", ":", 1)).alias("code"))
+            .select(simple_lower(F.substring_index("value", ":", 1)).alias("code"))
             .groupBy("code").agg(F.count(F.lit(1)).alias("n")))
 
 
