@@ -134,6 +134,9 @@ def pagerank(edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING,
     spark = edges.sparkSession
     if state_dir is None:
         checkpoint_dir(spark)
+    elif rounds in finished_rounds(spark, state_dir):
+        # every round is stored already: no need to prepare the graph
+        return spark.read.schema(RANKS_SCHEMA).parquet(_round_path(state_dir, rounds))
     with release_after():
         shares, vertices, hot = (share(df) for df in prepare_graph(edges, hot_threshold))
         if hot.isEmpty():
