@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wikiflow.plans.storage import share
+
 
 def _summarise(cols: Sequence[str], k: int):
     # self-contained, so Python workers need nothing but pandas to run it
@@ -68,7 +70,7 @@ def heavy_hitters(items: DataFrame, cols: Sequence[str], phi: float, out: str =
     # item columns nullable: the tally row leaves them empty
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in items.select(*cols).schema]
                           ).add("_c", "long").add("_total", "boolean")
-    summaries = items.select(*cols).mapInPandas(_summarise(cols, k), schema).persist()
+    summaries = share(items.select(*cols).mapInPandas(_summarise(cols, k), schema))
     n_total = summaries.where(F.col("_total")).agg(F.sum("_c")).first()[0] or 0
     merged = (summaries.where(~F.col("_total"))
               .groupBy(*cols).agg(F.sum("_c").alias("_c")))
