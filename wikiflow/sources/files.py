@@ -16,6 +16,9 @@ from wikiflow.operators.framing import PAGE_END
 
 _ID_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
+#: File name endings of the compression codecs Hadoop's text reader decodes.
+COMPRESSED_SUFFIXES = (".gz", ".bz2", ".deflate", ".zst", ".lz4", ".snappy", ".br", ".xz")
+
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One ``line`` per line of the files or folders, blank lines included."""
@@ -36,6 +39,12 @@ def read_dump_files(spark: SparkSession, paths: str | Sequence[str],
     Piece numbers are dense per file: each file split numbers its rows from
     the split's first row id, and per-split row counts (one small row per
     split) are summed in file order.
+
+    Which pieces ended in the delimiter follows from the file size for plain
+    files. For compressed files (``.bz2`` splits, ``.gz`` does not) the
+    decompressed size is unknown, so every piece but the file's last gets the
+    delimiter back; a compressed file ending exactly on ``end_tag``, with no
+    character after it, would lose its last record.
     """
     raw = (spark.read.option("lineSep", end_tag)
            .text(paths if isinstance(paths, str) else list(paths))
@@ -53,10 +62,13 @@ def read_dump_files(spark: SparkSession, paths: str | Sequence[str],
     whole = Window.partitionBy("path")
     # the delimiters are the bytes of the file that no piece accounts for
     tag_bytes = len(end_tag.encode("utf-8"))
+    compressed = F.lower(F.col("path")).rlike(
+        "(" + "|".join(x.replace(".", "\\.") for x in COMPRESSED_SUFFIXES) + ")$")
     splits = splits.select(
         "path", "block", "first_rid",
         F.coalesce(F.sum("n_rows").over(before), F.lit(0)).alias("rows_before"),
-        F.round((F.col("file_size") - F.sum("n_bytes").over(whole)) / F.lit(tag_bytes))
+        F.when(compressed, F.sum("n_rows").over(whole) - 1)
+        .otherwise(F.round((F.col("file_size") - F.sum("n_bytes").over(whole)) / F.lit(tag_bytes)))
         .cast("long").alias("n_tags"))
     pieces = (raw.join(F.broadcast(splits), ["path", "block"])
               .withColumn("chunk_no", F.col("rows_before") + F.col("rid") - F.col("first_rid")))
