@@ -66,3 +66,71 @@ def test_category_rank_totals_and_top_pages(spark, tables_dir):
     got_top = graph.top_pages_with_categories(spark, tables_dir).orderBy("position").collect()
     assert [(r.position, r.title) for r in got_top] == [(i + 1, t) for i, (t, _) in enumerate(top)]
     assert all(r.categories == sorted(cats.get(r.title, set())) for r in got_top)
+
+
+def _reason(p, require=("revision", "timestamp", "title")):
+    if p["malformed"]:
+        return "malformed"
+    if "revision" in require and not p["has_revision"]:
+        return "missing_revision"
+    if "timestamp" in require and p["revision_ts"] is None:
+        return "missing_timestamp"
+    if "title" in require and p["title"] is None:
+        return "missing_title"
+    return None
+
+
+def _age(ts, as_of):
+    import datetime as dt
+    import re
+    day = ts.split("T", 1)[0]
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", day):
+        return None
+    y, m, d = map(int, day.split("-"))
+    try:
+        return (as_of - dt.date(y, m, d)).days
+    except ValueError:
+        return None
+
+
+def test_page_level_reports(spark, tables_dir):
+    recs = _pages(spark, tables_dir)
+    got = {(r.dump, r.start): r.reason for r in pages.page_rejects(spark, tables_dir).collect()}
+    assert got == {(p["dump"], p["start"]): _reason(p) for p in recs if _reason(p)}
+    q = {r.dump: r for r in pages.dump_quality_summary(spark, tables_dir).collect()}
+    for dump in {p["dump"] for p in recs}:
+        mine = [p for p in recs if p["dump"] == dump]
+        reasons = Counter(_reason(p) for p in mine)
+        assert (q[dump].n_records, q[dump].n_malformed, q[dump].n_usable) == (
+            len(mine), reasons["malformed"], reasons[None])
+    with_rev = [p for p in recs if _reason(p, ("revision",)) is None]
+    hist = Counter(len(p["crosslanguages"]) for p in with_rev)
+    assert {r.n_crosslanguages: r.n_pages for r in pages.crosslanguage_per_page(spark, tables_dir).collect()} == hist
+    titled = [p for p in recs if _reason(p, ("revision", "title")) is None]
+    index = defaultdict(list)
+    for p in titled:
+        for c in p["categories"]:
+            index[c].append(p["title"])
+    assert {r.category: r.titles for r in pages.category_titles_index(spark, tables_dir).collect()} == \
+        {c: sorted(ts) for c, ts in index.items()}
+
+
+def test_age_profiles(spark, tables_dir):
+    recs = [p for p in _pages(spark, tables_dir) if _reason(p) is None]
+    as_of = pages.DUMP_DATE
+    bucket = {(p["dump"], p["start"]): brute.age_bucket(_age(p["revision_ts"], as_of)) for p in recs}
+    profile = Counter((c, bucket[(p["dump"], p["start"])]) for p in recs for c in p["categories"])
+    got = {(r.category, r.age_bucket): r.n for r in pages.category_age_profile(spark, tables_dir).collect()}
+    assert got == dict(profile)
+    _, ranks = _ranks(spark, tables_dir)
+    pairs = {(bucket[(p["dump"], p["start"])], p["title"]) for p in recs}
+    per = defaultdict(set)
+    for b, t in pairs:
+        per[b].add(t)
+    got = {r.age_bucket: r for r in graph.age_bucket_rank_totals(spark, tables_dir).collect()}
+    assert got.keys() == per.keys()
+    for b, ts in per.items():
+        ranked = [t for t in ts if t in ranks]
+        assert (got[b].n_titles, got[b].n_ranked) == (len(ts), len(ranked))
+        if ranked:
+            assert brute.close(got[b].rank_sum, sum(ranks[t] for t in ranked))
