@@ -16,8 +16,8 @@ import pyarrow.compute as pc
 
 #: Text bytes hashed together; bounds the working arrays of a task to about 15 times this.
 CHUNK_BYTES = 1 << 21
-#: Distinct pieces whose ids a task remembers before it starts over.
-CACHE_PIECES = 700_000
+#: Distinct pieces whose ids a worker process remembers before it starts over.
+CACHE_PIECES = 1_200_000
 _BASE = 0x9E3779B97F4A7C15
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
@@ -160,7 +160,7 @@ def pretokens(texts: pa.Array) -> Pretokens:
 
 
 class PieceCache:
-    """Encodes each distinct piece once per task and gathers the ids of whole texts."""
+    """Encodes each distinct piece once and gathers the ids of whole texts."""
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = CACHE_PIECES):
         self.encode, self.most, self.known = encode, most, {}
@@ -196,3 +196,9 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         held = [batch.slice(last)]
     if held:
         yield pa.Table.from_batches(held)
+
+
+def runs(keys: np.ndarray) -> list[tuple[int, int]]:
+    """Begin and end of each run of equal ``keys``."""
+    cuts = (np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist()
+    return list(zip([0, *cuts], [*cuts, len(keys)])) if len(keys) else []
