@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,23 +25,28 @@ from wikiflow.sources.tables import read_table
 SPACE_MARK = "▁"
 
 
+@lru_cache(maxsize=1)
+def _segmenter(model: bytes):
+    """The library's model and the counts found so far, kept for all tasks of a worker process."""
+    import sentencepiece
+
+    return sentencepiece.SentencePieceProcessor(model_proto=model), {}
+
+
 def count_pieces(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
     """Add ``n_bytes`` and ``n_tokens`` for the column ``text`` (null: empty) of ``docs``.
 
     ``model`` is the content of a sentencepiece model file. Existing columns
     of these two names are replaced; all rows and other columns stay.
     """
-    import sentencepiece
-
-    loaded = sentencepiece.SentencePieceProcessor(model_proto=model)
+    loaded, _ = _segmenter(model)
     if any(SPACE_MARK in loaded.id_to_piece(i).lstrip(SPACE_MARK) for i in range(loaded.get_piece_size())):
         raise ValueError("the vocabulary joins words across spaces, so pre-tokens cannot be counted apart")
     shared = docs.sparkSession.sparkContext.broadcast(model)
     docs = docs.drop("n_bytes", "n_tokens")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segment = sentencepiece.SentencePieceProcessor(model_proto=shared.value)
-        known: dict[str, int] = {}
+        segment, known = _segmenter(shared.value)
         for batch in batches:
             texts = batch[text]
             cut = pretokens(texts)

@@ -18,6 +18,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -154,6 +155,12 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + k) for k, b in enumerate(rest)}
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> PieceCache:
+    """Encoded pieces, kept for all tasks of a worker process."""
+    return PieceCache(piece_encoder(tokenizer_json))
+
+
 def piece_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
     """A function from text pieces to their ids as little-endian uint32 bytes, by the tokenizers library.
 
@@ -208,7 +215,7 @@ def write_token_shards(docs: DataFrame, folder: str, tokenizer_json: str, end_id
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = stores.FileSystem.from_uri(folder)
-        cache = PieceCache(piece_encoder(shared.value))
+        cache = _encoder(shared.value)
         part = TaskContext.get().partitionId()
         for number, (doc_ids, first, ids) in enumerate(_shards(batches, cache, end_id, shard_tokens)):
             name = f"shard-{part:06d}-{number:06d}.wvm"
