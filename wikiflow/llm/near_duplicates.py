@@ -229,3 +229,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, trees: in
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of ``documents`` that share 85 percent of their three-word shingles."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), size=3, percent=85)
+
+
+def without_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` but for near copies: of each group of linked documents the one of smallest ``doc_id`` stays.
+
+    Documents without words and rows without a ``doc_id`` all stay.
+    """
+    found = near_duplicates(docs, size, percent)
+    path = scratch_path(docs.sparkSession, "near-copies")
+    found.where(~F.col("kept")).select(F.col("doc_id").alias("_copy")).distinct().write.parquet(path)
+    copies = docs.sparkSession.read.parquet(path)
+    copies = F.broadcast(copies) if copies.count() <= MOST_BROADCAST else copies
+    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")

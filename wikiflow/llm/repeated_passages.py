@@ -26,6 +26,8 @@ REACH = 3
 #: passage's two ends lie up to about 15 words inside it, so this finds
 #: repeated passages of 50 words and more and none below 20.
 MIN_WORDS = 20
+#: Passages up to which the spans to cut are sent to every executor (about 40 bytes each).
+MOST_BROADCAST = 1_000_000
 _GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 _WINDOW = 16
 
@@ -102,10 +104,12 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, reach: int =
     repeated = stored.join(first, "digest").where("doc_id > kept_in")
     # equal within a run of consecutive places; a window holds one document's repeated chunks
     run = F.col("place") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("place"))
-    return (repeated.withColumn("_run", run).groupBy("doc_id", "_run")
-            .agg(F.min("begin").alias("begin"), F.max("end").alias("end"), F.sum("n_words").alias("n_words"),
-                 F.min("kept_in").alias("kept_in"))
-            .where(F.col("n_words") >= min_words).drop("_run"))
+    found = (repeated.withColumn("_run", run).groupBy("doc_id", "_run")
+             .agg(F.min("begin").alias("begin"), F.max("end").alias("end"), F.sum("n_words").alias("n_words"),
+                  F.min("kept_in").alias("kept_in"))
+             .where(F.col("n_words") >= min_words).drop("_run"))
+    found.write.parquet(f"{path}-repeated")
+    return spark.read.parquet(f"{path}-repeated")
 
 
 def without_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -117,6 +121,8 @@ def without_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:
             CAST(if(i = 0, 0, _spans[greatest(i - 1, 0)].end) AS INT) + 1,
             CAST(if(i = size(_spans), octet_length(text), _spans[least(i, size(_spans) - 1)].begin)
                  - if(i = 0, 0, _spans[greatest(i - 1, 0)].end) AS INT)), 'UTF-8')), '')""")
+    if passages.count() <= MOST_BROADCAST:
+        spans = F.broadcast(spans)
     columns = docs.columns
     out = docs.join(spans, F.col("doc_id") == F.col("_doc"), "left").withColumn(
         "text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(kept))

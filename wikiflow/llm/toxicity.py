@@ -191,3 +191,9 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     labelled = training_documents(docs, read_table(spark, tables_dir, "labels"))
     return score_toxicity(docs, labelled).select(
         "doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def without_toxic(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score below ``least``, by what the labelled ones among them teach."""
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
+    return score_toxicity(rows, training_documents(docs, labels)).where(F.col("score") < least).select("row.*")
