@@ -30,9 +30,10 @@ def shingle_hashes(text: str, size: int) -> Column:
     """Hashes of every ``size`` words in a row; a shorter text is one shingle, a text without words has none."""
     words = F.filter(F.split(F.translate(text, _UPPER, _LOWER), " "), lambda w: w != "")
     hashed = F.transform(words, lambda w: F.xxhash64(w))
-    return F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(hashed) - size + 1, F.lit(1))),
-        lambda at: F.xxhash64(F.slice(hashed, at, size)))
+    # the outer array binds the word hashes once; named directly, they would be worked out again for every shingle
+    return F.transform(F.array(hashed), lambda own: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(own) - size + 1, F.lit(1))),
+        lambda at: F.xxhash64(F.slice(own, at, size))))[0]
 
 
 def _shingles(rows: DataFrame, size: int) -> DataFrame:
