@@ -73,7 +73,8 @@ def count_pairs(texts: DataFrame, parts: int = PARTS) -> DataFrame:
 
         def close() -> Iterator[pa.RecordBatch]:
             a, b = (np.concatenate(x) for x in zip(*held))
-            order = np.argsort(_pair_keys(a, b))
+            # equal pairs side by side (but for rare ties), and equal first tokens too, which then compress well
+            order = np.argsort((a & np.uint64(0xFFFFFFFFFF000000)) | (b >> np.uint64(40)))
             a, b = a[order], b[order]
             new = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]))
             n = np.diff(np.append(new, len(a)))
