@@ -12,12 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wikiflow.operators.framing import PAGE_END
-
-_ID_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
-
-#: File name endings of the compression codecs Hadoop's text reader decodes.
-COMPRESSED_SUFFIXES = (".gz", ".bz2", ".deflate", ".zst", ".lz4", ".snappy", ".br", ".xz")
+from wikiflow.operators.framing import PAGE_START
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -27,52 +22,40 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 
 def read_dump_files(spark: SparkSession, paths: str | Sequence[str],
-                    end_tag: str = PAGE_END) -> DataFrame:
+                    start_tag: str = PAGE_START) -> DataFrame:
     """Dump files as ordered pieces ``(dump, chunk_no, text)`` for the page framer.
 
-    The text source cuts each file at every ``end_tag`` (record delimiter),
+    The text source cuts each file at every ``start_tag`` (record delimiter),
     so a page record always lies inside one piece and the framer never has to
-    stitch pieces. The delimiter is put back on every piece it ended, which
-    makes the pieces concatenate to the exact file text. ``dump`` is the
-    file's name.
+    stitch pieces. The tag is put back in front of every piece but a file's
+    first, plain or compressed; only a start tag at the very end of a file,
+    which opens no record, is left out. ``dump`` is the file's name, or its
+    full path where files of several folders share the name.
 
     Piece numbers are dense per file: each file split numbers its rows from
     the split's first row id, and per-split row counts (one small row per
     split) are summed in file order.
-
-    Which pieces ended in the delimiter follows from the file size for plain
-    files. For compressed files (``.bz2`` splits, ``.gz`` does not) the
-    decompressed size is unknown, so every piece but the file's last gets the
-    delimiter back; a compressed file ending exactly on ``end_tag``, with no
-    character after it, would lose its last record.
     """
-    raw = (spark.read.option("lineSep", end_tag)
+    raw = (spark.read.option("lineSep", start_tag)
            .text(paths if isinstance(paths, str) else list(paths))
            .select(F.col("value").alias("text"),
                    F.col("_metadata.file_path").alias("path"),
-                   F.col("_metadata.file_name").alias("dump"),
-                   F.col("_metadata.file_size").alias("file_size"),
+                   F.col("_metadata.file_name").alias("name"),
                    F.col("_metadata.file_block_start").alias("block"),
                    F.monotonically_increasing_id().alias("rid")))
-    splits = raw.groupBy("path", "block").agg(
-        F.min("rid").alias("first_rid"), F.count(F.lit(1)).alias("n_rows"),
-        F.sum(F.octet_length("text")).alias("n_bytes"), F.max("file_size").alias("file_size"))
-    # one row per split, so these per-file windows are bounded by file size / split size
+    splits = raw.groupBy("path", "name", "block").agg(
+        F.min("rid").alias("first_rid"), F.count(F.lit(1)).alias("n_rows"))
+    # one row per split, so these windows are bounded by file size / split size and by files of one name
     before = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("path")
-    # the delimiters are the bytes of the file that no piece accounts for
-    tag_bytes = len(end_tag.encode("utf-8"))
-    compressed = F.lower(F.col("path")).rlike(
-        "(" + "|".join(x.replace(".", "\\.") for x in COMPRESSED_SUFFIXES) + ")$")
+    same_name = Window.partitionBy("name")
     splits = splits.select(
         "path", "block", "first_rid",
         F.coalesce(F.sum("n_rows").over(before), F.lit(0)).alias("rows_before"),
-        F.when(compressed, F.sum("n_rows").over(whole) - 1)
-        .otherwise(F.round((F.col("file_size") - F.sum("n_bytes").over(whole)) / F.lit(tag_bytes)))
-        .cast("long").alias("n_tags"))
-    pieces = (raw.join(F.broadcast(splits), ["path", "block"])
+        F.when(F.min("path").over(same_name) == F.max("path").over(same_name), F.col("name"))
+        .otherwise(F.col("path")).alias("dump"))
+    pieces = (raw.join(splits, ["path", "block"])
               .withColumn("chunk_no", F.col("rows_before") + F.col("rid") - F.col("first_rid")))
     return pieces.select(
         "dump", "chunk_no",
-        F.when(F.col("chunk_no") < F.col("n_tags"), F.concat("text", F.lit(end_tag)))
+        F.when(F.col("chunk_no") > 0, F.concat(F.lit(start_tag), "text"))
         .otherwise(F.col("text")).alias("text"))
