@@ -44,12 +44,10 @@ def learn_terms(docs: DataFrame) -> list[str]:
     """
     n = {bool(r.toxic): r["count"] for r in docs.groupBy("toxic").count().collect()}
     toxic, clean = n.get(True, 0), n.get(False, 0)
-    word = F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{N}]{3,40})"), 1)))
-    spoken = docs.withColumn("_row", F.monotonically_increasing_id()).select("_row", "toxic", word.alias("word"))
-    terms = F.explode(F.array_distinct(F.concat(
-        F.array(F.concat("word", F.lit(END))),
-        F.transform(F.sequence(F.lit(4), F.greatest(F.lit(4), F.least(F.length("word"), F.lit(10)))), lambda k: F.substring("word", F.lit(1), k)))))
-    counts = (spoken.select("_row", "toxic", terms.alias("term")).distinct().groupBy("term")
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"([\p{L}\p{N}]{3,40})"), 1))
+    beginnings = lambda w: F.transform(F.sequence(F.lit(4), F.greatest(F.lit(4), F.least(F.length(w), F.lit(10)))), lambda k: F.substring(w, F.lit(1), k))
+    terms = F.array_distinct(F.flatten(F.transform(words, lambda w: F.array_append(beginnings(w), F.concat(w, F.lit(END))))))
+    counts = (docs.select("toxic", F.explode(terms).alias("term")).groupBy("term")
               .agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
               .where((F.col("t") >= max(5, 0.005 * toxic))
                      & ((F.col("t") + 0.5) / (toxic + 1) >= ODDS * (F.col("c") + 0.5) / (clean + 1)))
