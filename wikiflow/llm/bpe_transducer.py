@@ -16,6 +16,7 @@ import base64
 import codecs
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -130,6 +131,20 @@ class StreamDecoder:
         return self._utf8.decode(b"".join(map(self._spelling.__getitem__, ids)), final)
 
 
+@lru_cache(maxsize=1)
+def _encoder(ranks_file: bytes, pattern: str) -> tuple[PieceCache, dict[int, bytes]]:
+    """The machine and what it has encoded so far, kept for all tasks of a worker process."""
+    import regex
+
+    machine, cut = BpeTransducer(read_ranks(ranks_file)), regex.compile(pattern)
+
+    def encode_pieces(pieces: list[str]) -> list[bytes]:
+        return [np.array([t for match in cut.findall(p) for t in machine.encode(match.encode())], "<u4").tobytes()
+                for p in pieces]
+
+    return PieceCache(encode_pieces), machine.spelling
+
+
 def encode_documents(docs: DataFrame, ranks_file: bytes, text: str = "text",
                      pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Encode the column ``text`` (null: empty) and decode the ids again.
@@ -143,16 +158,7 @@ def encode_documents(docs: DataFrame, ranks_file: bytes, text: str = "text",
     others = [c for c in docs.columns if c != text]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import regex
-
-        machine, cut = BpeTransducer(read_ranks(shared.value)), regex.compile(pattern)
-        spelling = machine.spelling
-
-        def encode_pieces(pieces: list[str]) -> list[bytes]:
-            return [np.array([t for match in cut.findall(p) for t in machine.encode(match.encode())], "<u4").tobytes()
-                    for p in pieces]
-
-        cache = PieceCache(encode_pieces)
+        cache, spelling = _encoder(shared.value, pattern)
         for batch in batches:
             for lo in range(0, batch.num_rows, 1000):
                 rows = batch.slice(lo, 1000)
