@@ -26,6 +26,8 @@ from wikiflow.sources.tables import read_table
 TRAINING_DOCS = 20_000
 #: Terms of the lexicon, at most.
 TERMS = 2_000
+#: Share of the toxic documents that a term must occur in, so that copies of one document teach nothing.
+SUPPORT = 0.02
 #: A term is this many times likelier in toxic than in other documents.
 ODDS = 20
 #: Pieces on either side of a hit in which quotation marks enclose it.
@@ -49,7 +51,7 @@ def learn_terms(docs: DataFrame) -> list[str]:
     terms = F.array_distinct(F.flatten(F.transform(words, lambda w: F.array_append(beginnings(w), F.concat(w, F.lit(END))))))
     counts = (docs.select("toxic", F.explode(terms).alias("term")).groupBy("term")
               .agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
-              .where((F.col("t") >= max(5, 0.005 * toxic))
+              .where((F.col("t") >= max(5, SUPPORT * toxic))
                      & ((F.col("t") + 0.5) / (toxic + 1) >= ODDS * (F.col("c") + 0.5) / (clean + 1)))
               .orderBy(F.desc("t"), "term").limit(10 * TERMS))
     found = {r.term: r.t for r in counts.collect()}
@@ -176,7 +178,7 @@ def training_documents(docs: DataFrame, labels: DataFrame, most: int = TRAINING_
     chosen = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out())
               .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").dropDuplicates(["text"])
 
 
 def held_out() -> Column:
