@@ -155,15 +155,36 @@ def test_rank_totals(spark, small_dir):
     assert missing.where(F.col("n_sources") > F.col("n_in_links")).count() == 0
 
 
-def test_hot_sources_are_salted_without_changing_ranks(spark, small_dir):
+def test_sources_in_many_buckets_keep_their_ranks(spark, small_dir):
     edges = jobs.edges(spark, small_dir)
-    shares, _, hot = PR.prepare_graph(edges, hot_threshold=3)
-    assert hot.count() > 0
-    assert shares.groupBy("src", "salt").count().agg(F.max("count")).first()[0] <= 3 * 3
-    salted = {r.title: r.rank for r in PR.pagerank(edges, rounds=10, hot_threshold=3).collect()}
+    shares, vertices = PR.prepare_graph(edges, bucket_edges=3)
+    assert vertices.agg(F.max("buckets")).first()[0] > 1
+    assert shares.groupBy("src", "bucket").count().agg(F.max("count")).first()[0] <= 3 * 3
+    split = {r.title: r.rank for r in PR.pagerank(edges, rounds=10, bucket_edges=3).collect()}
     plain = {r.title: r.rank for r in PR.pagerank(edges, rounds=10).collect()}
-    assert salted.keys() == plain.keys()
-    assert all(brute.close(salted[k], plain[k]) for k in plain)
+    assert split.keys() == plain.keys()
+    assert all(brute.close(split[k], plain[k]) for k in plain)
+
+
+def test_resume_from_saved_state_continues_after_a_stop(spark, small_dir, monkeypatch):
+    rounds = []
+    real = PR.state_round
+
+    def failing(state, *args):
+        rounds.append(1)
+        if len(rounds) == 3:
+            raise RuntimeError("stopped")
+        return real(state, *args)
+
+    monkeypatch.setattr(PR, "state_round", failing)
+    with pytest.raises(RuntimeError):
+        state_jobs.pagerank_resume(spark, small_dir, rounds=4)
+    resumed = state_jobs.pagerank_resume(spark, small_dir, rounds=4)
+    assert len(rounds) == 5  # two rounds, the stopped one, and only the two that were left
+    fresh = PR.advance_state(state_jobs.parse_saved_state(spark, small_dir), rounds=4)
+    ranks = {r.title: r.rank for r in fresh.collect()}
+    assert {r.title for r in resumed.collect()} == ranks.keys()
+    assert all(brute.close(r.rank, ranks[r.title]) for r in resumed.collect())
 
 
 def test_round_deltas(spark, small_dir):

@@ -39,10 +39,11 @@ def test_with_position_is_a_total_numbering(spark):
 
 
 def test_report_lines_are_unquoted_and_ordered(spark, tmp_path):
-    df = spark.createDataFrame([("b", 1), ("a,x", 2)], "k string, n long")
+    df = spark.createDataFrame([("b", 1), ("a,x", 2)], "k string, n long").repartition(2)
     out = str(tmp_path / "report")
     write_report(df, out, ["k", "n"], ",", order_by=["k"], single_file=True)
-    assert open(os.path.join(out, "report.txt"), "rb").read() == b"a,x,2\nb,1\n"
+    (part,) = (f for f in os.listdir(out) if f.startswith("part-"))
+    assert open(os.path.join(out, part), "rb").read() == b"a,x,2\nb,1\n"
 
 
 def test_value_lines_bytes(spark, tmp_path):

@@ -1,6 +1,12 @@
 """Physical plan checks: work stays in the JVM, pairs need no shuffle, scans are pruned."""
 
+import re
+
+from pyspark.sql import functions as F
+
 from wikiflow.jobs import corpus, graph, infobox, pages
+from wikiflow.operators.pagerank import pagerank_round, prepare_graph
+from wikiflow.plans.storage import release_after, share
 
 
 def _plan(df) -> str:
@@ -28,3 +34,20 @@ def test_page_reports_prune_and_push_down(spark, small_dir):
     plan = _plan(pages.category_usage_report(spark, small_dir))
     assert "PushedFilters: [IsNotNull(malformed), IsNotNull(has_revision)" in plan
     assert "ReadSchema: struct<categories:array<string>,has_revision:boolean,malformed:boolean>" in plan
+
+
+def test_pagerank_rounds_do_not_move_the_edges(spark, small_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with release_after():
+            shares, vertices = (share(df) for df in prepare_graph(graph.edges(spark, small_dir)))
+            ranks = vertices.select("title", F.lit(1.0).alias("rank"), "buckets").checkpoint()
+            shares.count()
+            lines = _plan(pagerank_round(shares, vertices, ranks)).splitlines()
+            scans = [i for i, line in enumerate(lines) if re.search(r"InMemoryTableScan \[(src|title)#", line)
+                     and re.search(r"bucket", line)][:2]
+            assert len(scans) == 2
+            assert not any("Exchange" in line for i in scans for line in lines[i - 3:i])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

@@ -28,11 +28,11 @@ def test_category_and_histogram_lines(spark, small_dir, tmp_path):
 def test_single_file_reports(spark, small_dir, tmp_path):
     out = str(tmp_path / "census")
     rows = infobox.infobox_census_report(spark, small_dir, out=out).collect()
-    merged = open(os.path.join(out, "report.txt"), encoding="utf-8").read().splitlines()
-    assert sorted(merged) == sorted(f"{r.label}\t{r.n}" for r in rows)
+    assert len(glob.glob(os.path.join(out, "part-*"))) == 1
+    assert sorted(r.value for r in spark.read.text(out).collect()) == sorted(f"{r.label}\t{r.n}" for r in rows)
     out = str(tmp_path / "langs")
     pages.crosslanguage_report(spark, small_dir, out=out)
-    assert os.path.exists(os.path.join(out, "report.txt"))
+    assert len(glob.glob(os.path.join(out, "part-*"))) == 1
 
 
 def test_cooccurrence_replaces_earlier_output(spark, small_dir, tmp_path):

@@ -19,7 +19,7 @@ from wikiflow.operators.pages import usable_pages
 from wikiflow.operators.rankings import format_state, merge_rankings, rank_groups
 from wikiflow.operators.sinks import write_report
 from wikiflow.plans.storage import work_dir
-from wikiflow.sources.tables import read_line_table, table_path
+from wikiflow.sources.tables import line_table_path, read_line_table
 
 
 def edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def build_rank_state(spark: SparkSession, tables_dir: str, out: str | None = Non
 
 
 def _state_dir(spark: SparkSession, tables_dir: str, damping: float, scale: float) -> str:
-    return work_dir(spark, "pagerank", [table_path(tables_dir, "link_lines")],
+    return work_dir(spark, "pagerank", [line_table_path(spark, tables_dir, "link_lines")],
                     params=f"{damping}|{scale}")
 
 

@@ -10,7 +10,7 @@ from wikiflow.operators.pages import sorted_values_by_key
 from wikiflow.operators.sinks import read_values, write_report, write_values
 from wikiflow.plans.storage import stored_table, work_dir
 from wikiflow.session import scratch_path
-from wikiflow.sources.tables import read_line_table, table_path
+from wikiflow.sources.tables import line_table_path, read_line_table
 
 
 def infobox_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def load_infobox_table(spark: SparkSession, tables_dir: str, out: str | None = N
     if out:
         I.infobox_table(infobox_lines(spark, tables_dir)).write.mode("overwrite").parquet(out)
         return spark.read.parquet(out)
-    path = work_dir(spark, "infobox", [table_path(tables_dir, "infobox_lines")])
+    path = work_dir(spark, "infobox", [line_table_path(spark, tables_dir, "infobox_lines")])
     return stored_table(spark, path, lambda: I.infobox_table(infobox_lines(spark, tables_dir)))
 
 

@@ -8,21 +8,24 @@ from pyspark.sql import functions as F
 from wikiflow.operators import pagerank as PR
 from wikiflow.operators.rankings import (merge_rankings as merge_ranked, number_runs,
                                          parse_rankings, parse_state, rank_groups)
-from wikiflow.sources.tables import read_table
+from wikiflow.plans.storage import work_dir
+from wikiflow.sources.tables import line_table_path, read_line_table
 
 
 def parse_saved_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(title, rank, links)`` per valid saved state line."""
-    return parse_state(read_table(spark, tables_dir, "saved_ranks"))
+    return parse_state(read_line_table(spark, tables_dir, "saved_ranks"))
 
 
 def pagerank_resume(spark: SparkSession, tables_dir: str, rounds: int = PR.ROUNDS,
                     state_dir: str | None = None) -> DataFrame:
     """Continue PageRank from saved state for ``rounds`` rounds.
 
-    With ``state_dir`` each round is written there and a rerun continues
-    after the last complete round; otherwise rounds are checkpointed.
+    Each round is written to ``state_dir``, by default a folder that belongs to
+    this input, and a rerun continues after the last complete round.
     """
+    state_dir = state_dir or work_dir(
+        spark, "resumed-pagerank", [line_table_path(spark, tables_dir, "saved_ranks")])
     return PR.advance_state(parse_saved_state(spark, tables_dir), rounds, state_dir=state_dir)
 
 
@@ -38,7 +41,7 @@ def rank_groups_from_state(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ranked_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(run, rank_int, title, input_no)`` for every parsed ranking line."""
-    lines = read_table(spark, tables_dir, "ranking_lines")
+    lines = read_line_table(spark, tables_dir, "ranking_lines", "run")
     return number_runs(parse_rankings(lines), lines)
 
 
@@ -49,7 +52,7 @@ def merge_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def count_ranked_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``(run, n_pages)``: parsed rows per saved ranking."""
-    rows = parse_rankings(read_table(spark, tables_dir, "ranking_lines"))
+    rows = parse_rankings(read_line_table(spark, tables_dir, "ranking_lines", "run"))
     return rows.groupBy("run").agg(F.count(F.lit(1)).alias("n_pages"))
 
 

@@ -10,15 +10,14 @@ without out-links passes nothing on (its rank is lost, not redistributed),
 and a page without in-links scores ``scale * (1 - d)``. There is no
 convergence test: a fixed number of rounds runs.
 
-Plan per round: the edge table, reduced to ``(src, dst, share)`` with the
-copies folded into the share, is computed once, hash-partitioned by source
-(a source with millions of targets is salted over several buckets, so no
-task holds a third of the graph) and persisted; each round joins it to the
-current ranks, sums contributions
-per target with map-side partial aggregation (hubs collapse before the
-shuffle), and left-joins all vertices. Each round's ranks are written to the
-durable state folder (or checkpointed), which cuts the lineage and lets a
-stopped run resume at the last finished round.
+Plan per round: the edges, folded to ``(src, dst, weight)``, are computed
+once, hash-partitioned by source and persisted, so no round moves them again.
+A source's edges lie in buckets of about ``BUCKET_EDGES`` targets, and its
+rank is sent to each of them; most sources have one bucket. Contributions are
+summed per target with map-side partial aggregation (hubs collapse before the
+shuffle) and joined to all vertices, which are persisted by title. Each
+round's ranks are written to the durable state folder (or checkpointed), which
+cuts the lineage and lets a stopped run resume at the last finished round.
 """
 
 from __future__ import annotations
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 
 from wikiflow.operators.links import edge_multiplicities
 from wikiflow.operators.pages import sorted_values_by_key
-from wikiflow.plans.storage import release_after, share
+from wikiflow.plans.storage import exists, file_system, release_after, share, stored_table
 from wikiflow.session import checkpoint_dir
 
 SCALE = 10000.0
@@ -39,67 +38,52 @@ RANKS_SCHEMA = "title string, rank double"
 STATE_SCHEMA = "title string, rank double, links array<string>"
 
 
-#: A source with more distinct targets than this is spread over several join
-#: buckets, so no task holds more than about this many of its edges.
-HOT_SOURCE_EDGES = 2_000_000
+#: Distinct targets of one source that share a join bucket.
+BUCKET_EDGES = 100_000
 
+#: Parts a source's edges are read in while their weights are computed.
+DEGREE_SLICES = 16
 
-def prepare_graph(edges: DataFrame, hot_threshold: int = HOT_SOURCE_EDGES
-                  ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``(shares, vertices, hot)`` for the PageRank loop.
 
-    ``shares(src, salt, dst, w)`` holds each distinct edge once with
-    ``w = copies / outdegree(src)``. Edges of a hot source (more than
-    ``hot_threshold`` distinct targets) are spread over
-    ``ceil(targets / hot_threshold)`` salt buckets by target; ``hot(src, n_salts)``
-    lists those sources. It has at most ``edges / hot_threshold`` rows, which
-    bounds its broadcast. Shares are hash-partitioned by ``(src, salt)``.
+def prepare_graph(edges: DataFrame, bucket_edges: int = BUCKET_EDGES) -> tuple[DataFrame, DataFrame]:
+    """``(shares, vertices)`` for the PageRank loop.
+
+    ``shares(src, bucket, dst, w)`` holds each distinct edge once with
+    ``w = copies / outdegree(src)``, partitioned by ``(src, bucket)``.
+    ``vertices(title, buckets)`` holds every page and the number of buckets its
+    edges lie in, ``ceil(distinct targets / bucket_edges)``, partitioned by title.
     """
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     m = share(edge_multiplicities(edges))  # read by shares, degrees and vertices
-    out = m.groupBy("src").agg(F.sum("m").alias("deg"), F.count(F.lit(1)).alias("n_dst"))
-    n_salts = F.when(F.col("n_dst") > hot_threshold,
-                     F.ceil(F.col("n_dst") / F.lit(hot_threshold))).otherwise(F.lit(1)).cast("int")
-    out = out.withColumn("n_salts", n_salts)
-    salt = F.when(F.col("n_salts") > 1,
-                  F.pmod(F.xxhash64("dst"), F.col("n_salts").cast("long"))).otherwise(F.lit(0))
-    shares = (m.join(out, "src")
-              .select("src", salt.cast("int").alias("salt"), "dst",
+    buckets = F.ceil(F.col("n_dst") / F.lit(bucket_edges)).cast("int")
+    out = (m.groupBy("src").agg(F.sum("m").alias("deg"), F.count(F.lit(1)).alias("n_dst"))
+           .select("src", "deg", buckets.alias("buckets")))
+    # degrees go to every slice of their source, so a source with a third of all edges meets them in many tasks
+    sliced = out.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(DEGREE_SLICES - 1))))
+    spread = F.xxhash64("dst")
+    shares = (m.withColumn("slice", F.pmod(spread, F.lit(DEGREE_SLICES)).cast("int"))
+              .join(sliced, ["src", "slice"])
+              .select("src", F.pmod(F.hash("dst"), F.col("buckets")).alias("bucket"), "dst",
                       (F.col("m") / F.col("deg")).alias("w"))
-              .repartition("src", "salt"))
-    hot = out.where(F.col("n_salts") > 1).select("src", "n_salts")
-    vertices = (m.select(F.col("src").alias("title"))
-                .unionByName(m.select(F.col("dst").alias("title")))
-                .distinct())
-    return shares, vertices, hot
-
+              .repartition(parts, "src", "bucket"))
+    vertices = (out.select(F.col("src").alias("title"), "buckets")
+                .unionByName(m.select(F.col("dst").alias("title"), F.lit(0).alias("buckets")))
+                .groupBy("title").agg(F.max("buckets").alias("buckets"))
+                .repartition(parts, "title"))
+    return shares, vertices
 
-def _salted(ranks: DataFrame, hot: DataFrame | None) -> DataFrame:
-    """Ranks keyed by ``(title, salt)``: one row per salt bucket of a hot source.
-
-    ``hot=None`` means the graph has no hot source: every rank has salt 0.
-    """
-    if hot is None:
-        return ranks.select("title", "rank", F.lit(0).alias("salt"))
-    return (ranks.join(F.broadcast(hot), ranks["title"] == hot["src"], "left")
-            .select("title", "rank", F.explode(F.sequence(
-                F.lit(0), F.coalesce(F.col("n_salts"), F.lit(1)) - 1)).alias("salt")))
 
-
-def pagerank_round(shares: DataFrame, vertices: DataFrame, ranks: DataFrame, hot: DataFrame | None,
+def pagerank_round(shares: DataFrame, vertices: DataFrame, ranks: DataFrame,
                    damping: float = DAMPING, scale: float = SCALE) -> DataFrame:
-    """One round: ``ranks(title, rank)`` -> new ranks for every vertex."""
-    salted = _salted(ranks, hot)
-    contrib = (shares.join(salted, (shares["src"] == salted["title"]) & (shares["salt"] == salted["salt"]))
+    """One round: ``ranks(title, rank, buckets)`` -> the same columns for every vertex."""
+    sent = (ranks.where(F.col("buckets") > 0)
+            .select("title", "rank", F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("bucket")))
+    contrib = (shares.join(sent, (shares["src"] == sent["title"]) & (shares["bucket"] == sent["bucket"]))
                .groupBy("dst").agg(F.sum(F.col("w") * F.col("rank")).alias("s")))
     return (vertices.join(contrib, vertices["title"] == contrib["dst"], "left")
             .select("title", (F.lit(scale * (1.0 - damping))
-                              + F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0))).alias("rank")))
-
-
-def _fs(spark, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+                              + F.lit(damping) * F.coalesce(F.col("s"), F.lit(0.0))).alias("rank"),
+                    "buckets"))
 
 
 def _round_path(state_dir: str, t: int) -> str:
@@ -108,7 +92,7 @@ def _round_path(state_dir: str, t: int) -> str:
 
 def finished_rounds(spark, state_dir: str) -> list[int]:
     """Rounds whose state was completely written (the writer's ``_SUCCESS`` marker exists)."""
-    p, fs = _fs(spark, state_dir)
+    p, fs = file_system(spark, state_dir)
     if not fs.exists(p):
         return []
     done = []
@@ -116,15 +100,14 @@ def finished_rounds(spark, state_dir: str) -> list[int]:
         name = status.getPath().getName()
         if name.startswith("round="):
             t = int(name.split("=", 1)[1])
-            marker, _ = _fs(spark, f"{_round_path(state_dir, t)}/_SUCCESS")
-            if fs.exists(marker):
+            if exists(spark, f"{_round_path(state_dir, t)}/_SUCCESS"):
                 done.append(t)
     return sorted(done)
 
 
 def pagerank(edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING,
              scale: float = SCALE, state_dir: str | None = None,
-             hot_threshold: int = HOT_SOURCE_EDGES) -> DataFrame:
+             bucket_edges: int = BUCKET_EDGES) -> DataFrame:
     """Ranks ``(title, rank)`` of every vertex after ``rounds`` rounds.
 
     With ``state_dir``, round ``t`` is written to ``state_dir/round=t`` and a
@@ -138,25 +121,25 @@ def pagerank(edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING,
         # every round is stored already: no need to prepare the graph
         return spark.read.schema(RANKS_SCHEMA).parquet(_round_path(state_dir, rounds))
     with release_after():
-        shares, vertices, hot = (share(df) for df in prepare_graph(edges, hot_threshold))
-        if hot.isEmpty():
-            hot = None  # no source needs salting: skip the per-round broadcast
+        shares, vertices = (share(df) for df in prepare_graph(edges, bucket_edges))
+        for df in (shares, vertices):
+            df.count()  # once filled, a cache reports its partitioning, and no round shuffles it again
         start = 0
-        ranks = vertices.select("title", F.lit(scale).alias("rank"))
+        ranks = vertices.select("title", F.lit(scale).alias("rank"), "buckets")
         if state_dir:
             done = [t for t in finished_rounds(spark, state_dir) if t <= rounds]
             if done:
                 start = done[-1]
-                ranks = spark.read.schema(RANKS_SCHEMA).parquet(_round_path(state_dir, start))
+                stored = spark.read.schema(RANKS_SCHEMA).parquet(_round_path(state_dir, start))
+                ranks = stored.join(vertices, "title")
         for t in range(start + 1, rounds + 1):
-            ranks = pagerank_round(shares, vertices, ranks, hot, damping, scale)
+            ranks = pagerank_round(shares, vertices, ranks, damping, scale)
             if state_dir:
-                ranks.write.mode("overwrite").parquet(_round_path(state_dir, t))
-                ranks = spark.read.schema(RANKS_SCHEMA).parquet(_round_path(state_dir, t))
+                ranks = stored_table(spark, _round_path(state_dir, t), lambda new=ranks: new)
             else:
                 ranks = ranks.checkpoint(eager=True)
     # the cached graph is released here; the ranks come from durable storage
-    return ranks
+    return ranks.select("title", "rank")
 
 
 def round_history(spark, state_dir: str, rounds: int = ROUNDS) -> DataFrame:
@@ -256,8 +239,7 @@ def advance_state(state: DataFrame, rounds: int = ROUNDS, damping: float = DAMPI
     for t in range(start + 1, rounds + 1):
         state = state_round(state, damping, scale)
         if state_dir:
-            state.write.mode("overwrite").parquet(_round_path(state_dir, t))
-            state = spark.read.schema(STATE_SCHEMA).parquet(_round_path(state_dir, t))
+            state = stored_table(spark, _round_path(state_dir, t), lambda new=state: new)
         else:
             state = state.checkpoint(eager=True)
     return state

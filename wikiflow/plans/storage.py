@@ -2,8 +2,8 @@
 
 Several reports share one expensive intermediate (the parsed page table, the
 PageRank rounds). It is written once, as Parquet, to a folder named after
-the inputs it came from (path, size and modification time), and every later
-report in any session reads it back. Writing goes to a fresh folder that is
+the inputs it came from (path, size and modification time of every file), and
+every later report in any session reads it back. Writing goes to a fresh folder that is
 renamed into place, so a crashed or concurrent writer never leaves a
 half-written table behind under the final name.
 """
@@ -21,21 +21,32 @@ from pyspark.sql import DataFrame, SparkSession
 from wikiflow.session import checkpoint_dir
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+#: Part of every stored table's folder name. Raise it when a change to the code
+#: changes what stored tables hold, so that older ones are not read again.
+FORMAT_VERSION = 2
+
+
 def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
-    """A short hash of each input's path, total size and latest modification time."""
-    h = hashlib.sha1()
+    """A short hash of the path, size and modification time of every file below ``paths``.
+
+    File hashes are added up, so the listing order does not matter and the
+    names of many files are never held together.
+    """
+    total = 0
     for path in paths:
-        p, fs = _fs(spark, path)
-        summary = fs.getContentSummary(p)
-        latest = max((s.getModificationTime() for s in fs.listStatus(p)), default=0)
-        h.update(f"{fs.makeQualified(p).toString()}|{summary.getLength()}|{latest}\n".encode())
-    return h.hexdigest()[:16]
+        p, fs = file_system(spark, path)
+        files = fs.listFiles(p, True)
+        while files.hasNext():
+            f = files.next()
+            entry = f"{f.getPath().toString()}|{f.getLen()}|{f.getModificationTime()}"
+            total += int.from_bytes(hashlib.sha1(entry.encode()).digest(), "big")
+    return hashlib.sha1(f"{FORMAT_VERSION}|{total}".encode()).hexdigest()[:16]
 
 
 def work_dir(spark: SparkSession, name: str, inputs: Sequence[str], params: str = "") -> str:
@@ -47,7 +58,7 @@ def work_dir(spark: SparkSession, name: str, inputs: Sequence[str], params: str
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
+    p, fs = file_system(spark, path)
     return fs.exists(p)
 
 
@@ -83,16 +94,23 @@ def release_after() -> Iterator[None]:
 
 
 def stored_table(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """Read the table at ``path``, building and writing it first if it is missing."""
+    """Read the table at ``path``, building and writing it first if it is missing.
+
+    The staging folder's name starts with an underscore: should a concurrent
+    writer finish first, the move puts it inside the finished table, where
+    readers pass over it until it is deleted.
+    """
     if not exists(spark, f"{path}/_SUCCESS"):
-        staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
+        target, fs = file_system(spark, path)
+        staging_name = f"_staging-{target.getName().replace('=', '-')}-{uuid.uuid4().hex[:12]}"
+        staging = f"{target.getParent().toString()}/{staging_name}"
         with release_after():
             build().write.parquet(staging)
-        target, fs = _fs(spark, path)
-        fs.mkdirs(target.getParent())
-        staged = _fs(spark, staging)[0]
-        if not fs.rename(staged, target):
-            if not exists(spark, f"{path}/_SUCCESS"):
-                raise RuntimeError(f"could not move {staging} to {path}")
-            fs.delete(staged, True)  # another writer finished first; drop our own copy
+        staged = file_system(spark, staging)[0]
+        moved = fs.rename(staged, target)
+        if not exists(spark, f"{path}/_SUCCESS"):
+            raise RuntimeError(f"could not move {staging} to {path}")
+        leftover = file_system(spark, f"{path}/{staging_name}")[0] if moved else staged
+        if fs.exists(leftover):
+            fs.delete(leftover, True)  # another writer finished first; drop our own copy
     return spark.read.parquet(path)

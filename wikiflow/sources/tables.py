@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wikiflow.plans.storage import exists
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -25,23 +27,26 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, *, spread: bool
     return df
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def line_table_path(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Where the lines of ``name`` lie: ``<name>.parquet`` if present, else the text files ``<name>``."""
+    table = table_path(tables_dir, name)
+    return table if exists(spark, table) else f"{tables_dir.rstrip('/')}/{name}"
 
 
-def read_line_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A ``line`` table: ``<name>.parquet`` if present, else the text files ``<name>``.
+def read_line_table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
+    """``line`` and further ``columns`` of a stored table, or the lines of text files.
 
-    Exported line files (one infobox or edge-list line per line of text) can
-    be dropped into the tables folder as a file or folder named ``name``; the
-    text source splits them by size.
+    Exported line files (one infobox, edge-list, state, ranking or corpus line
+    per line of text) can be dropped into the tables folder as a file or folder
+    named ``name``; the text source splits them by size. There, a column
+    ``run`` is the name of the line's file, and any other column is null.
     """
-    if _exists(spark, table_path(tables_dir, name)):
-        return spread_rows(read_table(spark, tables_dir, name).select("line"))
-    return spread_rows(spark.read.text(f"{tables_dir.rstrip('/')}/{name}")
-                       .select(F.col("value").alias("line")))
+    path = line_table_path(spark, tables_dir, name)
+    if path == table_path(tables_dir, name):
+        return spread_rows(spark.read.parquet(path).select("line", *columns))
+    from_file = {"run": F.col("_metadata.file_name")}
+    return spread_rows(spark.read.text(path).select(
+        F.col("value").alias("line"), *[from_file.get(c, F.lit(None).cast("long")).alias(c) for c in columns]))
 
 
 def spread_rows(df: DataFrame) -> DataFrame:
