@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-from wikiflow.llm.text_batches import PieceCache
+from wikiflow.llm.text_batches import MARKS, PieceCache
 from wikiflow.sources.tables import read_table
 
 #: The split pattern published with the byte-level vocabularies.
@@ -56,6 +56,7 @@ class BpeTransducer:
                     nodes += 1
                 node = following
             self._token[node] = rank
+        self._edges: dict[tuple[int, int], list[tuple[bytes, int, int]]] = {}
         self._reset()
 
     def _reset(self) -> None:
@@ -64,21 +65,43 @@ class BpeTransducer:
         self._moves: dict[int, tuple[int, tuple[int, ...]]] = {}
         self._fits: dict[tuple[int, int], bool] = {}
 
-    def _merged(self, data: bytes) -> list[int]:
-        """BPE by its definition: join the neighbours of lowest rank, leftmost first, while any can be joined."""
+    def _last_two(self, token: int) -> tuple[int, ...]:
+        """The two tokens that BPE joins last to make ``token``; none if it is one byte or never comes about."""
+        data = self.spelling[token]
         parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
+        while len(parts) > 2:
             rank, at = min((self.ranks.get(a + b, 1 << 40), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
             if rank == 1 << 40:
-                break
+                return ()
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ranks[p] for p in parts]
+        return tuple(self.ranks[p] for p in parts) if len(parts) == 2 else ()
+
+    def _edge(self, token: int, side: int) -> list[tuple[bytes, int, int]]:
+        """What lies at one end of ``token`` (0: left, 1: right) while it is made: spelling, and when it comes and goes.
+
+        Time is the highest rank joined so far; the whole token never goes.
+        """
+        edge = self._edges.get((token, side))
+        if edge is None:
+            two = self._last_two(token)
+            made = token if two else -1
+            edge = []
+            if two:
+                made = max(made, *(self._edge(t, side)[0][1] for t in two))
+                inner = self._edge(two[side], side)
+                edge = [(inner[0][0], inner[0][1], made), *inner[1:]]
+            edge = self._edges[token, side] = [(self.spelling[token], made, 1 << 40), *edge]
+        return edge
 
     def _may_follow(self, before: int, token: int) -> bool:
+        """Whether BPE keeps the two tokens apart: no join across their border comes before the joins inside them."""
         fits = self._fits.get((before, token))
         if fits is None:
-            both = (token,) if before < 0 else (before, token)
-            fits = tuple(self._merged(b"".join(self.spelling[t] for t in both))) == both
+            fits = len(self.spelling[token]) == 1 or bool(self._last_two(token)) if before < 0 else (
+                self._may_follow(-1, token) and not any(
+                    a_made < b_gone and b_made < a_gone and (rank := self.ranks.get(a + b)) is not None
+                    and max(rank, a_made, b_made) < a_gone and max(rank, a_made, b_made) <= b_gone
+                    for a, a_made, a_gone in self._edge(before, 1) for b, b_made, b_gone in self._edge(token, 0)))
             self._fits[before, token] = fits
         return fits
 
@@ -142,7 +165,7 @@ def _encoder(ranks_file: bytes, pattern: str) -> tuple[PieceCache, dict[int, byt
         return [np.array([t for match in cut.findall(p) for t in machine.encode(match.encode())], "<u4").tobytes()
                 for p in pieces]
 
-    return PieceCache(encode_pieces), machine.spelling
+    return PieceCache(encode_pieces, marks=MARKS if pattern == SPLIT_PATTERN else ""), machine.spelling
 
 
 def encode_documents(docs: DataFrame, ranks_file: bytes, text: str = "text",

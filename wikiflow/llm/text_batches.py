@@ -7,6 +7,7 @@ running polynomial over the text bytes, so a batch costs a few array passes.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -134,19 +135,25 @@ class Pretokens(NamedTuple):
 _BEFORE_CUT = (np.arange(256) > 32) & (np.arange(256) != 0x81)
 #: Lead bytes C2, E1, E2 and E3 may begin white space beyond ASCII.
 _AFTER_CUT = (np.arange(256) > 32) & ~np.isin(np.arange(256), (0x7F, 0xC2, 0xE1, 0xE2, 0xE3))
+_LETTER = np.isin(np.arange(256), np.frombuffer(string.ascii_letters.encode(), np.uint8))
+#: ASCII punctuation that never joins a letter before it; an apostrophe may begin a suffix such as 's.
+MARKS = string.punctuation.replace("'", "")
 
 
-def pretokens(texts: pa.Array) -> Pretokens:
+def pretokens(texts: pa.Array, marks: str = "") -> Pretokens:
     """Cut each text (null: empty) before every single space between two visible characters.
 
-    All pieces but a text's first begin with that space. Runs of white space
-    stay inside a piece, so a tokenizer that never joins a word to the space
-    after it gives the same tokens piece by piece.
+    Runs of white space stay inside a piece, so a tokenizer that never joins a
+    word to the space after it gives the same tokens piece by piece. With
+    ``marks``, texts are also cut between an ASCII letter and any of these
+    characters, for split patterns that never join the two.
     """
     raw, at = text_bytes(texts)
     cut = np.zeros(len(raw), bool)
     if len(raw) > 2:
         cut[1:-1] = (raw[1:-1] == 32) & _BEFORE_CUT[raw[:-2]] & _AFTER_CUT[raw[2:]]
+        if marks:
+            cut[1:-1] |= _LETTER[raw[:-2]] & np.isin(raw[1:-1], np.frombuffer(marks.encode(), np.uint8))
     edge = at[(at > 0) & (at < len(raw))]
     cut[edge] = False  # a text's first and last byte lack a neighbour in the same text
     cut[edge - 1] = False
@@ -162,12 +169,12 @@ def pretokens(texts: pa.Array) -> Pretokens:
 class PieceCache:
     """Encodes each distinct piece once and gathers the ids of whole texts."""
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = CACHE_PIECES):
-        self.encode, self.most, self.known = encode, most, {}
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = CACHE_PIECES, marks: str = ""):
+        self.encode, self.most, self.marks, self.known = encode, most, marks, {}
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in order, and where each text's ids begin (and the end)."""
-        cut = pretokens(texts)
+        cut = pretokens(texts, self.marks)
         pieces = cut.distinct.to_pylist()
         if len(self.known) > self.most:
             self.known.clear()
