@@ -153,7 +153,7 @@ def pretokens(texts: pa.Array, marks: str = "") -> Pretokens:
     if len(raw) > 2:
         cut[1:-1] = (raw[1:-1] == 32) & _BEFORE_CUT[raw[:-2]] & _AFTER_CUT[raw[2:]]
         if marks:
-            cut[1:-1] |= _LETTER[raw[:-2]] & np.isin(raw[1:-1], np.frombuffer(marks.encode(), np.uint8))
+            cut[1:-1] |= _LETTER[raw[:-2]] & np.isin(np.arange(256), np.frombuffer(marks.encode(), np.uint8))[raw[1:-1]]
     edge = at[(at > 0) & (at < len(raw))]
     cut[edge] = False  # a text's first and last byte lack a neighbour in the same text
     cut[edge - 1] = False

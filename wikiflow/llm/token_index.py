@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wikiflow.llm.text_batches import PieceCache
+from wikiflow.llm.text_batches import MARKS, PieceCache
 from wikiflow.session import scratch_path
 from wikiflow.sources.tables import read_table
 
@@ -148,46 +148,59 @@ def unpack(data: bytes) -> tuple[np.ndarray, np.ndarray, WaveletMatrix]:
     return numbers[:n], numbers[n:2 * n + 1], WaveletMatrix(header["tokens"], numbers[2 * n + 1:], bits)
 
 
-def _byte_letters() -> dict[int, str]:
-    """The printable character that byte-level BPE vocabularies write for each byte."""
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = [b for b in range(256) if b not in plain]
-    return {b: chr(b) for b in plain} | {b: chr(256 + k) for k, b in enumerate(rest)}
+#: Pieces joined to one text when a byte-level vocabulary encodes them.
+JOINED_PIECES = 1000
 
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> PieceCache:
     """Encoded pieces, kept for all tasks of a worker process."""
-    return PieceCache(piece_encoder(tokenizer_json))
+    config = json.loads(tokenizer_json)
+    special = {c for t in config.get("added_tokens", []) for c in t["content"]}
+    marks = "".join(c for c in MARKS if c not in special) if _splits_words(config) else ""
+    return PieceCache(piece_encoder(tokenizer_json), marks=marks)
+
+
+def _splits_words(config: dict) -> bool:
+    """Whether a tokenizer works on bytes and splits each word, with the space before it, from its neighbours."""
+    pre = config.get("pre_tokenizer") or {}
+    return (config.get("normalizer") is None and pre.get("type") == "ByteLevel" and pre.get("use_regex", True)
+            and not pre.get("add_prefix_space")
+            and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in config.get("added_tokens", [])))
 
 
 def piece_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
     """A function from text pieces to their ids as little-endian uint32 bytes, by the tokenizers library.
 
-    A byte-level vocabulary treats a run of letters as one unit, so its model
-    is asked directly for those; all other pieces pass the whole tokenizer.
+    Where words are split from their neighbours, pieces of a space and one word
+    are encoded many at a time: only the first token of each begins with a space.
     """
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    model, config = tokenizer.model, json.loads(tokenizer_json)
-    pre = config.get("pre_tokenizer") or {}
-    direct = (config.get("normalizer") is None and pre.get("type") == "ByteLevel"
-              and pre.get("use_regex", True) and not pre.get("add_prefix_space"))
-    letters = _byte_letters()
+    together = _splits_words(json.loads(tokenizer_json))
+    vocabulary = tokenizer.get_vocab()
+    spaced = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+    spaced[[i for token, i in vocabulary.items() if token[:1] == "\u0120"]] = True  # how these files write a space
+
+    def ids(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(pieces: list[str]) -> list[bytes]:
         out: list[bytes] = [b""] * len(pieces)
-        other = []
+        words, other = [], []
         for k, piece in enumerate(pieces):
-            if direct and piece[piece[:1] == " ":].isalpha():
-                spelled = piece.encode().decode("latin-1").translate(letters)
-                out[k] = np.array([t.id for t in model.tokenize(spelled)], "<u4").tobytes()
-            else:
-                other.append(k)
-        for k, e in zip(other, tokenizer.encode_batch_fast([pieces[k] for k in other], add_special_tokens=False)):
-            out[k] = np.array(e.ids, "<u4").tobytes()
+            (words if together and piece[:1] == " " and piece[1:].split() == [piece[1:]] else other).append(k)
+        for lo in range(0, len(words), JOINED_PIECES):
+            group = words[lo:lo + JOINED_PIECES]
+            found, = ids(["".join([pieces[k] for k in group])])
+            cuts = (4 * np.append(np.flatnonzero(spaced[found]), len(found))).tolist()
+            data = found.tobytes()
+            for k, a, b in zip(group, cuts[:-1], cuts[1:], strict=True):
+                out[k] = data[a:b]
+        for k, found in zip(other, ids([pieces[k] for k in other])):
+            out[k] = found.tobytes()
         return out
 
     return encode
