@@ -30,7 +30,9 @@ from wikiflow.sources.tables import read_table
 #: The split pattern published with the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Remembered transitions after which a machine starts over.
-MOST_TRANSITIONS = 1_000_000
+MOST_TRANSITIONS = 300_000
+#: Distinct pieces whose ids a worker process remembers; with the transitions, at most about 200 MB.
+MOST_PIECES = 600_000
 
 
 def read_ranks(data: bytes) -> dict[bytes, int]:
@@ -62,7 +64,8 @@ class BpeTransducer:
     def _reset(self) -> None:
         start = ((0, -1, ()),)
         self._states, self._numbers = [start], {start: 0}
-        self._moves: dict[int, tuple[int, tuple[int, ...]]] = {}
+        self._moves: dict[int, int] = {}  # state * 256 + byte -> state, or its complement if tokens are emitted
+        self._emitted: dict[int, tuple[int, ...]] = {}
         self._fits: dict[tuple[int, int], bool] = {}
 
     def _last_two(self, token: int) -> tuple[int, ...]:
@@ -105,7 +108,7 @@ class BpeTransducer:
             self._fits[before, token] = fits
         return fits
 
-    def _move(self, number: int, byte: int) -> tuple[int, tuple[int, ...]]:
+    def _move(self, number: int, byte: int) -> int:
         places = []
         for node, before, waiting in self._states[number]:
             node = self._child.get(node << 8 | byte)
@@ -120,8 +123,11 @@ class BpeTransducer:
         following = self._numbers.setdefault(state, len(self._states))
         if following == len(self._states):
             self._states.append(state)
-        self._moves[number << 8 | byte] = following, tuple(agreed)
-        return following, tuple(agreed)
+        if agreed:
+            self._emitted[number << 8 | byte] = tuple(agreed)
+            following = ~following
+        self._moves[number << 8 | byte] = following
+        return following
 
     def encode(self, data: bytes) -> list[int]:
         """Tokens of one split match."""
@@ -133,10 +139,13 @@ class BpeTransducer:
         out: list[int] = []
         state, moves = 0, self._moves
         for byte in data:
-            move = moves.get(state << 8 | byte) or self._move(state, byte)
-            state = move[0]
-            if move[1]:
-                out += move[1]
+            key = state << 8 | byte
+            state = moves.get(key)
+            if state is None:
+                state = self._move(key >> 8, byte)
+            if state < 0:
+                out += self._emitted[key]
+                state = ~state
         for node, _, waiting in self._states[state]:
             if node == 0:
                 out += waiting
@@ -165,7 +174,7 @@ def _encoder(ranks_file: bytes, pattern: str) -> tuple[PieceCache, dict[int, byt
         return [np.array([t for match in cut.findall(p) for t in machine.encode(match.encode())], "<u4").tobytes()
                 for p in pieces]
 
-    return PieceCache(encode_pieces, marks=MARKS if pattern == SPLIT_PATTERN else ""), machine.spelling
+    return PieceCache(encode_pieces, MOST_PIECES, marks=MARKS if pattern == SPLIT_PATTERN else ""), machine.spelling
 
 
 def encode_documents(docs: DataFrame, ranks_file: bytes, text: str = "text",
