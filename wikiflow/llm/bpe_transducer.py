@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import marshal
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -31,8 +32,8 @@ from wikiflow.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Remembered transitions after which a machine starts over.
 MOST_TRANSITIONS = 300_000
-#: Distinct pieces whose ids a worker process remembers; with the transitions, at most about 200 MB.
-MOST_PIECES = 600_000
+#: Distinct pieces whose ids a worker process remembers; with the transitions, at most about 150 MB.
+MOST_PIECES = 300_000
 
 
 def read_ranks(data: bytes) -> dict[bytes, int]:
@@ -40,6 +41,11 @@ def read_ranks(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in data.splitlines() if line)}
 
 
+def _pack(places: tuple) -> bytes:
+    """A state's places as bytes: a sixth of their memory, and equal for equal places (format 2 has no references)."""
+    return marshal.dumps(places, 2)
+
+
 class BpeTransducer:
     """Encodes byte strings by merge ranks, one byte at a time."""
 
@@ -62,7 +68,7 @@ class BpeTransducer:
         self._reset()
 
     def _reset(self) -> None:
-        start = ((0, -1, ()),)
+        start = _pack(((0, -1, ()),))
         self._states, self._numbers = [start], {start: 0}
         self._moves: dict[int, int] = {}  # state * 256 + byte -> state, or its complement if tokens are emitted
         self._emitted: dict[int, tuple[int, ...]] = {}
@@ -110,7 +116,7 @@ class BpeTransducer:
 
     def _move(self, number: int, byte: int) -> int:
         places = []
-        for node, before, waiting in self._states[number]:
+        for node, before, waiting in marshal.loads(self._states[number]):
             node = self._child.get(node << 8 | byte)
             if node is None:
                 continue
@@ -119,7 +125,7 @@ class BpeTransducer:
             if token is not None and self._may_follow(before, token):
                 places.append((0, token, (*waiting, token)))
         agreed = os.path.commonprefix([waiting for _, _, waiting in places])
-        state = tuple(sorted((node, before, waiting[len(agreed):]) for node, before, waiting in places))
+        state = _pack(tuple(sorted((node, before, tuple(waiting[len(agreed):])) for node, before, waiting in places)))
         following = self._numbers.setdefault(state, len(self._states))
         if following == len(self._states):
             self._states.append(state)
@@ -146,7 +152,7 @@ class BpeTransducer:
             if state < 0:
                 out += self._emitted[key]
                 state = ~state
-        for node, _, waiting in self._states[state]:
+        for node, _, waiting in marshal.loads(self._states[state]):
             if node == 0:
                 out += waiting
         return out

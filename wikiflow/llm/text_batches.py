@@ -16,8 +16,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes hashed together; bounds the working arrays of a task to about 15 times this.
-CHUNK_BYTES = 1 << 21
-#: Distinct pieces whose ids a worker process remembers before it starts over.
+CHUNK_BYTES = 1 << 20
+#: Distinct pieces whose ids a worker process remembers.
 CACHE_PIECES = 1_200_000
 _BASE = 0x9E3779B97F4A7C15
 _FOLD = np.arange(256, dtype=np.uint8)
@@ -167,20 +167,31 @@ def pretokens(texts: pa.Array, marks: str = "") -> Pretokens:
 
 
 class PieceCache:
-    """Encodes each distinct piece once and gathers the ids of whole texts."""
+    """Encodes each distinct piece once and gathers the ids of whole texts.
+
+    At most about ``most`` pieces are remembered, in two halves: when the newer
+    one is full it replaces the older, so pieces that keep occurring stay.
+    """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], most: int = CACHE_PIECES, marks: str = ""):
-        self.encode, self.most, self.marks, self.known = encode, most, marks, {}
+        self.encode, self.most, self.marks = encode, most, marks
+        self.known, self.older = {}, {}
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in order, and where each text's ids begin (and the end)."""
         cut = pretokens(texts, self.marks)
         pieces = cut.distinct.to_pylist()
-        if len(self.known) > self.most:
-            self.known.clear()
-        new = [p for p in pieces if p not in self.known]
-        self.known.update(zip(new, self.encode(new)))
-        table = pa.array([self.known[p] for p in pieces], pa.large_binary())
+        if len(self.known) > self.most // 2:
+            self.known, self.older = {}, self.known
+        found = list(map(self.known.get, pieces))
+        missing = [k for k, ids in enumerate(found) if ids is None]
+        if missing:
+            new = [pieces[k] for k in missing if pieces[k] not in self.older]
+            self.known.update((pieces[k], self.older[pieces[k]]) for k in missing if pieces[k] in self.older)
+            self.known.update(zip(new, self.encode(new)))
+            for k in missing:
+                found[k] = self.known[pieces[k]]
+        table = pa.array(found, pa.large_binary())
         taken = table.take(pa.array(cut.codes))
         ids = np.frombuffer(taken.buffers()[2] or b"", "<u4")
         offsets = np.frombuffer(taken.buffers()[1], np.int64)[:len(taken) + 1]

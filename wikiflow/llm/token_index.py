@@ -37,6 +37,11 @@ RANK_STEP = 512
 SHARD_TOKENS = 1 << 22
 
 
+def _id_type(planes: int) -> type:
+    """The smallest array type for ids of so many bits; less memory to move in each partition."""
+    return np.uint16 if planes <= 16 else np.uint32
+
+
 class WaveletMatrix:
     """Access, count and search a sequence of ids below ``2 ** planes``."""
 
@@ -47,8 +52,9 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray, planes: int) -> WaveletMatrix:
         packed, zeros = [], []
+        ids = ids.astype(_id_type(planes))
         for shift in range(planes - 1, -1, -1):
-            ones = (ids >> shift) & 1 != 0
+            ones = ids & (1 << shift) != 0
             packed.append(np.packbits(ones, bitorder="little"))
             zeros.append(len(ids) - int(np.count_nonzero(ones)))
             ids = np.concatenate([ids[~ones], ids[ones]])
@@ -56,14 +62,14 @@ class WaveletMatrix:
 
     def sequence(self) -> np.ndarray:
         """All ids in order, by undoing the partitions from the last plane up."""
-        ids = np.zeros(self.length, np.uint32)
+        ids = np.zeros(self.length, _id_type(len(self.planes)))
         for k in range(len(self.planes) - 1, -1, -1):
             ones = np.unpackbits(self.planes[k], count=self.length, bitorder="little").view(bool)
             above = np.empty_like(ids)
             above[~ones] = ids[:self.zeros[k]]
-            above[ones] = ids[self.zeros[k]:] | np.uint32(1 << (len(self.planes) - 1 - k))
+            above[ones] = ids[self.zeros[k]:] | ids.dtype.type(1 << (len(self.planes) - 1 - k))
             ids = above
-        return ids
+        return ids.astype(np.uint32, copy=False)
 
     def _rank(self, plane: int, position: int) -> int:
         """Ones of ``plane`` before ``position``."""
