@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from wikiflow.jobs import pages as pages_jobs
 from wikiflow.jobs.infobox import EXTRACT_TEMPLATES_SQL, extract_templates
+from wikiflow.jobs.state import PARSE_SAVED_STATE_SQL, parse_saved_state
 from wikiflow.operators import pagerank as PR
-from wikiflow.operators.links import degrees, graph_summary, parse_edges, targets_without_page
+from wikiflow.operators.links import clicks_from, degrees, graph_summary, parse_edges, targets_without_page
 from wikiflow.operators.pages import usable_pages
 from wikiflow.operators.rankings import format_state, merge_rankings, rank_groups
 from wikiflow.operators.sinks import write_report
@@ -77,6 +78,53 @@ def pagerank_round_deltas(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PR.round_deltas(pagerank_round_history(spark, tables_dir))
 
 
+def pagerank_convergence(spark: SparkSession, tables_dir: str, tolerance: float = 1.0) -> DataFrame:
+    """One row ``(n_rounds, last_change, ten_round_gap)``: when ranks settle, and how far the usual rounds are from that.
+
+    Rounds run ten at a time and are kept with those of :func:`pagerank_ranks`
+    until one of them moves no rank by ``tolerance``.
+    """
+    if tolerance <= 0:
+        raise ValueError("tolerance must be above 0")
+    last, settled = 0, None
+    while settled is None:
+        last += PR.ROUNDS
+        history = pagerank_round_history(spark, tables_dir, last)
+        deltas = PR.round_deltas(history.where(F.col("round") >= last - PR.ROUNDS)).where(F.col("round") > last - PR.ROUNDS)
+        settled = deltas.where(F.col("max_change") < tolerance).orderBy("round").first()
+        if settled is None and history.isEmpty():
+            return spark.range(1).select(F.lit(0).alias("n_rounds"), F.lit(None).cast("double").alias("last_change"),
+                                         F.lit(None).cast("double").alias("ten_round_gap"))
+    usual = history.where(F.col("round") == PR.ROUNDS).select("title", F.col("rank").alias("usual"))
+    return (history.where(F.col("round") == settled["round"]).join(usual, "title")
+            .agg(F.max(F.abs(F.col("rank") - F.col("usual"))).alias("ten_round_gap"))
+            .select(F.lit(settled["round"]).alias("n_rounds"), F.lit(settled["max_change"]).alias("last_change"),
+                    "ten_round_gap"))
+
+
+def pagerank_update(spark: SparkSession, tables_dir: str, rounds: int = PR.ROUNDS,
+                    out: str | None = None) -> DataFrame:
+    """``(title, old_rank, rank)``: ranks of the current edge list, started from the saved ranks.
+
+    With ``out`` the new ranks are also written as state lines (without links)
+    that the next update reads as ``saved_ranks``.
+    """
+    saved = parse_saved_state(spark, tables_dir).groupBy("title").agg(F.max("rank").alias("rank"))
+    state_dir = work_dir(spark, "updated-pagerank",
+                         [line_table_path(spark, tables_dir, name) for name in ("link_lines", "saved_ranks")])
+    ranks = PR.pagerank(edges(spark, tables_dir), rounds, state_dir=state_dir, start_ranks=saved)
+    if out:
+        no_links = F.array().cast("array<string>").alias("links")
+        format_state(ranks.select("title", "rank", no_links)).write.mode("overwrite").text(out)
+    return (ranks.join(saved.withColumnRenamed("rank", "old_rank"), "title", "left")
+            .select("title", "old_rank", "rank"))
+
+
+def clicks_from_page(spark: SparkSession, tables_dir: str, start: str = "Main Index") -> DataFrame:
+    """``(title, clicks)``: how many links away from ``start`` each page lies; null where no path leads."""
+    return clicks_from(edges(spark, tables_dir), start)
+
+
 def pagerank_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """``(rank_int, titles, position)``: pages grouped by truncated rank, highest first."""
     result = rank_groups(pagerank_ranks(spark, tables_dir))
@@ -186,15 +234,15 @@ FROM ({PARSE_EDGES_SQL}) GROUP BY src
 """
 
 
-def _pagerank_rounds_sql(rounds: int = PR.ROUNDS) -> str:
-    """CTEs r0 .. r<rounds>, one per PageRank round, unrolled."""
+def _pagerank_rounds_sql(rounds: int = PR.ROUNDS, start: str = "SELECT title, 10000.0::DOUBLE AS rank FROM v") -> str:
+    """CTEs r0 .. r<rounds>, one per PageRank round, unrolled; ``start`` selects the ranks of r0."""
     ctes = [
         f"edges AS ({PARSE_EDGES_SQL})",
         "m AS (SELECT src, dst, count(*) AS m FROM edges GROUP BY src, dst)",
         "deg AS (SELECT src, sum(m) AS deg FROM m GROUP BY src)",
         "w AS (SELECT m.src, m.dst, m.m / deg.deg AS w FROM m JOIN deg USING (src))",
         "v AS (SELECT src AS title FROM edges UNION SELECT dst FROM edges)",
-        "r0 AS (SELECT title, 10000.0::DOUBLE AS rank FROM v)",
+        f"r0 AS ({start})",
     ]
     for t in range(1, rounds + 1):
         ctes.append(
@@ -232,3 +280,10 @@ SELECT p.template, count(*) AS n_titles, count(r.rank) AS n_ranked, sum(r.rank)
        first(p.title ORDER BY r.rank DESC, p.title) FILTER (WHERE r.rank IS NOT NULL) AS top_title
 FROM p LEFT JOIN r10 r ON r.title = p.title GROUP BY p.template
 """
+
+_SAVED_SQL = f"SELECT title, max(rank) AS old_rank FROM ({PARSE_SAVED_STATE_SQL}) GROUP BY title"
+
+PAGERANK_UPDATE_SQL = _pagerank_rounds_sql(
+    start=f"SELECT title, coalesce(old_rank, 10000.0) AS rank FROM v LEFT JOIN ({_SAVED_SQL}) USING (title)") + f"""
+SELECT title, old_rank, rank FROM r10 LEFT JOIN ({_SAVED_SQL}) USING (title)
+"""

@@ -37,6 +37,15 @@ def load_infobox_table(spark: SparkSession, tables_dir: str, out: str | None = N
     return stored_table(spark, path, lambda: I.infobox_table(infobox_lines(spark, tables_dir)))
 
 
+def infobox_attributes(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """``(title, template, position, name, value)``: infobox parameters as a table of facts, written to ``out``."""
+    facts = I.infobox_attributes(infobox_lines(spark, tables_dir))
+    if out:
+        facts.write.mode("overwrite").parquet(out)
+        return spark.read.parquet(out)
+    return facts
+
+
 def infobox_census_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """``(label, n)``: lines with and without a template name, and all lines."""
     result = I.infobox_census(classify_infoboxes(spark, tables_dir))

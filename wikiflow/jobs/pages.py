@@ -91,6 +91,11 @@ def category_usage_report(spark: SparkSession, tables_dir: str, out: str | None
     return result
 
 
+def category_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(left_category, right_category, n_pages)``: categories that share usable page records."""
+    return P.category_pairs(_with_revision(spark, tables_dir))
+
+
 def crosslanguage_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """``(language, n)``: occurrences of each lower-cased cross-language value."""
     result = P.crosslanguage_counts(_with_revision(spark, tables_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikiflow.operators import pagerank as PR
-from wikiflow.operators.rankings import (merge_rankings as merge_ranked, number_runs,
+from wikiflow.operators.rankings import (merge_rankings as merge_ranked, number_runs, ranking_changes as changes,
                                          parse_rankings, parse_state, rank_groups)
 from wikiflow.plans.storage import work_dir
 from wikiflow.sources.tables import line_table_path, read_line_table
@@ -56,6 +56,11 @@ def count_ranked_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.groupBy("run").agg(F.count(F.lit(1)).alias("n_pages"))
 
 
+def ranking_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How pages moved from each saved ranking to the next: old and new rank and place of every title."""
+    return changes(parse_rankings(read_line_table(spark, tables_dir, "ranking_lines", "run")))
+
+
 # ---- the same reports in DuckDB SQL over saved_ranks and ranking_lines ---------
 
 _FIELDS = (r"list_transform(list_filter(string_split(line, ','), lambda x: x <> ''), "
@@ -91,3 +96,14 @@ FROM p JOIN n USING (run)
 """
 
 COUNT_RANKED_PAGES_SQL = f"SELECT run, count(*) AS n_pages FROM ({PARSED_RANKINGS_SQL}) GROUP BY run"
+
+RANKING_CHANGES_SQL = f"""
+WITH best AS (SELECT run, title, max(rank_int) AS r FROM ({PARSED_RANKINGS_SQL}) GROUP BY run, title),
+p AS (SELECT run, title, r, rank() OVER (PARTITION BY run ORDER BY r DESC) AS place FROM best),
+steps AS (SELECT run AS from_run, lead(run) OVER (ORDER BY run) AS to_run FROM (SELECT DISTINCT run FROM best))
+SELECT from_run, to_run, title,
+       max(r) FILTER (WHERE run = from_run) AS old_rank, max(r) FILTER (WHERE run = to_run) AS new_rank,
+       max(place) FILTER (WHERE run = from_run) AS old_place, max(place) FILTER (WHERE run = to_run) AS new_place
+FROM steps JOIN p ON run = from_run OR run = to_run
+WHERE to_run IS NOT NULL GROUP BY from_run, to_run, title
+"""

@@ -9,7 +9,7 @@ classes (Java's default ``\\w`` and ``\\s``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wikiflow.functions.text import strip_control
@@ -49,6 +49,53 @@ def extract_templates(lines: DataFrame) -> DataFrame:
         strip_control(F.regexp_extract("line", NAMED_INFOBOX, 2)).alias("template"))
 
 
+#: The infobox call of :data:`NAMED_INFOBOX`, from just after its ``{{`` to the end of the line.
+_CALL = r'(?s)^.*?,"?\{\{(Infobox[\s+][\w\s].*)$'
+#: What an infobox call is read in: double brackets, a run of plain text, or one other character.
+_CALL_TOKEN = r"(?s)\{\{|\[\[|\}\}|\]\]|[^{}\[\]|=]+|."
+
+
+def _parameters(tokens: Column) -> Column:
+    """The pieces of a call between ``|`` outside inner brackets, each as ``(name, value)``.
+
+    Reading ends where a closing bracket has no opening one in the call.
+    """
+    none = F.lit(None).cast("string")
+
+    def state(depth, name, text, done):
+        return F.struct(depth.alias("depth"), name.alias("name"), text.alias("text"), done.alias("done"))
+
+    def closed(s: Column) -> Column:
+        return F.array_append(s["done"], F.struct(s["name"].alias("name"), s["text"].alias("value")))
+
+    def read(s: Column, token: Column) -> Column:
+        top = s["depth"] == 0
+        depth = (s["depth"] + F.when(token.isin("{{", "[["), 1).when(token.isin("}}", "]]"), -1).otherwise(0)).cast("int")
+        return (F.when((s["depth"] < 0) | (depth < 0), state(F.lit(-1), s["name"], s["text"], s["done"]))
+                .when(top & (token == "|"), state(depth, none, F.lit(""), closed(s)))
+                .when(top & (token == "=") & s["name"].isNull(), state(depth, s["text"], F.lit(""), s["done"]))
+                .otherwise(state(depth, s["name"], F.concat(s["text"], token), s["done"])))
+
+    start = state(F.lit(0), none, F.lit(""), F.array().cast("array<struct<name:string,value:string>>"))
+    return F.aggregate(tokens, start, read, closed)
+
+
+def infobox_attributes(lines: DataFrame) -> DataFrame:
+    """``(title, template, position, name, value)``: one row per parameter of each line's named infobox.
+
+    ``name`` is null for a parameter without ``=``. Repeated lines repeat their rows.
+    """
+    calls = lines.where(_named()).select(
+        strip_control(F.regexp_extract("line", NAMED_INFOBOX, 1)).alias("title"),
+        strip_control(F.regexp_extract("line", NAMED_INFOBOX, 2)).alias("template"),
+        # exploding a one-element array keeps the tokens a column of their own, cut once
+        F.explode(F.array(F.regexp_extract_all(F.regexp_extract("line", _CALL, 1), F.lit(_CALL_TOKEN), F.lit(0)))).alias("tokens"))
+    pieces = calls.select("title", "template", F.posexplode(_parameters(F.col("tokens"))).alias("position", "p"))
+    return pieces.where("position > 0").select(  # the first piece holds the template name
+        "title", "template", "position", strip_control(F.col("p.name")).alias("name"),
+        strip_control(F.col("p.value")).alias("value"))
+
+
 def infobox_table(lines: DataFrame) -> DataFrame:
     """Typed table: ``line, kind, title, template`` (title and template null without a match)."""
     named = _named()

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wikiflow.functions.text import split_nonempty_fields
+from wikiflow.plans.storage import release_after, share
+from wikiflow.session import scratch_path
 
 
 def parse_edges(lines: DataFrame) -> DataFrame:
@@ -79,3 +81,28 @@ def targets_without_page(edges: DataFrame, titles: DataFrame) -> DataFrame:
     known = titles.select(F.col("title").alias("dst")).where(F.col("dst").isNotNull())
     return (per_target.join(known, "dst", "left_anti")
             .select(F.col("dst").alias("title"), "n_in_links", "n_sources"))
+
+
+def clicks_from(edges: DataFrame, start: str) -> DataFrame:
+    """``(title, clicks)``: the fewest links from ``start`` to every page, null if no path leads there.
+
+    Breadth-first: each level joins the pages found last to their links and
+    drops those found before. Levels are written to the scratch folder, which
+    cuts the lineage, and their number is the longest shortest path.
+    """
+    spark = edges.sparkSession
+    folder = scratch_path(spark, "clicks")
+    titles = edges.select(F.explode(F.array("src", "dst")).alias("title")).distinct()
+    with release_after():
+        links = share(edges.where("src <> dst").distinct())
+        latest, level = titles.where(F.col("title") == start), 0
+        while True:
+            latest.write.parquet(f"{folder}/clicks={level}")
+            found = spark.read.schema("title string, clicks int").parquet(folder)
+            latest = spark.read.schema("title string").parquet(f"{folder}/clicks={level}")
+            if latest.isEmpty():
+                break
+            latest = (links.join(latest, links["src"] == latest["title"]).select(F.col("dst").alias("title"))
+                      .distinct().join(found, "title", "left_anti"))
+            level += 1
+    return titles.join(found, "title", "left")

@@ -107,9 +107,12 @@ def finished_rounds(spark, state_dir: str) -> list[int]:
 
 def pagerank(edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING,
              scale: float = SCALE, state_dir: str | None = None,
-             bucket_edges: int = BUCKET_EDGES) -> DataFrame:
+             bucket_edges: int = BUCKET_EDGES, start_ranks: DataFrame | None = None) -> DataFrame:
     """Ranks ``(title, rank)`` of every vertex after ``rounds`` rounds.
 
+    Vertices start at ``scale``, or at their rank in ``start_ranks`` (``title``
+    once each) where it has one.
+
     With ``state_dir``, round ``t`` is written to ``state_dir/round=t`` and a
     rerun continues after the last round found complete there. Without it,
     each round is checkpointed to the session's checkpoint folder.
@@ -126,6 +129,10 @@ def pagerank(edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING,
             df.count()  # once filled, a cache reports its partitioning, and no round shuffles it again
         start = 0
         ranks = vertices.select("title", F.lit(scale).alias("rank"), "buckets")
+        if start_ranks is not None:
+            known = start_ranks.select("title", F.col("rank").alias("_known"))
+            ranks = (ranks.join(known, "title", "left")
+                     .select("title", F.coalesce("_known", "rank").alias("rank"), "buckets"))
         if state_dir:
             done = [t for t in finished_rounds(spark, state_dir) if t <= rounds]
             if done:

@@ -142,6 +142,19 @@ def category_counts(pages: DataFrame) -> DataFrame:
             .groupBy("category").agg(F.count(F.lit(1)).alias("n")))
 
 
+def category_pairs(pages: DataFrame) -> DataFrame:
+    """``(left_category, right_category, n_pages)``: records that carry both categories, the smaller one left.
+
+    Pairs are made inside each record from its few distinct categories.
+    """
+    sets = pages.select(F.array_sort(F.array_distinct("categories")).alias("c"))
+    pairs = F.flatten(F.transform("c", lambda left, i: F.transform(
+        F.slice("c", i + 2, F.size("c")),
+        lambda right: F.struct(left.alias("left_category"), right.alias("right_category")))))
+    return (sets.select(F.inline(pairs)).groupBy("left_category", "right_category")
+            .agg(F.count(F.lit(1)).alias("n_pages")))
+
+
 def crosslanguage_counts(pages: DataFrame) -> DataFrame:
     """Occurrences of each lower-cased cross-language value; the whole value is the key.
 

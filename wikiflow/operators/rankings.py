@@ -8,12 +8,13 @@ that do not parse give no row (they never fail the job).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wikiflow.functions.text import split_nonempty_fields
 from wikiflow.operators.pages import sorted_values_by_key
 from wikiflow.plans.ordering import with_position
+from wikiflow.plans.scan import ordered_scan
 
 #: A decimal number: optional sign, digits with an optional fraction (or a
 #: bare fraction), optional exponent. Casting alone would also accept
@@ -79,6 +80,41 @@ def merge_rankings(ranked: DataFrame) -> DataFrame:
     ).select("position", "rank_int", "title", "input_no")
 
 
+def ranking_places(rankings: DataFrame) -> DataFrame:
+    """``(run, title, rank_int, place)``: each title once per run, with its highest rank.
+
+    ``place`` is 1 plus the number of titles ranked higher, so equal ranks
+    share a place. Titles are counted per rank and the counts summed in blocks
+    of ranks, so no task sees a whole ranking.
+    """
+    best = rankings.groupBy("run", "title").agg(F.max("rank_int").alias("rank_int"))
+    per_rank = (best.groupBy("run", "rank_int").agg(F.count(F.lit(1)).alias("n"))
+                .withColumn("_descending", F.bitwise_not("rank_int")))
+    above = ordered_scan(per_rank, ["run"], "_descending", totals={"n": "above"})
+    return best.join(above.select("run", "rank_int", (F.col("above") + 1).alias("place")), ["run", "rank_int"])
+
+
+def ranking_changes(rankings: DataFrame) -> DataFrame:
+    """Rank and place of every title in each run and in the run that follows it.
+
+    ``(from_run, to_run, title, old_rank, new_rank, old_place, new_place)``;
+    the values of a run that lacks the title are null. Runs follow each other
+    in ascending binary order. The table of runs has one row per ranking file,
+    which bounds its window and its broadcast.
+    """
+    following = F.lead("run").over(Window.orderBy("run"))
+    steps = (rankings.select("run").distinct().select(F.col("run").alias("from_run"), following.alias("to_run"))
+             .where(F.col("to_run").isNotNull()))
+    sides = steps.select("from_run", "to_run", F.explode(F.array("from_run", "to_run")).alias("run"))
+    old, new = F.col("run") == F.col("from_run"), F.col("run") == F.col("to_run")
+    return (ranking_places(rankings).join(F.broadcast(sides), "run")
+            .groupBy("from_run", "to_run", "title")
+            .agg(F.max(F.when(old, F.col("rank_int"))).alias("old_rank"),
+                 F.max(F.when(new, F.col("rank_int"))).alias("new_rank"),
+                 F.max(F.when(old, F.col("place"))).alias("old_place"),
+                 F.max(F.when(new, F.col("place"))).alias("new_place")))
+
+
 def rank_groups(ranks: DataFrame) -> DataFrame:
     """``(rank_int, titles, position)``: titles per truncated rank, highest group first."""
     groups = sorted_values_by_key(ranks.select(F.floor("rank").cast("long").alias("rank_int"), "title"),
