@@ -127,15 +127,19 @@ def pairs(toks, window=2):
     return out
 
 
+#: First day of each page-age range, in days before the as-of date.
+AGE_RANGES = {
+    0: "Recent", 60: "Two months and old", 120: "Four months and old", 180: "Six months and old",
+    270: "Nine months and old", 365: "One year and old", 545: "One.Six years and old", 730: "Two years and old",
+    1095: "Three years and old", 1460: "Four years and old", 1826: "Five years and old", 2190: "Six years and old",
+    2555: "Seven years and old", 2920: "Eight years and old", 3650: "Ten years and old",
+}
+
+
 def age_bucket(age):
-    from wikiflow.functions.dates import AGE_BUCKETS, UNKNOWN_AGE
     if age is None or age < 0:
-        return UNKNOWN_AGE
-    label = None
-    for low, name in AGE_BUCKETS:
-        if age >= low:
-            label = name
-    return label
+        return "Date Unknown"
+    return AGE_RANGES[max(low for low in AGE_RANGES if low <= age)]
 
 
 def close(a, b, rel=1e-9):

@@ -106,3 +106,8 @@ def test_approx_distinct_words(spark, small_dir):
     assert abs(est - len(words)) <= 0.02 * len(words)
     df = spark.createDataFrame([(f"w{i}",) for i in range(20000)], "w string")
     assert abs(approx_distinct(df, "w").first().n - 20000) <= 400
+
+
+def test_heavy_hitters_of_nothing(spark):
+    nothing = spark.createDataFrame([], "a string, b string")
+    assert heavy_hitters(nothing, ["a"], 0.01).collect() == heavy_hitters(nothing, ["a", "b"], 0.01).collect() == []

@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute
-from wikiflow.functions.dates import AGE_BUCKETS, UNKNOWN_AGE
 from wikiflow.jobs import pages as jobs
 from wikiflow.operators import pages as P
 from wikiflow.operators.framing import frame_records
@@ -114,13 +113,13 @@ def test_golden_reports(spark):
     assert reasons == {"malformed", "missing_revision", "missing_timestamp"}
     aged = P.with_age(P.usable_pages(pages), dt.date(2013, 4, 1))
     buckets = {r.title: r.age_bucket for r in aged.collect()}
-    assert buckets == {"Oak": "Recent", "Rye, town": "Recent", "Elm": "One year and old", "Ash": UNKNOWN_AGE}
+    assert buckets == {"Oak": "Recent", "Rye, town": "Recent", "Elm": "One year and old", "Ash": "Date Unknown"}
 
 
 def test_age_bucket_boundaries(spark):
     as_of = dt.date(2013, 4, 1)
     rows = []
-    for low, _ in AGE_BUCKETS:
+    for low in brute.AGE_RANGES:
         for age in (low - 1, low):
             rows.append((f"t{age}", (as_of - dt.timedelta(days=age)).isoformat() + "T00:00:00Z", age))
     rows += [("soon", "soon", None), ("feb30", "2013-02-30T00:00:00Z", None),
@@ -131,7 +130,7 @@ def test_age_bucket_boundaries(spark):
     for title, _, age in rows:
         assert got[title] == (age, brute.age_bucket(age)), title
     assert got["short"] == (31, "Recent")
-    assert got["feb30"] == (None, UNKNOWN_AGE)
+    assert got["feb30"] == (None, "Date Unknown")
 
 
 def test_pages_table_matches_brute_force(spark, tables_dir):
@@ -224,3 +223,12 @@ def test_crosslanguage_keys_use_simple_case_mapping(spark):
     expected = {"".join(ch.lower() if len(ch.lower()) == 1 else ch for ch in v).replace("İ", "i")
                 for v in ["İSTANBUL", "ΟΔΟΣ", "Fr:Orme"]}
     assert got == {"istanbul", "οδοσ", "fr:orme"} == expected
+
+
+def test_quarantine_holds_every_reject_with_its_text(spark, small_dir, tmp_path):
+    rejects = jobs.page_rejects(spark, small_dir, quarantine=str(tmp_path / "rejects"))
+    chunks = spark.read.parquet(f"{small_dir}/dump_chunks.parquet").select("dump", "chunk_no", "text").collect()
+    xml = {(p["dump"], p["start"]): p["xml"] for p in brute.pages_from_chunks(chunks)}
+    kept = {(r.dump, r.start, r.reason, r.xml) for r in spark.read.parquet(str(tmp_path / "rejects")).collect()}
+    expected = {(r.dump, r.start, r.reason, xml[r.dump, r.start]) for r in rejects.collect()}
+    assert kept == expected and kept

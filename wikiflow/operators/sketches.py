@@ -1,11 +1,7 @@
 """Approximate answers with stated error bounds, for inputs too large to count exactly.
 
-* :func:`heavy_hitters` - mergeable Misra-Gries summaries (Agarwal et al.,
-  "Mergeable Summaries", 2012). Every task summarises its rows in at most
-  ``k`` counters; summaries are summed and pruned once more. Each estimate
-  undercounts by at most ``N / (k + 1)``, so with ``k + 1 >= 2 / phi`` every
-  item with a count of at least ``phi * N`` is reported, none below
-  ``phi * N / 2`` is, and every estimate is within ``phi * N / 2``.
+* :func:`heavy_hitters` - Spark's mergeable frequent-item sketches
+  (``approx_top_k_accumulate`` and its companions).
 * :func:`approx_distinct` - HyperLogLog++ (``approx_count_distinct``).
 * :func:`approx_quantiles` - Spark's Greenwald-Khanna based
   ``percentile_approx``.
@@ -18,69 +14,38 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from wikiflow.plans.storage import share
 
-
-def _summarise(cols: Sequence[str], k: int):
-    # self-contained, so Python workers need nothing but pandas to run it
-    def summarise(batches):
-        import pandas as pd
-
-        def prune(counts):
-            """Misra-Gries prune: subtract the (k+1)-th largest counter, keep positives."""
-            if len(counts) <= k:
-                return counts
-            kth = counts.nlargest(k + 1).iloc[-1]
-            counts = counts - kth
-            return counts[counts > 0]
-
-        counts, seen = None, 0
-        for pdf in batches:
-            seen += len(pdf)
-            c = pdf.groupby(list(cols), sort=False).size()
-            counts = c if counts is None else counts.add(c, fill_value=0)
-            if len(counts) > 4 * k:
-                counts = prune(counts)
-        if counts is not None and len(counts):
-            out = prune(counts).rename("_c").reset_index()
-        else:
-            out = pd.DataFrame({c: pd.Series([], dtype=object) for c in cols} | {"_c": []})
-        out["_c"] = out["_c"].astype("int64")
-        out["_total"] = False
-        # one more row carries the number of items this task saw
-        tally = pd.DataFrame({**{c: [None] for c in cols}, "_c": [seen], "_total": [True]})
-        yield pd.concat([out, tally], ignore_index=True)
-    return summarise
+#: Sketches left after the first merge; the last task never merges more.
+MERGED_SKETCHES = 64
 
 
 def heavy_hitters(items: DataFrame, cols: Sequence[str], phi: float, out: str = "n_est") -> DataFrame:
     """Items (one per row of ``items[cols]``) occurring at least ``phi`` of the time.
 
     Reports every item with count >= ``phi * N`` and none with count below
-    ``phi * N / 2``; ``out`` is within ``phi * N / 2`` of the exact count.
-    The input is read once: each task emits at most ``k = ceil(2 / phi)``
-    counters plus its row count, and only those small summaries are kept.
+    ``phi * N / 2``; ``out`` is at most ``phi * N / 2`` above the exact count. Each
+    task keeps one sketch of bounded size, and sketches merge in two steps. A
+    sketch of ``m`` tracked items is at most ``3.5 / m`` of all rows off, hence
+    ``7 / phi`` of them; Spark's limit of a million allows ``phi`` from 7e-6 on.
     """
     if not 0 < phi < 1:
         raise ValueError("phi must lie strictly between 0 and 1")
     cols = list(cols)
-    k = math.ceil(2.0 / phi)
-    # item columns nullable: the tally row leaves them empty
-    schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in items.select(*cols).schema]
-                          ).add("_c", "long").add("_total", "boolean")
-    summaries = share(items.select(*cols).mapInPandas(_summarise(cols, k), schema))
-    n_total = summaries.where(F.col("_total")).agg(F.sum("_c")).first()[0] or 0
-    merged = (summaries.where(~F.col("_total"))
-              .groupBy(*cols).agg(F.sum("_c").alias("_c")))
-    # the (k+1)-th largest merged counter, the last Misra-Gries prune
-    top = merged.orderBy(F.desc("_c")).limit(k + 1).agg(F.count(F.lit(1)).alias("m"),
-                                                         F.min("_c").alias("kth")).first()
-    kth = top["kth"] if top["m"] > k else 0
-    threshold = phi * n_total / 2.0
-    est = F.col("_c") - F.lit(kth)
-    return merged.where(est >= F.lit(threshold)).select(*cols, est.cast("long").alias(out))
+    tracked, most = math.ceil(7 / phi), math.ceil(2 / phi)
+    single = len(cols) == 1
+    item = F.col(cols[0]) if single else F.to_json(F.struct(*cols))  # sketches hold plain values only
+    merged = (items.select(item.alias("item"))
+              .groupBy(F.pmod(F.spark_partition_id(), F.lit(MERGED_SKETCHES)).alias("part"))
+              .agg(F.expr(f"approx_top_k_accumulate(item, {tracked})").alias("sketch"), F.count(F.lit(1)).alias("n"))
+              .groupBy(F.lit(0).alias("all"))  # a grouped merge: no row for an empty input
+              .agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {most})").alias("top"),
+                   F.sum("n").alias("total")))
+    found = merged.select("total", F.inline("top")).where(F.col("count") >= phi * F.col("total"))
+    if single:
+        return found.select(F.col("item").alias(cols[0]), F.col("count").alias(out))
+    fields = F.from_json("item", items.select(*cols).schema)
+    return found.select(fields.alias("item"), F.col("count").alias(out)).select("item.*", out)
 
 
 def approx_distinct(values: DataFrame, col: str, rsd: float = 0.005) -> DataFrame:
