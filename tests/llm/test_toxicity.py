@@ -2,7 +2,7 @@
 
 import random
 
-from wikiflow.llm.toxicity import END, FuzzyLexicon, document_toxicity
+from wikiflow.llm.toxicity import END, FuzzyLexicon, document_toxicity, learn_terms
 
 
 def edits(a, b):
@@ -25,6 +25,20 @@ def test_automaton_matches_edit_distance():
         assert lexicon.distance(word) == want, word
 
 
+def test_misspelled_term_with_a_plural(spark):
+    # made up for the test: an invented insult in two forms, and other words
+    rows = [(f"you {'zorkwit' if i % 5 < 3 else 'zorkwits'} there", 1) for i in range(100)]
+    rows += [(f"you and w{i} there", 0) for i in range(300)]
+    terms = learn_terms(spark.createDataFrame(rows, "text string, toxic int"))
+    lexicon = FuzzyLexicon(terms)
+    assert [lexicon.distance(w) for w in ("zorkwit", "zorkwits", "zorkwitted", "zorkwet", "zzorkwits", "orkwit", "zarkwet", "there")] == [0, 0, 0, 1, 1, 1, None, None]
+
+
+def test_misspelled_beginning_does_not_count():
+    lexicon = FuzzyLexicon(["abcd", "abcdef" + END])
+    assert [lexicon.distance(w) for w in ("abcdxyz", "abxdxyz", "abxdef", "abxd")] == [0, None, 1, None]
+
+
 def test_held_out_accuracy(spark, tmp_path):
     # made up for the test: documents with invented insults, misspelled and quoted ones, odd rows
     rng = random.Random(6)

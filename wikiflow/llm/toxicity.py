@@ -24,8 +24,6 @@ from wikiflow.sources.tables import read_table
 
 #: Labelled documents that the lexicon and the score levels are learned from, at most.
 TRAINING_DOCS = 20_000
-#: Terms of the lexicon, at most.
-TERMS = 2_000
 #: Share of the toxic documents that a term must occur in, so that copies of one document teach nothing.
 SUPPORT = 0.02
 #: A term is this many times likelier in toxic than in other documents.
@@ -43,6 +41,8 @@ def learn_terms(docs: DataFrame) -> list[str]:
 
     Whole words end in a line feed. A beginning is kept only where no longer
     term covers nearly the same documents and no shorter one covers them too.
+    Whole words stay beside a beginning that covers them: only they are also
+    recognised when misspelled.
     """
     n = {bool(r.toxic): r["count"] for r in docs.groupBy("toxic").count().collect()}
     toxic, clean = n.get(True, 0), n.get(False, 0)
@@ -52,12 +52,14 @@ def learn_terms(docs: DataFrame) -> list[str]:
     counts = (docs.select("toxic", F.explode(terms).alias("term")).groupBy("term")
               .agg(F.sum("toxic").alias("t"), F.sum(1 - F.col("toxic")).alias("c"))
               .where((F.col("t") >= max(5, SUPPORT * toxic))
-                     & ((F.col("t") + 0.5) / (toxic + 1) >= ODDS * (F.col("c") + 0.5) / (clean + 1)))
-              .orderBy(F.desc("t"), "term").limit(10 * TERMS))
+                     & ((F.col("t") + 0.5) / (toxic + 1) >= ODDS * (F.col("c") + 0.5) / (clean + 1))))
     found = {r.term: r.t for r in counts.collect()}
-    specific = {t for t in found if t.endswith(END) or not any(
-        e != t and e.startswith(t) and found[e] >= 0.95 * found[t] for e in found)}
-    return sorted(t for t in specific if not any(t[:k] in specific for k in range(3, len(t))))[:TERMS]
+    longer: dict[str, int] = {}  # the most documents of a longer term
+    for term, n in found.items():
+        for k in range(4, len(term)):
+            longer[term[:k]] = max(n, longer.get(term[:k], 0))
+    specific = {t for t in found if t.endswith(END) or longer.get(t, 0) < 0.95 * found[t]}
+    return sorted(t for t in specific if t.endswith(END) or not any(t[:k] in specific for k in range(3, len(t))))
 
 
 class FuzzyLexicon:
@@ -66,6 +68,7 @@ class FuzzyLexicon:
     def __init__(self, terms: list[str]):
         self._next: list[dict[str, int]] = [{}]
         self._fuzzy = {0}  # trie nodes on the way to a term that may be misspelled
+        self._ends: set[tuple[int, int]] = set()  # last node of a term, and edits with which it counts
         for term in terms:
             node = 0
             for letter in term:
@@ -74,7 +77,7 @@ class FuzzyLexicon:
                     self._next.append({})
                 if term.endswith(END) and len(term) > 5:
                     self._fuzzy.add(node)
-        self._leaf = {node for node, following in enumerate(self._next) if not following} - {0}
+            self._ends |= {(node, 0), (node, 1)} if term.endswith(END) else {(node, 0)}
         self._start = self._closed({(0, 0)})
         self._moves: dict[tuple[frozenset, str], frozenset] = {}
 
@@ -104,9 +107,9 @@ class FuzzyLexicon:
             state = self._moves.get(key)
             if state is None:
                 state = self._moves[key] = self._move(*key)
-            for node, edits in state:
-                if node in self._leaf and (best is None or edits < best):
-                    best = edits
+            for place in state & self._ends:
+                if best is None or place[1] < best:
+                    best = place[1]
             if not state or best == 0:
                 break
         return best
