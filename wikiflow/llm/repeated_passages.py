@@ -2,9 +2,11 @@
 
 A gear hash rolls over the text bytes. A chunk ends at a word whose hash is the
 smallest among its neighbours, so the cuts depend only on the words around
-them: text inserted before a passage does not move the cuts inside it. Chunks
-with equal digests are equal text; consecutive chunks that an earlier document
-also holds join into one passage.
+them: text inserted before a passage does not move the cuts inside it.
+Consecutive chunks are compared together, in stretches just long enough to
+count as a passage, so short phrases that meet by chance are no repeat.
+Stretches that stand in one earlier document in the same order join into one
+passage.
 """
 
 from __future__ import annotations
@@ -62,8 +64,28 @@ def chunk_ends(w: Words, reach: int = REACH) -> np.ndarray:
     return np.flatnonzero(least)
 
 
-def chunks(docs: DataFrame, reach: int = REACH) -> DataFrame:
-    """Chunks of every text: ``doc_id``, ``place`` in the text, ``digest``, ``n_words``, first and last byte (exclusive)."""
+def _stretches(size: np.ndarray, begins: np.ndarray, text: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last chunk (exclusive) of the shortest stretches of ``min_words``, from every chunk onwards and backwards.
+
+    With both directions, any longer run of chunks is covered to its two ends.
+    """
+    n = len(size)
+    total = np.concatenate([[0], np.cumsum(size)])
+    every = np.arange(n)
+    stop = np.searchsorted(total, total[:-1] + min_words)
+    onwards = stop <= begins[text + 1]
+    start = np.searchsorted(total, total[1:] - min_words, side="right") - 1
+    backwards = start >= begins[text]
+    both = np.unique(np.concatenate([every[onwards] * (n + 1) + stop[onwards], start[backwards] * (n + 1) + every[backwards] + 1]))
+    return both // (n + 1), both % (n + 1)
+
+
+def stretches(docs: DataFrame, min_words: int = MIN_WORDS, reach: int = REACH) -> DataFrame:
+    """Stretches of chunks that have just ``min_words`` words or more.
+
+    Returns ``doc_id``, ``digest``, number of the first word in the text
+    (``place``) and of the last (exclusive, ``stop``), first and last byte (exclusive).
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lo, hi, w in words(batch["text"]):
@@ -73,48 +95,65 @@ def chunks(docs: DataFrame, reach: int = REACH) -> DataFrame:
                 first = np.concatenate([[0], last[:-1] + 1])
                 size = last - first + 1
                 inside = np.arange(len(w.hashes)) - np.repeat(first, size)
-                digest = mix(np.add.reduceat(mix(w.hashes + inside.astype(np.uint64)), first))
+                chunk = mix(np.add.reduceat(mix(w.hashes + inside.astype(np.uint64)), first))
                 text = np.searchsorted(w.first, first, side="right") - 1
-                begins = np.searchsorted(first, w.first[:-1])
+                start, stop = _stretches(size, np.searchsorted(first, w.first), text, min_words)
+                if not len(start):
+                    continue
+                digest = np.zeros(len(start), np.uint64)
+                for k in range(int((stop - start).max())):
+                    on = np.flatnonzero(start + k < stop)
+                    digest[on] = mix(digest[on] + chunk[start[on] + k])
+                text, a, b = text[start], first[start], last[stop - 1]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(lo, hi - lo).take(pa.array(text)), pa.array((np.arange(len(first)) - begins[text]).astype(np.int32)),
-                     pa.array(digest.view(np.int64)), pa.array(size.astype(np.int32)),
-                     pa.array(w.starts[first] - w.offsets[text]), pa.array(w.ends[last] - w.offsets[text])],
-                    ["doc_id", "place", "digest", "n_words", "begin", "end"])
+                    [batch["doc_id"].slice(lo, hi - lo).take(pa.array(text)), pa.array(digest.view(np.int64)),
+                     pa.array((a - w.first[text]).astype(np.int32)), pa.array((b + 1 - w.first[text]).astype(np.int32)),
+                     pa.array(w.starts[a] - w.offsets[text]), pa.array(w.ends[b] - w.offsets[text])],
+                    ["doc_id", "digest", "place", "stop", "begin", "end"])
 
     return (docs.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-            .mapInArrow(cut, "doc_id long, place int, digest long, n_words int, begin long, end long"))
+            .mapInArrow(cut, "doc_id long, digest long, place int, stop int, begin long, end long"))
+
+
+def _with_run(spans: DataFrame, keys: list[str], begin: str, end: str) -> DataFrame:
+    """Add ``_run``, equal for spans of the same ``keys`` that overlap or touch."""
+    order = Window.partitionBy(*keys).orderBy(begin, end)
+    apart = F.col(begin) > F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return (spans.withColumn("_apart", F.coalesce(apart, F.lit(False)).cast("int"))
+            .withColumn("_run", F.sum("_apart").over(order.rowsBetween(Window.unboundedPreceding, 0))).drop("_apart"))
 
 
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, reach: int = REACH) -> DataFrame:
     """Passages of each document that a document of smaller ``doc_id`` also holds.
 
     Returns ``doc_id``, ``begin`` and ``end`` in UTF-8 bytes, ``n_words``, and
-    ``kept_in``: a document that keeps the passage. Letter case (A-Z) and the
+    ``kept_in``: an earlier document that holds the whole passage. Passages
+    found in different documents may overlap. Letter case (A-Z) and the
     kind and amount of white space do not matter. Null and empty texts have no
     passages; rows without ``doc_id`` are ignored; rows that repeat an id count
     as one document, and repeats inside one document are left alone.
     """
     spark = docs.sparkSession
-    path = scratch_path(spark, "chunks")
-    chunks(docs, reach).write.parquet(path)
+    path = scratch_path(spark, "stretches")
+    stretches(docs, min_words, reach).write.parquet(path)
     stored = spark.read.parquet(path)
-    first = (stored.groupBy("digest").agg(F.min("doc_id").alias("kept_in"), F.max("doc_id").alias("_last"))
-             .where("kept_in < _last").drop("_last"))
-    repeated = stored.join(first, "digest").where("doc_id > kept_in")
-    # equal within a run of consecutive places; a window holds one document's repeated chunks
-    run = F.col("place") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("place"))
-    found = (repeated.withColumn("_run", run).groupBy("doc_id", "_run")
-             .agg(F.min("begin").alias("begin"), F.max("end").alias("end"), F.sum("n_words").alias("n_words"),
-                  F.min("kept_in").alias("kept_in"))
-             .where(F.col("n_words") >= min_words).drop("_run"))
+    first = (stored.groupBy("digest").agg(F.min(F.struct("doc_id", "place")).alias("_first"), F.max("doc_id").alias("_last"))
+             .where("_first.doc_id < _last").select("digest", F.col("_first.doc_id").alias("kept_in"), F.col("_first.place").alias("_there")))
+    repeated = stored.join(first, "digest").where("doc_id > kept_in").withColumn("_shift", F.col("place") - F.col("_there"))
+    # stretches equally far from their places in the earlier document follow one another there too
+    keys = ["doc_id", "kept_in", "_shift"]
+    found = (_with_run(repeated, keys, "place", "stop").groupBy(*keys, "_run")
+             .agg(F.min("begin").alias("begin"), F.max("end").alias("end"), (F.max("stop") - F.min("place")).cast("long").alias("n_words"))
+             .select("doc_id", "begin", "end", "n_words", "kept_in"))
     found.write.parquet(f"{path}-repeated")
     return spark.read.parquet(f"{path}-repeated")
 
 
 def without_repeats(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` with the ``passages`` cut out of ``text``; all rows and columns stay, and ``n_chars`` is kept true."""
-    spans = (passages.groupBy(F.col("doc_id").alias("_doc"))
+    spans = (_with_run(passages, ["doc_id"], "begin", "end").groupBy("doc_id", "_run")
+             .agg(F.min("begin").alias("begin"), F.max("end").alias("end"))
+             .groupBy(F.col("doc_id").alias("_doc"))
              .agg(F.array_sort(F.collect_list(F.struct("begin", "end"))).alias("_spans")))
     kept = F.expr("""
         array_join(transform(sequence(0, size(_spans)), i -> decode(substring(CAST(text AS BINARY),
