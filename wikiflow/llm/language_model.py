@@ -1,10 +1,11 @@
-"""An interpolated modified Kneser-Ney bigram model: counted in Spark, kept as sorted hash arrays, scored from mapped files.
-
-Spark groups the word pairs of the training texts by their first word. Every
-task writes the pairs of its words as sorted arrays of hashes and counts, so
-the model's size is bounded by no machine's memory. Workers map the files and
-look scores up by binary search; the pages are shared between the workers of a
-machine and read only as needed.
+"""An interpolated modified Kneser-Ney n-gram model: counted in Spark, kept as sorted hash arrays, scored from mapped files.
+
+Spark groups the n-grams of the training texts by their context, the words
+before the last. Every task writes the n-grams of its contexts as sorted arrays
+of hashes and counts, so the model's size is bounded by no machine's memory.
+Shorter n-grams count the different words before them, down to single words.
+Workers map the files and look scores up by binary search; the pages are shared
+between the workers of a machine and read only as needed.
 """
 
 from __future__ import annotations
@@ -27,9 +28,11 @@ from wikiflow.sources.tables import read_table
 
 #: Hashes that stand for the begin and the end of a text.
 START, STOP = np.uint64(1), np.uint64(2)
+#: Words of the longest n-grams: each word is judged by the two before it.
+ORDER = 3
 #: Files that the model is dealt over; raise it with the size of the corpus.
 PARTS = 64
-#: Tokens whose pairs a task counts together before it hands them on.
+#: Tokens whose n-grams a task counts together before it hands them on.
 HELD_TOKENS = 1 << 22
 
 
@@ -54,38 +57,57 @@ class Discounts(NamedTuple):
         return counts - np.array([0, *self])[np.minimum(counts, 3)]
 
 
-def _pairs(w: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and second token of every pair, texts framed by :data:`START` and :data:`STOP`; where each text begins."""
-    n = len(w.first) - 1
-    second = np.insert(w.hashes, w.first[1:], STOP)
-    first = np.insert(w.hashes, w.first[:-1], START)
-    return first, second, w.first + np.arange(n + 1)
+def _grams(w: Words, order: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The tokens of every n-gram, one array for each place in it, and where each text begins.
+
+    Every word and the :data:`STOP` of a text end one n-gram; before a text stands only :data:`START`.
+    """
+    begins = w.first + np.arange(len(w.first))
+    grams = [np.insert(w.hashes, w.first[1:], STOP)]
+    while len(grams) < order:
+        before = np.roll(grams[0], 1)
+        before[begins[:-1]] = START
+        grams.insert(0, before)
+    return grams, begins
+
 
+def _key(tokens: list[np.ndarray]) -> np.ndarray:
+    """One hash for each sequence of tokens; a single token is its own."""
+    key = tokens[0]
+    for token in tokens[1:]:
+        key = mix(key * np.uint64(0x9E3779B97F4A7C15) + token)
+    return key
 
-def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return mix(first * np.uint64(0x9E3779B97F4A7C15) + second)
 
+def _names(order: int) -> list[str]:
+    return [f"t{k}" for k in range(order)]
+
+
+def count_grams(texts: DataFrame, order: int = ORDER, parts: int = PARTS) -> DataFrame:
+    """How often each n-gram of ``order`` tokens occurs in ``text``: ``part``, the tokens ``t0``, ``t1`` and so on, ``n``."""
+    names, bits = _names(order), np.uint64(64 // order)
 
-def count_pairs(texts: DataFrame, parts: int = PARTS) -> DataFrame:
-    """How often each pair of tokens occurs in ``text``: ``part`` and ``first``, ``second``, ``n``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, tokens = [], 0
 
         def close() -> Iterator[pa.RecordBatch]:
-            a, b = (np.concatenate(x) for x in zip(*held))
-            # equal pairs side by side (but for rare ties), and equal first tokens too, which then compress well
-            order = np.argsort((a & np.uint64(0xFFFFFFFFFF000000)) | (b >> np.uint64(40)))
-            a, b = a[order], b[order]
-            new = np.flatnonzero(np.concatenate([[True], (a[1:] != a[:-1]) | (b[1:] != b[:-1])]))
-            n = np.diff(np.append(new, len(a)))
+            grams = [np.concatenate(x) for x in zip(*held)]
+            # equal n-grams side by side (but for rare ties), and equal first tokens too, which then compress well
+            rank = np.zeros(len(grams[0]), np.uint64)
+            for token in grams:
+                rank = rank << bits | token >> (np.uint64(64) - bits)
+            by_rank = np.argsort(rank)
+            grams = [token[by_rank] for token in grams]
+            new = np.flatnonzero(np.concatenate([[True], np.any([token[1:] != token[:-1] for token in grams], axis=0)]))
+            n = np.diff(np.append(new, len(by_rank)))
             for lo in range(0, len(new), 100_000):
-                x, y = a[new[lo:lo + 100_000]], b[new[lo:lo + 100_000]]
-                yield pa.RecordBatch.from_arrays([pa.array((x % np.uint64(parts)).astype(np.int32)), pa.array(x.view(np.int64)),
-                                                  pa.array(y.view(np.int64)), pa.array(n[lo:lo + 100_000])], ["part", "first", "second", "n"])
+                some = [token[new[lo:lo + 100_000]] for token in grams]
+                yield pa.RecordBatch.from_arrays([pa.array((_key(some[:-1]) % np.uint64(parts)).astype(np.int32)),
+                                                  *(pa.array(token.view(np.int64)) for token in some), pa.array(n[lo:lo + 100_000])], ["part", *names, "n"])
 
         for batch in batches:
             for _, _, w in words(batch["text"]):
-                held.append(_pairs(w)[:2])
+                held.append(_grams(w, order)[0])
                 tokens += len(held[-1][0])
                 if tokens >= HELD_TOKENS:
                     yield from close()
@@ -93,9 +115,9 @@ def count_pairs(texts: DataFrame, parts: int = PARTS) -> DataFrame:
         if held:
             yield from close()
 
-    # all pairs of a part meet in one task, so the sums need no second exchange
-    return (texts.select("text").mapInArrow(count, "part int, first long, second long, n long")
-            .repartition("part").groupBy("part", "first", "second").agg(F.sum("n").alias("n")))
+    # all n-grams of a part meet in one task, so the sums need no second exchange
+    return (texts.select("text").mapInArrow(count, f"part int, {', '.join(f'{x} long' for x in names)}, n long")
+            .repartition("part").groupBy("part", *names).agg(F.sum("n").alias("n")))
 
 
 def _save(folder: str, name: str, **arrays: np.ndarray) -> None:
@@ -146,56 +168,81 @@ class Model(NamedTuple):
     tokens: int  # training tokens, text ends included
     distinct: int  # distinct ones
     pairs: int  # distinct pairs
-    pair_discounts: Discounts
-    word_discounts: Discounts
+    discounts: list[Discounts]  # of single words, pairs, and so on
     unseen: float  # share of the word distribution left to all words alike
 
 
-def train(texts: DataFrame, folder: str, parts: int = PARTS) -> Model:
-    """Count ``text`` of ``texts`` (null: empty) and write the model to ``folder``, which all executors see."""
-    spark = texts.sparkSession
+def _write_grams(grams: DataFrame, folder: str, order: int, parts: int) -> DataFrame:
+    """Write the counted n-grams of ``order`` tokens to ``folder``.
 
-    def write_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Returns what the next shorter ones and the model's numbers are made of:
+    ``part``, the tokens after the first, ``n``, the different first tokens
+    seen in one part, and ``occurs``, how often the rest occurs after them; or
+    ``part`` -1 and ``totals``.
+    """
+    names, shorter = _names(order), _names(order - 1)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "part"):
             for lo, hi in runs(table["part"].to_numpy()):
                 part = table["part"][lo].as_py()
-                a, b = (table[c].slice(lo, hi - lo).to_numpy().view(np.uint64) for c in ("first", "second"))
+                tokens = [table[c].slice(lo, hi - lo).to_numpy().view(np.uint64) for c in names]
                 n = table["n"].slice(lo, hi - lo).to_numpy()
-                keys = _pair_keys(a, b)
-                order = np.argsort(keys)
-                first, at = np.unique(a, return_inverse=True)
+                keys = _key(tokens)
+                by_key = np.argsort(keys)
+                context, at = np.unique(_key(tokens[:-1]), return_inverse=True)
                 kinds = [np.bincount(at, n == 1), np.bincount(at, n == 2), np.bincount(at, n > 2)]
-                total = np.bincount(at, n)
-                _save(folder, f"pairs-{part}", keys=keys[order], n=n[order].astype(np.uint32), first=first,
-                      total=total.astype(np.uint64), kinds=np.array(kinds, np.uint32).T)
+                _save(folder, f"{order}-{part}", keys=keys[by_key], n=n[by_key].astype(np.uint32), context=context,
+                      total=np.bincount(at, n).astype(np.uint64), kinds=np.array(kinds, np.uint32).T)
                 seen = [int(np.count_nonzero(n == k)) for k in (1, 2, 3, 4)]
-                follows, places = np.unique(b, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.append((follows % np.uint64(parts)).astype(np.int64), -1), pa.int32()), pa.array(np.append(follows.view(np.int64), 0)),
-                     pa.array(np.append(places, 0)), pa.array([None] * len(follows) + [[int(n.sum()), len(n), *seen]], pa.list_(pa.int64()))],
-                    ["part", "word", "n", "totals"])
-
-    written = f"{folder}/_pairs"
-    (count_pairs(texts, parts).sortWithinPartitions("part")
-     .mapInArrow(write_pairs, "part int, word long, n long, totals array<long>").write.parquet(written))
-    found = spark.read.parquet(written)
+                _, one, at, places = np.unique(_key(tokens[1:]), return_index=True, return_inverse=True, return_counts=True)
+                occurs = np.bincount(at, table["occurs"].slice(lo, hi - lo).to_numpy()).astype(np.int64)
+                rest = [token[one] for token in tokens[1:]]
+                for a in range(0, len(one), 100_000):
+                    some = [token[a:a + 100_000] for token in rest]
+                    to = _key(some[:-1] or some) % np.uint64(parts)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(to.astype(np.int32)), *(pa.array(token.view(np.int64)) for token in some), pa.array(places[a:a + 100_000]),
+                         pa.array(occurs[a:a + 100_000]), pa.nulls(len(to), pa.list_(pa.int64()))], ["part", *shorter, "n", "occurs", "totals"])
+                yield pa.RecordBatch.from_pydict(
+                    {"part": pa.array([-1], pa.int32()), **{c: [0] for c in shorter}, "n": [0], "occurs": [0], "totals": [[int(n.sum()), len(n), *seen]]})
+
+    written = f"{folder}/_{order}"
+    (grams.sortWithinPartitions("part")
+     .mapInArrow(write, f"part int, {', '.join(f'{x} long' for x in shorter)}, n long, occurs long, totals array<long>").write.parquet(written))
+    return grams.sparkSession.read.parquet(written)
+
+
+def train(texts: DataFrame, folder: str, parts: int = PARTS, order: int = ORDER) -> Model:
+    """Count ``text`` of ``texts`` (null: empty) and write the model to ``folder``, which all executors see.
+
+    ``order`` is the number of words in the longest n-grams, two at least.
+    """
+    if order < 2:
+        raise ValueError(f"order must be 2 or more, not {order}")
+    spark = texts.sparkSession
 
     def write_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "part"):
             for lo, hi in runs(table["part"].to_numpy()):
-                word, n = table["word"].slice(lo, hi - lo).to_numpy().view(np.uint64), table["n"].slice(lo, hi - lo).to_numpy()
-                order = np.argsort(word)
-                _save(folder, f"words-{table['part'][lo].as_py()}", word=word[order], n=n[order].astype(np.uint32))
+                word, n, occurs = (table[c].slice(lo, hi - lo).to_numpy() for c in ("t0", "n", "occurs"))
+                by_word = np.argsort(word.view(np.uint64))
+                _save(folder, f"1-{table['part'][lo].as_py()}", keys=word[by_word], n=n[by_word].astype(np.uint32), occurs=occurs[by_word])
                 yield pa.RecordBatch.from_pydict({"totals": [[len(n), *(int(np.count_nonzero(n == k)) for k in (1, 2, 3, 4)), int(np.count_nonzero(n > 2))]]})
 
-    follows = found.where("part >= 0").repartition("part").groupBy("part", "word").agg(F.sum("n").alias("n"))
-    follows.sortWithinPartitions("part").mapInArrow(write_words, "totals array<long>").write.parquet(f"{folder}/_words")
     add = lambda rows, size: rows.agg(*(F.coalesce(F.sum(F.element_at("totals", k + 1)), F.lit(0)) for k in range(size))).first()
-    tokens, pairs, *seen = add(found.where("part < 0"), 6)
-    distinct, n1, n2, n3, n4, more = add(spark.read.parquet(f"{folder}/_words"), 6)
+    grams, discounts, tokens = count_grams(texts, order, parts).withColumn("occurs", F.col("n")), [], None
+    for size in range(order, 1, -1):
+        found = _write_grams(grams, folder, size, parts)
+        total, pairs, *seen = add(found.where("part < 0"), 6)
+        tokens = total if tokens is None else tokens
+        discounts.insert(0, Discounts.of(*seen))
+        grams = found.where("part >= 0").repartition("part").groupBy("part", *_names(size - 1)).agg(F.sum("n").alias("n"), F.sum("occurs").alias("occurs"))
+    grams.sortWithinPartitions("part").mapInArrow(write_words, "totals array<long>").write.parquet(f"{folder}/_1")
+    distinct, n1, n2, n3, n4, more = add(spark.read.parquet(f"{folder}/_1"), 6)
     own = Discounts.of(n1, n2, n3, n4)
     unseen = (own.one * n1 + own.two * n2 + own.more * more) / pairs if pairs else 1.0
-    return Model(folder, parts, tokens, distinct, pairs, Discounts.of(*seen), own, unseen)
+    return Model(folder, parts, tokens, distinct, pairs, [own, *discounts], unseen)
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -213,31 +260,30 @@ def _by_part(hashes: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]
         yield int(part[order[lo]]), order[lo:hi]
 
 
-def _probabilities(model: Model, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The model's probability of each ``second`` token after ``first``, and how often ``second`` occurs in training."""
+def _probabilities(model: Model, grams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The model's probability of each n-gram's last token after the others, and how often that token occurs in training."""
     files = _files(model.folder)
-    known = np.full(len(second), model.unseen / (model.distinct + 1))
-    occurs = np.zeros(len(second), np.int64)
-    for part, at in _by_part(second, model.parts):
-        if model.pairs:
-            where, there = _find(files(f"words-{part}-word", np.uint64), second[at])
-            places = np.where(there, files(f"words-{part}-n", np.uint32)[where] if there.any() else 0, 0).astype(np.int64)
-            known[at] += model.word_discounts.after(places) / model.pairs
-            where, there = _find(files(f"pairs-{part}-first", np.uint64), second[at])
-            if there.any():  # every word but a text's end begins as many pairs as it occurs
-                occurs[at[there]] = files(f"pairs-{part}-total", np.uint64)[where[there]]
-    out = known.copy()
-    for part, at in _by_part(first, model.parts):
-        where, there = _find(files(f"pairs-{part}-first", np.uint64), first[at])
+    chance = np.full(len(grams[-1]), model.unseen / (model.distinct + 1))
+    occurs = np.zeros(len(chance), np.int64)
+    for part, at in _by_part(grams[-1], model.parts):
+        where, there = _find(files(f"1-{part}-keys", np.uint64), grams[-1][at])
         at, where = at[there], where[there]
-        if not len(at):
-            continue
-        total = files(f"pairs-{part}-total", np.uint64)[where].astype(float)
-        left = files(f"pairs-{part}-kinds", np.uint32).reshape(-1, 3)[where] @ np.array(model.pair_discounts)
-        where, there = _find(files(f"pairs-{part}-keys", np.uint64), _pair_keys(first[at], second[at]))
-        n = np.where(there, files(f"pairs-{part}-n", np.uint32)[where], 0).astype(np.int64)
-        out[at] = (model.pair_discounts.after(n) + left * known[at]) / total
-    return out, occurs
+        if len(at):
+            chance[at] += model.discounts[0].after(files(f"1-{part}-n", np.uint32)[where].astype(np.int64)) / model.pairs
+            occurs[at] = files(f"1-{part}-occurs", np.int64)[where]
+    for size, discounts in enumerate(model.discounts[1:], 2):
+        context, keys = _key(grams[-size:-1]), _key(grams[-size:])
+        for part, at in _by_part(context, model.parts):
+            where, there = _find(files(f"{size}-{part}-context", np.uint64), context[at])
+            at, where = at[there], where[there]
+            if not len(at):
+                continue
+            total = files(f"{size}-{part}-total", np.uint64)[where].astype(float)
+            left = files(f"{size}-{part}-kinds", np.uint32).reshape(-1, 3)[where] @ np.array(discounts)
+            where, there = _find(files(f"{size}-{part}-keys", np.uint64), keys[at])
+            n = np.where(there, files(f"{size}-{part}-n", np.uint32)[where], 0).astype(np.int64)
+            chance[at] = (discounts.after(n) + left * chance[at]) / total
+    return chance, occurs
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -254,12 +300,10 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     smooth = model.tokens + 0.5 * (model.distinct + 1)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        starts = _probabilities(model, np.array([STOP]), np.array([START]))[1][0]  # texts, so ends too
         for batch in batches:
             for lo, hi, w in words(batch["text"]):
-                first, second, begins = _pairs(w)
-                chance, occurs = _probabilities(model, first, second)
-                occurs[begins[1:] - 1] = starts
+                grams, begins = _grams(w, len(model.discounts))
+                chance, occurs = _probabilities(model, grams)
                 add = lambda x: np.add.reduceat(x, begins[:-1])
                 rows = batch.slice(lo, hi - lo)
                 yield pa.RecordBatch.from_arrays(
@@ -270,11 +314,11 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     return docs.mapInArrow(look_up, schema)
 
 
-def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every document by a model of four fifths of them, dealt by checksum of the id."""
+def score_documents(spark: SparkSession, tables_dir: str, order: int = ORDER) -> DataFrame:
+    """Score every document by a model of four fifths of them, dealt by checksum of the id; ``order`` as in :func:`train`."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1, F.lit(False))
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", held_out.alias("held_out"))
     folder = scratch_path(spark, "language-model")
     if ":" not in folder:
         folder = f"file://{folder}"
-    return score(docs, train(docs.where(~F.col("held_out")), folder))
+    return score(docs, train(docs.where(~F.col("held_out")), folder, order=order))
