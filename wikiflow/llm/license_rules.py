@@ -31,14 +31,14 @@ contents mpl-1.1 the contents of this file are subject to the (?:netscape|mozill
 eclipse epl-1.0 this program and the accompanying materials are made available under the terms of the eclipse public license ~1 0
 eclipse epl-2.0 this program and the accompanying materials are made available under the terms of the eclipse public license ~2 0
 unencumbered unlicense this is free and unencumbered software released into the public domain
-wtfpl wtfpl do what the fuck you want to public license
+fuck wtfpl do what the fuck you want to public license
 misrepresented zlib the origin of this software must not be misrepresented you must not claim that you wrote the original software
 boost bsl-1.0 boost software license version 1 0
 organization bsl-1.0 permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation covered by this license
 waived cc0-1.0 has waived all copyright and related or neighbou?ring rights
 dedicated cc0-1.0 dedicated (?:the|this) work to the public domain by waiving all of (?:his|her|their|his or her) rights
 artistic artistic-2.0 the artistic license 2 0
-postgresql postgresql permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted
+agreement postgresql permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted
 python psf-2.0 python software foundation license ~2
 sil ofl-1.1 this font software is licensed under the sil open font license ~1 1
 reserved ofl-1.1 with reserved font name
