@@ -2,7 +2,9 @@
 
 import random
 
-from wikiflow.llm.toxicity import END, FuzzyLexicon, document_toxicity, learn_terms
+from pyspark.sql import functions as F
+
+from wikiflow.llm.toxicity import END, FuzzyLexicon, document_toxicity, learn_terms, training_documents
 
 
 def edits(a, b):
@@ -66,3 +68,11 @@ def test_without_labels(spark, tmp_path):
     spark.createDataFrame([(1, "a b")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert [r.predicted for r in document_toxicity(spark, str(tmp_path)).collect()] == [0]
+
+
+def test_equal_texts_with_different_labels_count_as_toxic(spark):
+    docs = spark.createDataFrame([(k, "same" if k < 40 else f"text {k}") for k in range(50)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 7 == 0) for k in range(50)], "doc_id long, toxic boolean").withColumn("toxic", F.col("toxic").cast("int"))
+    for parts in (1, 7):
+        rows = training_documents(docs.repartition(parts), labels).collect()
+        assert {r.text: r.toxic for r in rows}["same"] == 1 and len({r.text for r in rows}) == len(rows)

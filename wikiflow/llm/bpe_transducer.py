@@ -17,7 +17,6 @@ import codecs
 import marshal
 import os
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-from wikiflow.llm.text_batches import MARKS, PieceCache
+from wikiflow.llm.text_batches import MARKS, PieceCache, kept
 from wikiflow.sources.tables import read_table
 
 #: The split pattern published with the byte-level vocabularies.
@@ -169,7 +168,6 @@ class StreamDecoder:
         return self._utf8.decode(b"".join(map(self._spelling.__getitem__, ids)), final)
 
 
-@lru_cache(maxsize=1)
 def _encoder(ranks_file: bytes, pattern: str) -> tuple[PieceCache, dict[int, bytes]]:
     """The machine and what it has encoded so far, kept for all tasks of a worker process."""
     import regex
@@ -196,16 +194,16 @@ def encode_documents(docs: DataFrame, ranks_file: bytes, text: str = "text",
     others = [c for c in docs.columns if c != text]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, spelling = _encoder(shared.value, pattern)
-        for batch in batches:
-            for lo in range(0, batch.num_rows, 1000):
-                rows = batch.slice(lo, 1000)
-                ids, first = cache.ids(rows[text])
-                spans = list(zip(first[:-1].tolist(), first[1:].tolist()))
-                decoded = [StreamDecoder(spelling).feed(ids[a:b].tolist(), final=True) for a, b in spans]
-                yield pa.RecordBatch.from_arrays(
-                    [*(rows[c] for c in others), pa.array([ids[a:b].tobytes() for a, b in spans], pa.binary()),
-                     pa.array(decoded, pa.string())], [*others, "token_ids", "decoded"])
+        with kept(_encoder, shared.value, pattern) as (cache, spelling):
+            for batch in batches:
+                for lo in range(0, batch.num_rows, 1000):
+                    rows = batch.slice(lo, 1000)
+                    ids, first = cache.ids(rows[text])
+                    spans = list(zip(first[:-1].tolist(), first[1:].tolist()))
+                    decoded = [StreamDecoder(spelling).feed(ids[a:b].tolist(), final=True) for a, b in spans]
+                    yield pa.RecordBatch.from_arrays(
+                        [*(rows[c] for c in others), pa.array([ids[a:b].tobytes() for a, b in spans], pa.binary()),
+                         pa.array(decoded, pa.string())], [*others, "token_ids", "decoded"])
 
     fields = [docs.schema[c] for c in others]
     return docs.mapInArrow(encode, StructType([*fields, StructField("token_ids", BinaryType()), StructField("decoded", StringType())]))

@@ -7,9 +7,12 @@ running polynomial over the text bytes, so a batch costs a few array passes.
 
 from __future__ import annotations
 
+import gc
 import string
+import threading
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
+from contextlib import contextmanager
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,8 @@ import pyarrow.compute as pc
 CHUNK_BYTES = 1 << 20
 #: Distinct pieces whose ids a worker process remembers.
 CACHE_PIECES = 1_200_000
+#: Seconds without a task after which a worker process gives back what it has kept.
+IDLE_SECONDS = 2
 _BASE = 0x9E3779B97F4A7C15
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[65:91] += 32
@@ -198,6 +203,37 @@ class PieceCache:
         return ids, offsets[cut.first] // 4
 
 
+_kept: dict[tuple, Any] = {}
+_timers: list[threading.Timer] = []
+
+
+@contextmanager
+def kept(make: Callable, *key: Any) -> Iterator[Any]:
+    """``make(*key)``, worked out once for the tasks that follow each other in a worker process.
+
+    Workers outlive a stage, so an idle one forgets the value after
+    :data:`IDLE_SECONDS`; only one value is kept at a time.
+    """
+    while _timers:
+        _timers.pop().cancel()
+    value = _kept.get((make, *key))
+    if value is None:
+        _kept.clear()
+        value = _kept[(make, *key)] = make(*key)
+    try:
+        yield value
+    finally:
+        _timers.append(threading.Timer(IDLE_SECONDS, _forget))
+        _timers[-1].daemon = True
+        _timers[-1].start()
+
+
+def _forget() -> None:
+    _kept.clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Regroup sorted batches so that no run of equal ``key`` values is cut between two tables."""
     held: list[pa.RecordBatch] = []

@@ -12,14 +12,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikiflow.llm.text_batches import CACHE_PIECES, pretokens
+from wikiflow.llm.text_batches import CACHE_PIECES, kept, pretokens
+from wikiflow.session import scratch_path
 from wikiflow.sources.tables import read_table
 
 #: Labelled documents that the lexicon and the score levels are learned from, at most.
@@ -115,7 +115,6 @@ class FuzzyLexicon:
         return best
 
 
-@lru_cache(maxsize=1)
 def _lexicon(terms: tuple[str, ...]) -> tuple[FuzzyLexicon, dict[str, int]]:
     """The automaton and the pieces it has judged, kept for all tasks of a worker process."""
     return FuzzyLexicon(list(terms)), {}
@@ -128,31 +127,31 @@ def evidence(docs: DataFrame, terms: list[str]) -> DataFrame:
     others = [c for c in docs.columns if c != "text"]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon, known = _lexicon(terms_key)
-        letters = re.compile(r"[^\W_]+")
-        for batch in batches:
-            cut = pretokens(batch["text"])
-            pieces = cut.distinct.to_pylist()
-            if len(known) > CACHE_PIECES:
-                known.clear()
-            for p in pieces:
-                if p not in known:  # bits: a term, a misspelled term, a quotation mark
-                    near = {lexicon.distance(w) for w in letters.findall(p.lower())}
-                    known[p] = (0 in near) | (1 in near) << 1 | bool(_QUOTES.search(p)) << 2
-            kinds = np.fromiter((known[p] for p in pieces), np.int8, len(pieces))[cut.codes]
-            marks = np.concatenate([[0], np.cumsum(kinds >> 2)])
-            hits = np.flatnonzero(kinds & 3)
-            text = np.searchsorted(cut.first, hits, side="right") - 1
-            low, high = np.maximum(hits - WINDOW, cut.first[text]), np.minimum(hits + WINDOW + 1, cut.first[text + 1])
-            opened, closed = marks[hits + 1] > marks[low], marks[high] > marks[hits]
-            quoted = opened & closed & (marks[high] - marks[low] > 1)
-            level = np.zeros(batch.num_rows, np.int32)
-            np.maximum.at(level, text, np.where(quoted, 1, np.where(kinds[hits] & 1, 3, 2)))
-            often = np.bincount(text[~quoted & (kinds[hits] & 1 > 0)], minlength=batch.num_rows) > 1
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in others), pa.array(np.where(often, 4, level))], [*others, "level"])
-
-    kept = docs.select(*others, F.lit(0).alias("level"))
-    return docs.mapInArrow(judge, kept.schema)
+        with kept(_lexicon, terms_key) as (lexicon, known):
+            letters = re.compile(r"[^\W_]+")
+            for batch in batches:
+                cut = pretokens(batch["text"])
+                pieces = cut.distinct.to_pylist()
+                if len(known) > CACHE_PIECES:
+                    known.clear()
+                for p in pieces:
+                    if p not in known:  # bits: a term, a misspelled term, a quotation mark
+                        near = {lexicon.distance(w) for w in letters.findall(p.lower())}
+                        known[p] = (0 in near) | (1 in near) << 1 | bool(_QUOTES.search(p)) << 2
+                kinds = np.fromiter((known[p] for p in pieces), np.int8, len(pieces))[cut.codes]
+                marks = np.concatenate([[0], np.cumsum(kinds >> 2)])
+                hits = np.flatnonzero(kinds & 3)
+                text = np.searchsorted(cut.first, hits, side="right") - 1
+                low, high = np.maximum(hits - WINDOW, cut.first[text]), np.minimum(hits + WINDOW + 1, cut.first[text + 1])
+                opened, closed = marks[hits + 1] > marks[low], marks[high] > marks[hits]
+                quoted = opened & closed & (marks[high] - marks[low] > 1)
+                level = np.zeros(batch.num_rows, np.int32)
+                np.maximum.at(level, text, np.where(quoted, 1, np.where(kinds[hits] & 1, 3, 2)))
+                often = np.bincount(text[~quoted & (kinds[hits] & 1 > 0)], minlength=batch.num_rows) > 1
+                yield pa.RecordBatch.from_arrays([*(batch[c] for c in others), pa.array(np.where(often, 4, level))], [*others, "level"])
+
+    schema = docs.select(*others, F.lit(0).alias("level")).schema
+    return docs.mapInArrow(judge, schema)
 
 
 def learn_levels(judged: DataFrame) -> list[float]:
@@ -170,6 +169,9 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     document that shows nothing. Null and empty texts show nothing. All rows
     stay, repeated ones too.
     """
+    stored = scratch_path(docs.sparkSession, "labelled-texts")
+    labelled.write.parquet(stored)
+    labelled = docs.sparkSession.read.parquet(stored)
     terms = learn_terms(labelled)
     shares = learn_levels(evidence(labelled.select("text", "toxic"), terms))
     return evidence(docs.drop("score"), terms).withColumn(
@@ -177,11 +179,14 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 
 
 def training_documents(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCS) -> DataFrame:
-    """``text`` and ``toxic`` of at most ``most`` labelled documents outside the held-out fifth."""
+    """``text`` and ``toxic`` of at most ``most`` labelled documents outside the held-out fifth.
+
+    Equal texts make one row, toxic if any of them is labelled so.
+    """
     chosen = (labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out())
               .select("doc_id", F.col("toxic").cast("int").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").dropDuplicates(["text"])
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
 
 
 def held_out() -> Column:
