@@ -67,19 +67,19 @@ def test_golden_framing_skips_attribute_and_cut_pages(spark):
     assert not any("HasAttribute" in r.xml or "Cut" in r.xml for r in recs)
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_framing_does_not_depend_on_piece_boundaries(spark, seed):
+@pytest.mark.parametrize("seed, longest", [(1, 1), (2, 3), (3, 8), (4, 40), (5, 40)])
+def test_framing_does_not_depend_on_piece_boundaries(spark, seed, longest):
     rnd = random.Random(seed)
-    # cut anywhere except inside a tag
-    cuts, i = [], 0
-    while i < len(DUMP):
-        n = rnd.randint(1, 40)
-        while DUMP.rfind("<", 0, i + n) > DUMP.rfind(">", 0, i + n):
-            n += 1
-        cuts.append(n)
-        i += n
-    got = sorted((r.start, r.xml) for r in frame_records(chunk_frame(spark, DUMP, sizes=cuts)).collect())
-    assert got == brute.frame(DUMP)
+    text = DUMP + "<page><page></page></page></pa<page>x</page><pag"
+    cuts = [rnd.randint(1, longest) for _ in range(len(text))]
+    got = sorted((r.start, r.xml) for r in frame_records(chunk_frame(spark, text, sizes=cuts)).collect())
+    assert got == brute.frame(text)
+
+
+def test_framing_keeps_nothing_in_executor_memory(spark):
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    frame_records(chunk_frame(spark, DUMP, sizes=[7] * len(DUMP))).collect()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before
 
 
 def test_golden_page_fields(spark):

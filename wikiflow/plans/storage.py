@@ -18,7 +18,7 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from wikiflow.session import checkpoint_dir
+from wikiflow.session import checkpoint_dir, scratch_path
 
 
 def file_system(spark: SparkSession, path: str):
@@ -80,6 +80,17 @@ def share(df: DataFrame) -> DataFrame:
     return df
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a new folder of the shared scratch space, and read back.
+
+    Unlike :func:`share` this takes no executor memory, and a lost executor
+    costs nothing. The folder stays for as long as results read from it.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 @contextmanager
 def release_after() -> Iterator[None]:
     """Unpersist every DataFrame :func:`share` persisted inside the block."""
