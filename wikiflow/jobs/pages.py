@@ -18,7 +18,7 @@ from wikiflow.operators.framing import frame_records
 from wikiflow.operators.sinks import write_report
 from wikiflow.operators.sketches import approx_quantiles, heavy_hitters
 from wikiflow.plans.storage import exists, stored_table, work_dir
-from wikiflow.sources.files import read_dump_files
+from wikiflow.sources import files
 from wikiflow.sources.tables import read_table, table_path
 
 #: Default as-of day for age reports: the dumps' export date, so that ages
@@ -41,7 +41,7 @@ def dump_chunks(spark: SparkSession, tables_dir: str) -> DataFrame:
     path, stored = _dump_source(spark, tables_dir)
     if stored:
         return read_table(spark, tables_dir, "dump_chunks", spread=True)
-    return read_dump_files(spark, path)
+    return files.read_dump_files(spark, path)
 
 
 def frame_page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,6 +49,16 @@ def frame_page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frame_records(dump_chunks(spark, tables_dir))
 
 
+def read_dump_files(spark: SparkSession, folder: str, split_bytes: int | None = None) -> DataFrame:
+    """``(path, start, xml)``: page records of all dump files in ``folder`` and the folders below it.
+
+    ``path`` is a file's path below ``folder``. Files may be compressed; plain
+    ones are cut for reading at ``split_bytes``, which changes no row.
+    """
+    pieces = files.read_dump_files(files.with_split_size(spark, split_bytes), folder, root=folder)
+    return frame_records(pieces).withColumnRenamed("dump", "path")
+
+
 def pages_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed page table, written once per input and shared by all page reports."""
     path = work_dir(spark, "pages", [_dump_source(spark, tables_dir)[0]])
