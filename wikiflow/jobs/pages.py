@@ -67,7 +67,7 @@ def pages_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_pages_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``dump, start, title, revision_ts, categories, crosslanguages, has_revision, malformed``."""
-    return pages_table(spark, tables_dir)
+    return pages_table(spark, tables_dir).drop("page_id")
 
 
 def page_rejects(spark: SparkSession, tables_dir: str, require=P.REQUIREMENTS,

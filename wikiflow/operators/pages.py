@@ -27,6 +27,7 @@ from wikiflow.operators.framing import attach_offsets, frame_relative
 _LEAF = T.ArrayType(T.StructType([T.StructField("_VALUE", T.ArrayType(T.StringType()))]))
 PAGE_XML_SCHEMA = T.StructType([
     T.StructField("title", _LEAF),
+    T.StructField("id", _LEAF),
     T.StructField("revision", T.ArrayType(T.StructType([
         T.StructField("timestamp", _LEAF),
         T.StructField("category", _LEAF),
@@ -38,7 +39,7 @@ _XML_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false",
                 "columnNameOfCorruptRecord": "_corrupt_record"}
 
 PAGE_COLUMNS = ["dump", "start", "title", "revision_ts", "categories", "crosslanguages",
-                "has_revision", "malformed"]
+                "has_revision", "malformed", "page_id"]
 
 #: Requirements a report can place on a page, in the order reasons are given.
 REQUIREMENTS = ("revision", "timestamp", "title")
@@ -78,6 +79,7 @@ def parse_page_xml(records: DataFrame, xml_col: str = "xml") -> DataFrame:
         F.when(good_rev, _all_texts(rev["crosslanguage"])).alias("crosslanguages"),
         F.when(~bad, has_rev).alias("has_revision"),
         bad.alias("malformed"),
+        F.when(~bad, _first_text(F.col("p.id"))).alias("page_id"),
     )
 
 

@@ -29,7 +29,7 @@ def file_system(spark: SparkSession, path: str):
 
 #: Part of every stored table's folder name. Raise it when a change to the code
 #: changes what stored tables hold, so that older ones are not read again.
-FORMAT_VERSION = 2
+FORMAT_VERSION = 3
 
 
 def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
