@@ -5,41 +5,42 @@ few of the document's, so the search probes with the item alone. Items are
 partitioned by size. An item's sketch holds its shingles of smallest hash, as
 many as its partition needs to be met with near certainty by any document that
 holds the wanted share of it; a document that has one of them is a candidate.
-Candidates are then confirmed on the full shingle sets. Everything is SQL
-expressions: one scan of the documents, whose rows shrink to the few shingles
-they share with items before anything is shuffled.
+Only sketches are searched for in all documents. The full shingle sets of
+candidates are then compared. Everything is SQL expressions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wikiflow.plans.storage import written
 from wikiflow.sources.tables import read_table
 
 WORDS = 5
 CONTAINED = 0.8
 #: Chance that a document holding just the wanted share of an item is not met by its sketch.
 MISS = 1e-6
-#: Item shingles up to this many are sent to every executor (a few MB); more are joined by a shuffle.
+#: Item shingles or candidates up to this many are sent to every executor (a few MB); more are joined by a shuffle.
 MOST_BROADCAST = 200_000
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\x0b\x0c\r", "abcdefghijklmnopqrstuvwxyz     "
 
 
-def shingle_hashes(text: str, size: int) -> Column:
-    """Hashes of every ``size`` words in a row; a shorter text is one shingle, a text without words has none."""
+def shingle_hashes(text: str, sizes: Sequence[int]) -> Column:
+    """Hashes of every run of as many words as one of ``sizes``; a shorter text is one run, a text without words has none."""
     words = F.filter(F.split(F.translate(text, _UPPER, _LOWER), " "), lambda w: w != "")
     hashed = F.transform(words, lambda w: F.xxhash64(w))
+    runs = lambda own, size: F.transform(F.sequence(F.lit(1), F.greatest(F.size(own) - size + 1, F.lit(1))), lambda at: F.xxhash64(F.slice(own, at, size)))
     # the outer array binds the word hashes once; named directly, they would be worked out again for every shingle
-    return F.transform(F.array(hashed), lambda own: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size(own) - size + 1, F.lit(1))),
-        lambda at: F.xxhash64(F.slice(own, at, size))))[0]
+    return F.transform(F.array(hashed), lambda own: F.concat(*(runs(own, size) for size in sizes)))[0]
 
 
-def _shingles(rows: DataFrame, size: int) -> DataFrame:
-    """``id`` and one ``shingle`` per row."""
+def _shingles(rows: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """The columns of ``rows`` but ``text``, and one ``shingle`` per row."""
     spoken = rows.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    return spoken.select("id", F.explode(shingle_hashes("text", size)).alias("shingle"))
+    return spoken.select(*(c for c in rows.columns if c != "text"), F.explode(shingle_hashes("text", sizes)).alias("shingle"))
 
 
 def item_sketches(items: DataFrame, size: int, contained: float, miss: float) -> DataFrame:
@@ -50,7 +51,7 @@ def item_sketches(items: DataFrame, size: int, contained: float, miss: float) ->
     so ``s`` sketch shingles are all lacking with a chance below ``(1 - contained) ** s``;
     small items need no more than the shingles they can lack and one.
     """
-    distinct = _shingles(items, size).distinct()
+    distinct = _shingles(items, [size]).distinct()
     whole = Window.partitionBy("id")
     low = F.floor(F.log2("item_size")).cast("int")
     lacking = F.floor((1 - contained) * F.pow(F.lit(2.0), low + 1)) + 1
@@ -67,19 +68,24 @@ def find_contained(docs: DataFrame, items: DataFrame, size: int = WORDS, contain
 
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and
     ``text``; other columns are ignored. Rows without an id or without words
-    match nothing. Rows that repeat an id count as one text. Returns also
+    match nothing. Rows that repeat an id count as one text. An item of fewer
+    than ``size`` words is found wherever its words stand in a row. Returns also
     ``shared`` and ``item_size`` in shingles and ``containment``.
     """
     named = items.where(F.col("item_id").isNotNull()).select(F.col("item_id").alias("id"), "text")
-    sketches = item_sketches(named, size, contained, miss)
-    if sketches.count() <= MOST_BROADCAST:
-        sketches = F.broadcast(sketches)
-    texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").alias("id"), "text")
-    met = _shingles(texts, size).join(sketches, "shingle").withColumnRenamed("id", "doc_id")
-    pairs = met.groupBy("doc_id", "item_id", "shingle").agg(F.first("item_size").alias("item_size"), F.first("in_sketch").alias("in_sketch"))
-    return (pairs.groupBy("doc_id", "item_id")
-            .agg(F.first("item_size").alias("item_size"), F.count(F.lit(1)).alias("shared"), F.max("in_sketch").alias("candidate"))
-            .where(F.col("candidate") & (F.col("shared") >= F.lit(contained) * F.col("item_size")))
+    texts = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    bounded = lambda rows: F.broadcast(rows) if rows.count() <= MOST_BROADCAST else rows
+    sketches = written(item_sketches(named, size, contained, miss), "item-sketches")
+    n_words = F.size(F.filter(F.split(F.translate("text", _UPPER, _LOWER), " "), lambda w: w != ""))
+    # runs as long as the items are: nearly always only ``size``
+    sizes = sorted(r[0] for r in named.select(F.least(n_words, F.lit(size))).distinct().collect() if r[0]) or [size]
+
+    candidates = written(_shingles(texts, sizes).join(bounded(sketches.where("in_sketch")), "shingle").select("doc_id", "item_id").distinct(), "leak-candidates")
+    probed = texts.join(bounded(candidates.select("doc_id").distinct()), "doc_id")
+    shared = (_shingles(probed, sizes).join(bounded(sketches), "shingle").select("doc_id", "item_id", "shingle", "item_size").distinct()
+              .join(bounded(candidates), ["doc_id", "item_id"], "left_semi"))
+    return (shared.groupBy("doc_id", "item_id").agg(F.first("item_size").alias("item_size"), F.count(F.lit(1)).alias("shared"))
+            .where(F.col("shared") >= F.lit(contained) * F.col("item_size"))
             .select("doc_id", "item_id", "shared", "item_size", (F.col("shared") / F.col("item_size")).alias("containment")))
 
 
