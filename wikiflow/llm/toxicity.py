@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wikiflow.llm.text_batches import CACHE_PIECES, kept, pretokens
+from wikiflow.llm.text_batches import kept, pretokens
 from wikiflow.session import scratch_path
 from wikiflow.sources.tables import read_table
 
@@ -32,6 +32,8 @@ ODDS = 20
 WINDOW = 12
 #: Evidence in a document, weakest first, and the toxic share assumed of each before any document is seen.
 LEVELS = {"none": 0.05, "quoted": 0.3, "misspelled": 0.6, "named": 0.8, "named often": 0.9}
+#: Rows judged together, and distinct pieces that a worker process remembers: they bound its memory to about 150 MB.
+SLICE, MOST_PIECES = 500, 300_000
 END = "\n"  # marks a term that is a whole word
 _QUOTES = re.compile("[\"“”„«»]")
 
@@ -127,12 +129,12 @@ def evidence(docs: DataFrame, terms: list[str]) -> DataFrame:
     others = [c for c in docs.columns if c != "text"]
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        letters = re.compile(r"[^\W_]+")
         with kept(_lexicon, terms_key) as (lexicon, known):
-            letters = re.compile(r"[^\W_]+")
-            for batch in batches:
-                cut = pretokens(batch["text"])
+            for rows in (batch.slice(lo, SLICE) for batch in batches for lo in range(0, batch.num_rows, SLICE)):
+                cut = pretokens(rows["text"])
                 pieces = cut.distinct.to_pylist()
-                if len(known) > CACHE_PIECES:
+                if len(known) > MOST_PIECES:
                     known.clear()
                 for p in pieces:
                     if p not in known:  # bits: a term, a misspelled term, a quotation mark
@@ -145,10 +147,10 @@ def evidence(docs: DataFrame, terms: list[str]) -> DataFrame:
                 low, high = np.maximum(hits - WINDOW, cut.first[text]), np.minimum(hits + WINDOW + 1, cut.first[text + 1])
                 opened, closed = marks[hits + 1] > marks[low], marks[high] > marks[hits]
                 quoted = opened & closed & (marks[high] - marks[low] > 1)
-                level = np.zeros(batch.num_rows, np.int32)
+                level = np.zeros(rows.num_rows, np.int32)
                 np.maximum.at(level, text, np.where(quoted, 1, np.where(kinds[hits] & 1, 3, 2)))
-                often = np.bincount(text[~quoted & (kinds[hits] & 1 > 0)], minlength=batch.num_rows) > 1
-                yield pa.RecordBatch.from_arrays([*(batch[c] for c in others), pa.array(np.where(often, 4, level))], [*others, "level"])
+                often = np.bincount(text[~quoted & (kinds[hits] & 1 > 0)], minlength=rows.num_rows) > 1
+                yield pa.RecordBatch.from_arrays([*(rows[c] for c in others), pa.array(np.where(often, 4, level))], [*others, "level"])
 
     schema = docs.select(*others, F.lit(0).alias("level")).schema
     return docs.mapInArrow(judge, schema)
