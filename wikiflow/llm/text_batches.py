@@ -7,6 +7,7 @@ running polynomial over the text bytes, so a batch costs a few array passes.
 
 from __future__ import annotations
 
+import ctypes
 import gc
 import string
 import threading
@@ -218,7 +219,7 @@ def kept(make: Callable, *key: Any) -> Iterator[Any]:
         _timers.pop().cancel()
     value = _kept.get((make, *key))
     if value is None:
-        _kept.clear()
+        _forget()
         value = _kept[(make, *key)] = make(*key)
     try:
         yield value
@@ -232,6 +233,9 @@ def _forget() -> None:
     _kept.clear()
     gc.collect()
     pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc keeps freed memory and has it
+    if trim:
+        trim(0)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
