@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wikiflow.jobs.pages import pages_table
@@ -127,3 +127,26 @@ def apply_exports(spark: SparkSession, store: str, folder: str, split_bytes: int
 def current_pages(spark: SparkSession, store: str) -> DataFrame:
     """``(title, source, start, revision_ts, categories, crosslanguages)``: each page in its last version."""
     return _read(spark, list(_newest_parts(spark, store.rstrip("/")).values())).select("title", *PAGE)
+
+
+def category_changes(records: DataFrame) -> DataFrame:
+    """``(title, version, source, start, revision_ts, added, removed)``: every record of a title as one of its versions.
+
+    Versions count from 1 in the order of export. ``added`` and ``removed`` are
+    the distinct categories, sorted, by which a version differs from the one
+    before; the first differs from a page without any.
+    """
+    versions = Window.partitionBy("title").orderBy("exported", "source", "start")
+    own = records.withColumn("categories", F.array_sort(F.array_distinct("categories")))
+    before = F.coalesce(F.lag("categories").over(versions), F.array().cast("array<string>"))
+    return (own.select("title", F.row_number().over(versions).alias("version"), "source", "start", "revision_ts", "categories", before.alias("before"))
+            .select("title", "version", "source", "start", "revision_ts",
+                    F.array_except("categories", "before").alias("added"), F.array_except("before", "categories").alias("removed")))
+
+
+def page_changes(spark: SparkSession, tables_dir: str, folder: str, out: str, split_bytes: int | None = None) -> DataFrame:
+    """Write the change log of the full dumps and the exports in ``folder`` to the new folder ``out``, and read it back."""
+    pieces = files.read_dump_files(files.with_split_size(spark, split_bytes), folder, root=folder)
+    records = _records(pages_table(spark, tables_dir), False).unionByName(_records(P.load_pages(pieces), True))
+    category_changes(records).write.parquet(out)
+    return spark.read.parquet(out)

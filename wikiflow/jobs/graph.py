@@ -12,14 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikiflow.jobs import pages as pages_jobs
-from wikiflow.jobs.infobox import EXTRACT_TEMPLATES_SQL, extract_templates
+from wikiflow.jobs.infobox import EXTRACT_TEMPLATES_SQL, extract_templates, infobox_attributes
 from wikiflow.jobs.state import PARSE_SAVED_STATE_SQL, parse_saved_state
 from wikiflow.operators import pagerank as PR
+from wikiflow.operators.infobox import infobox_relations as relations
 from wikiflow.operators.links import clicks_from, degrees, graph_summary, parse_edges, targets_without_page
 from wikiflow.operators.pages import usable_pages
 from wikiflow.operators.rankings import format_state, merge_rankings, rank_groups
 from wikiflow.operators.sinks import write_report
+from wikiflow.operators.translations import missing_translations
 from wikiflow.plans.storage import work_dir
+from wikiflow.session import scratch_path
 from wikiflow.sources.tables import line_table_path, read_line_table
 
 
@@ -125,6 +128,20 @@ def clicks_from_page(spark: SparkSession, tables_dir: str, start: str = "Main In
     return clicks_from(edges(spark, tables_dir), start)
 
 
+def infobox_relations(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """``(title, name, target, linked)``: infobox facts that name a page, written to ``out`` (default: scratch space)."""
+    titles = usable_pages(pages_jobs.pages_table(spark, tables_dir), ("title",))
+    out = out or scratch_path(spark, "relations")
+    relations(infobox_attributes(spark, tables_dir), titles, edges(spark, tables_dir)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def translation_gaps(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """``(language, position, title, rank)``: for each language, the ``k`` best-ranked pages without a translation."""
+    pages = usable_pages(pages_jobs.pages_table(spark, tables_dir), ("revision", "title"))
+    return missing_translations(pages, pagerank_ranks(spark, tables_dir), k)
+
+
 def pagerank_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """``(rank_int, titles, position)``: pages grouped by truncated rank, highest first."""
     result = rank_groups(pagerank_ranks(spark, tables_dir))

@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wikiflow.operators import pages as P
-from wikiflow.operators.framing import frame_records
+from wikiflow.operators.framing import attach_offsets, frame_records, frame_relative
 from wikiflow.operators.sinks import write_report
 from wikiflow.operators.sketches import approx_quantiles, heavy_hitters
+from wikiflow.operators.wikitext import parse_wikitext as parse_text
 from wikiflow.plans.storage import exists, stored_table, work_dir
 from wikiflow.sources import files
 from wikiflow.sources.tables import read_table, table_path
@@ -70,6 +71,21 @@ def load_pages_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pages_table(spark, tables_dir).drop("page_id")
 
 
+def parse_wikitext(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(dump, start, title, links, categories, templates)`` as the text of each usable page writes them.
+
+    Stock dumps keep these only in the text. The table is written once per input;
+    :func:`wikiflow.operators.pages.category_counts` takes it as it is, and
+    :func:`wikiflow.operators.wikitext.text_edges` makes it a link graph.
+    """
+    def build() -> DataFrame:
+        records, offsets = frame_relative(dump_chunks(spark, tables_dir))
+        return (attach_offsets(parse_text(P.parse_page_text(records)), offsets)
+                .select("dump", "start", "title", "links", "categories", "templates"))
+
+    return stored_table(spark, work_dir(spark, "wikitext", [_dump_source(spark, tables_dir)[0]]), build)
+
+
 def page_rejects(spark: SparkSession, tables_dir: str, require=P.REQUIREMENTS,
                  quarantine: str | None = None) -> DataFrame:
     """``(dump, start, reason)`` of records a report needing ``require`` sets apart.

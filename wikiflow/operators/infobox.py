@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wikiflow.functions.text import strip_control
+from wikiflow.operators.wikitext import link_targets
 
 #: A nameless infobox: ``{{Infobox`` followed directly by ``|``, or by the
 #: letter ``l``, one whitespace character and one character that is neither a
@@ -96,6 +97,23 @@ def infobox_attributes(lines: DataFrame) -> DataFrame:
         strip_control(F.col("p.value")).alias("value"))
 
 
+def infobox_relations(facts: DataFrame, titles: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(title, name, target, linked)``: infobox parameters whose value names another page.
+
+    ``facts`` are rows of :func:`infobox_attributes`. A value names a page as a
+    whole or in a ``[[link]]``; pages are those of ``titles``. ``linked`` tells
+    whether ``edges`` hold a link from ``title`` to ``target``. Every relation
+    appears once.
+    """
+    mentions = F.array_distinct(F.array_append(link_targets(F.col("value")), strip_control(F.col("value"))))
+    named = (facts.where(F.col("name").isNotNull()).select("title", "name", F.explode(mentions).alias("target"))
+             .where(F.col("target") != "").distinct())
+    pages = titles.select(F.col("title").alias("target")).distinct()
+    links = edges.select(F.col("src").alias("title"), F.col("dst").alias("target"), F.lit(True).alias("linked")).distinct()
+    return (named.join(pages, "target").join(links, ["title", "target"], "left")
+            .select("title", "name", "target", F.coalesce("linked", F.lit(False)).alias("linked")))
+
+
 def infobox_table(lines: DataFrame) -> DataFrame:
     """Typed table: ``line, kind, title, template`` (title and template null without a match)."""
     named = _named()

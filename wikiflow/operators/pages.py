@@ -25,16 +25,19 @@ from wikiflow.operators.framing import attach_offsets, frame_relative
 # fragments: a scalar field would keep the last repeated element and a plain
 # string would keep child markup.
 _LEAF = T.ArrayType(T.StructType([T.StructField("_VALUE", T.ArrayType(T.StringType()))]))
-PAGE_XML_SCHEMA = T.StructType([
-    T.StructField("title", _LEAF),
-    T.StructField("id", _LEAF),
-    T.StructField("revision", T.ArrayType(T.StructType([
-        T.StructField("timestamp", _LEAF),
-        T.StructField("category", _LEAF),
-        T.StructField("crosslanguage", _LEAF),
-    ]))),
-    T.StructField("_corrupt_record", T.StringType()),
-])
+
+
+def page_xml_schema(*revision_fields: str) -> T.StructType:
+    """What is read of a page record: title, id and these children of its revisions."""
+    return T.StructType([
+        T.StructField("title", _LEAF),
+        T.StructField("id", _LEAF),
+        T.StructField("revision", T.ArrayType(T.StructType([T.StructField(f, _LEAF) for f in revision_fields]))),
+        T.StructField("_corrupt_record", T.StringType()),
+    ])
+
+
+PAGE_XML_SCHEMA = page_xml_schema("timestamp", "category", "crosslanguage")
 _XML_OPTIONS = {"mode": "PERMISSIVE", "ignoreSurroundingSpaces": "false",
                 "columnNameOfCorruptRecord": "_corrupt_record"}
 
@@ -83,6 +86,20 @@ def parse_page_xml(records: DataFrame, xml_col: str = "xml") -> DataFrame:
     )
 
 
+def parse_page_text(records: DataFrame, xml_col: str = "xml") -> DataFrame:
+    """Replace ``xml`` of usable records by ``title`` and ``wikitext``, the first revision's article text.
+
+    A revision without text gives ``''``. Malformed records and those without a
+    title or a revision are left out.
+    """
+    others = [c for c in records.columns if c != xml_col]
+    parsed = records.select(*others, F.explode(F.array(
+        F.from_xml(F.col(xml_col), page_xml_schema("text"), _XML_OPTIONS))).alias("p"))
+    return (parsed.where(F.col("p._corrupt_record").isNull() & (F.size("p.revision") > 0) & (F.size("p.title") > 0))
+            .select(*others, _first_text(F.col("p.title")).alias("title"),
+                    F.coalesce(_first_text(F.get(F.col("p.revision"), 0)["text"]), F.lit("")).alias("wikitext")))
+
+
 def load_pages(chunks: DataFrame) -> DataFrame:
     """Frame page records from dump pieces and parse them: the shared page table.
 
