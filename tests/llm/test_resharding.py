@@ -6,7 +6,9 @@ from collections import Counter
 
 import numpy as np
 
-from wikiflow.llm.resharding import cheapest_flow, plan_moves, reshard_documents
+from pyspark.sql import functions as F
+
+from wikiflow.llm.resharding import cheapest_flow, plan_moves, reshard, reshard_documents
 
 
 def test_flow_is_cheapest():
@@ -27,6 +29,22 @@ def test_rows_stay_where_they_fit():
     assert plan_moves(np.array([9, 3]), np.ones(2), 3).tolist() == [[4, 1, 4], [0, 3, 0]]
 
 
+def test_larger_shards_go_where_rows_can_stay():
+    assert plan_moves(np.array([3, 4, 4]), np.ones(3), 3).tolist() == np.diag([3, 4, 4]).tolist()
+
+
+def test_files_that_fit_are_not_rewritten(spark, tmp_path):
+    # as many equal files as shards stay; the four rows of one file too many go to four shards
+    for files, shards, rewritten in ((30, 30, 0), (30, 29, 4), (1, 1, 0)):
+        source, out = f"{tmp_path}/{files}-{shards}", f"{tmp_path}/{files}-{shards}-out"
+        spark.range(files * 4).repartitionByRange(files, "id").write.parquet(source)
+        table = spark.read.parquet(source)
+        got = reshard(table, shards, out, F.lit(8)).collect()
+        assert sorted(r.id for r in got) == list(range(files * 4))
+        assert len(set((r.shard, r.slot) for r in got)) == len(got)
+        assert spark.read.schema("id long, shard int").parquet(f"{out}/shards").select("shard").distinct().count() == rewritten
+
+
 def check(spark, path, rows, files):
     for part in range(files):
         own = rows[part::files] if part else rows[::files]

@@ -3,7 +3,10 @@
 Old shards are the table's files. Every new shard takes a fixed number of
 rows, so counts differ by one at most. A flow from the old shards' rows to the
 new shards' places decides how many rows each sends to each; staying costs
-nothing, and a moved row costs its shard's mean size. Within a file the largest
+nothing, and a moved row costs its shard's mean size. Where there are more files
+than new shards, those with the most to keep stay in place. All rows of the
+others must move and cost the same wherever they go, so the flow takes them
+together: its size depends on the new shards, not on the number of files. Within a file the largest
 rows stay and the smallest move. Rows are numbered block by block, so no file
 is ordered in a single task.
 """
@@ -17,11 +20,9 @@ from pyspark.sql import functions as F
 from wikiflow.session import scratch_path
 from wikiflow.sources.tables import read_table
 
-#: Old shards that the flow tells apart; more files than that share numbers.
-OLD_SHARDS = 512
 #: Rows of a block, about, and of a written file.
 BLOCK_ROWS = 100_000
-#: Rows up to which the list of moves is sent to every executor (about 40 bytes each).
+#: Rows up to which the list of moves is sent to every executor (about 260 bytes each, measured).
 MOST_BROADCAST = 1_000_000
 
 
@@ -69,10 +70,14 @@ def cheapest_flow(supply: np.ndarray, room: np.ndarray, cost: np.ndarray) -> np.
 
 def plan_moves(rows: np.ndarray, size: np.ndarray, shards: int) -> np.ndarray:
     """Rows that each old shard (``rows``, of mean ``size``) sends to each new one; shard k takes the place of old shard k."""
-    total = int(rows.sum())
-    room = np.full(shards, total // shards) + (np.arange(shards) < total % shards)
-    cost = np.repeat(np.maximum(size, 1.0)[:, None], shards, axis=1)
+    least, more = divmod(int(rows.sum()), shards)
     same = np.arange(min(len(rows), shards))
+    # a shard with one row more goes where that row can stay, the dearest first
+    saved = np.zeros(shards)
+    saved[same] = np.where(rows[same] > least, np.maximum(size[same], 1.0), 0)
+    room = np.full(shards, least)
+    room[np.argsort(-saved, kind="stable")[:more]] += 1
+    cost = np.repeat(np.maximum(size, 1.0)[:, None], shards, axis=1)
     cost[same, same] = 0
     return cheapest_flow(rows, room, cost)
 
@@ -106,31 +111,35 @@ def reshard(table: DataFrame, shards: int, folder: str, size: Column) -> DataFra
     """
     spark = table.sparkSession
     table = table.drop("shard", "slot").select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    # one row per file
-    names = table.groupBy(F.col("_file").alias("file")).count().select(
-        "file", ((F.row_number().over(Window.orderBy("file")) - 1) % OLD_SHARDS).alias("old"))
-    names.write.parquet(f"{folder}/_files")
-    names = spark.read.parquet(f"{folder}/_files")
-    rows = table.select(F.col("_file").alias("file"), F.col("_row").alias("row"), size.alias("size")).join(names, "file")
-    old = rows.groupBy("old").agg(F.count(F.lit(1)).alias("n"), F.avg("size").alias("size"), F.countDistinct("file").alias("files")).orderBy("old").collect()
-    flow = plan_moves(np.array([r.n for r in old], np.int64), np.array([r.size for r in old], float), shards)
+    sized = table.select(F.col("_file").alias("file"), F.col("_row").alias("row"), size.alias("size"))
+    sized.groupBy("file").agg(F.count(F.lit(1)).alias("n"), F.avg("size").alias("size")).write.parquet(f"{folder}/_files")
+    files = spark.read.parquet(f"{folder}/_files")
+    total = files.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    staying = F.least("n", F.lit(-(-total // shards))) * F.greatest("size", F.lit(1.0))
+    old = sorted(files.orderBy(staying.desc(), "file").limit(shards).collect(), key=lambda r: r.file)  # at most one per new shard
+    names = spark.createDataFrame([(r.file, i) for i, r in enumerate(old)], "file string, old int")
+    rows = sized.join(F.broadcast(names), "file", "left").fillna(len(old), "old")
+    counts, sizes = [r.n for r in old], [r.size for r in old]
+    if total > sum(counts):  # the rows of all other files
+        counts, sizes = [*counts, total - sum(counts)], [*sizes, 1.0]
+    flow = plan_moves(np.array(counts, np.int64), np.array(sizes, float), shards)
     filled = np.cumsum(flow, axis=0) - flow  # rows that earlier old shards put into each new one
     spans, changed = [], [k for k in range(shards) if flow[:, k].any()]
-    for i, r in enumerate(old):
+    for i, n in enumerate(counts):
         at = 0
         for k in sorted(np.flatnonzero(flow[i]).tolist(), key=lambda k: (k != i, k)):
             amount = int(flow[i, k])
-            spans.append((r.old, k, at, at + amount, int(filled[i, k])))
+            spans.append((i, k, at, at + amount, int(filled[i, k])))
             at += amount
-            if amount == r.n == flow[:, k].sum() and r.files == 1:
+            if i < len(old) and amount == n == flow[:, k].sum():
                 changed.remove(k)
-    # one row per flow between two shards: at most OLD_SHARDS * shards
+    # one row per flow between two shards: its number depends on ``shards`` alone
     spans = F.broadcast(spark.createDataFrame(spans, "old int, shard int, low long, high long, first long"))
     moves = (numbered(rows).join(spans, "old").where("at >= low AND at < high")
              .select(F.col("file").alias("_file"), F.col("row").alias("_row"), "shard", (F.col("at") - F.col("low") + F.col("first")).alias("slot")))
     moves.write.parquet(f"{folder}/_moves")
     moves = spark.read.parquet(f"{folder}/_moves")
-    if sum(r.n for r in old) <= MOST_BROADCAST:
+    if total <= MOST_BROADCAST:
         moves = F.broadcast(moves)
     placed = table.join(moves, ["_file", "_row"]).drop("_file", "_row")
     (placed.where(F.col("shard").isin(changed)).repartition("shard", F.floor(F.col("slot") / BLOCK_ROWS))
