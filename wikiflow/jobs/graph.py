@@ -19,6 +19,7 @@ from wikiflow.operators.infobox import infobox_relations as relations
 from wikiflow.operators.links import clicks_from, degrees, graph_summary, parse_edges, targets_without_page
 from wikiflow.operators.pages import usable_pages
 from wikiflow.operators.rankings import format_state, merge_rankings, rank_groups
+from wikiflow.operators.regions import link_regions
 from wikiflow.operators.sinks import write_report
 from wikiflow.operators.translations import missing_translations
 from wikiflow.plans.storage import work_dir
@@ -128,6 +129,11 @@ def clicks_from_page(spark: SparkSession, tables_dir: str, start: str = "Main In
     return clicks_from(edges(spark, tables_dir), start)
 
 
+def link_graph_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(title, group_title, region)``: which pages can reach each other, and how the others lie to the largest such group."""
+    return link_regions(edges(spark, tables_dir))
+
+
 def infobox_relations(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """``(title, name, target, linked)``: infobox facts that name a page, written to ``out`` (default: scratch space)."""
     titles = usable_pages(pages_jobs.pages_table(spark, tables_dir), ("title",))

@@ -83,26 +83,30 @@ def targets_without_page(edges: DataFrame, titles: DataFrame) -> DataFrame:
             .select(F.col("dst").alias("title"), "n_in_links", "n_sources"))
 
 
-def clicks_from(edges: DataFrame, start: str) -> DataFrame:
-    """``(title, clicks)``: the fewest links from ``start`` to every page, null if no path leads there.
+def levels_from(links: DataFrame, start: DataFrame) -> DataFrame:
+    """``(title, clicks)``: every title that ``links`` lead to from a title of ``start``, with the fewest links to it.
 
     Breadth-first: each level joins the pages found last to their links and
     drops those found before. Levels are written to the scratch folder, which
     cuts the lineage, and their number is the longest shortest path.
     """
-    spark = edges.sparkSession
+    spark = links.sparkSession
     folder = scratch_path(spark, "clicks")
+    latest, level = start.select("title"), 0
+    while True:
+        latest.write.parquet(f"{folder}/clicks={level}")
+        found = spark.read.schema("title string, clicks int").parquet(folder)
+        latest = spark.read.schema("title string").parquet(f"{folder}/clicks={level}")
+        if latest.isEmpty():
+            return found
+        latest = (links.join(latest, links["src"] == latest["title"]).select(F.col("dst").alias("title"))
+                  .distinct().join(found, "title", "left_anti"))
+        level += 1
+
+
+def clicks_from(edges: DataFrame, start: str) -> DataFrame:
+    """``(title, clicks)``: the fewest links from ``start`` to every page, null if no path leads there."""
     titles = edges.select(F.explode(F.array("src", "dst")).alias("title")).distinct()
     with release_after():
-        links = share(edges.where("src <> dst").distinct())
-        latest, level = titles.where(F.col("title") == start), 0
-        while True:
-            latest.write.parquet(f"{folder}/clicks={level}")
-            found = spark.read.schema("title string, clicks int").parquet(folder)
-            latest = spark.read.schema("title string").parquet(f"{folder}/clicks={level}")
-            if latest.isEmpty():
-                break
-            latest = (links.join(latest, links["src"] == latest["title"]).select(F.col("dst").alias("title"))
-                      .distinct().join(found, "title", "left_anti"))
-            level += 1
+        found = levels_from(share(edges.where("src <> dst").distinct()), titles.where(F.col("title") == start))
     return titles.join(found, "title", "left")
