@@ -20,6 +20,7 @@ from wikiflow.operators.links import clicks_from, degrees, graph_summary, parse_
 from wikiflow.operators.pages import usable_pages
 from wikiflow.operators.rankings import format_state, merge_rankings, rank_groups
 from wikiflow.operators.regions import link_regions
+from wikiflow.operators.similarity import related_titles
 from wikiflow.operators.sinks import write_report
 from wikiflow.operators.translations import missing_translations
 from wikiflow.plans.storage import work_dir
@@ -134,6 +135,11 @@ def link_graph_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return link_regions(edges(spark, tables_dir))
 
 
+def related_pages(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """``(title, position, related_title, n_shared, score)``: further reading for each page, by shared sources of links."""
+    return related_titles(edges(spark, tables_dir), k)
+
+
 def infobox_relations(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """``(title, name, target, linked)``: infobox facts that name a page, written to ``out`` (default: scratch space)."""
     titles = usable_pages(pages_jobs.pages_table(spark, tables_dir), ("title",))
@@ -251,6 +257,19 @@ SELECT (SELECT count(*) FROM edges) AS n_edges,
        (SELECT count(*) FROM deg WHERE in_degree = 0) AS n_no_in_links
 """
 
+RELATED_PAGES_SQL = f"""
+WITH e AS (SELECT DISTINCT src, dst FROM ({PARSE_EDGES_SQL})),
+s AS (SELECT dst, count(*) AS n FROM e GROUP BY dst),
+pairs AS (SELECT a.dst AS title, b.dst AS related_title, count(*) AS n_shared
+          FROM e a JOIN e b ON a.src = b.src AND a.dst <> b.dst GROUP BY a.dst, b.dst),
+scored AS (SELECT title, related_title, n_shared, n_shared / (x.n + y.n - n_shared) AS score
+           FROM pairs JOIN s x ON x.dst = title JOIN s y ON y.dst = related_title)
+SELECT title, position, related_title, n_shared, score FROM (
+  SELECT *, (row_number() OVER (PARTITION BY title ORDER BY score DESC, n_shared DESC, related_title))::INTEGER AS position
+  FROM scored)
+WHERE position <= 10
+"""
+
 BUILD_RANK_STATE_SQL = f"""
 SELECT src AS title, 10000.0::DOUBLE AS rank, list_sort(list(dst)) AS links
 FROM ({PARSE_EDGES_SQL}) GROUP BY src
