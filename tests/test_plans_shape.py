@@ -51,3 +51,14 @@ def test_pagerank_rounds_do_not_move_the_edges(spark, small_dir):
             assert not any("Exchange" in line for i in scans for line in lines[i - 3:i])
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_pagerank_edges_move_only_to_be_counted_and_to_their_bucket(spark, small_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with release_after():
+            plan = _plan(prepare_graph(graph.edges(spark, small_dir))[0])
+            assert set(re.findall(r"Exchange hashpartitioning\(src#\d+, (\w+)#", plan)) == {"dst", "bucket"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

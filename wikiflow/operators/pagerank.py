@@ -41,36 +41,34 @@ STATE_SCHEMA = "title string, rank double, links array<string>"
 #: Distinct targets of one source that share a join bucket.
 BUCKET_EDGES = 100_000
 
-#: Parts a source's edges are read in while their weights are computed.
-DEGREE_SLICES = 16
-
 
 def prepare_graph(edges: DataFrame, bucket_edges: int = BUCKET_EDGES) -> tuple[DataFrame, DataFrame]:
     """``(shares, vertices)`` for the PageRank loop.
 
     ``shares(src, bucket, dst, w)`` holds each distinct edge once with
     ``w = copies / outdegree(src)``, partitioned by ``(src, bucket)``.
-    ``vertices(title, buckets)`` holds every page and the number of buckets its
-    edges lie in, ``ceil(distinct targets / bucket_edges)``, partitioned by title.
+    ``vertices(title, deg, buckets)`` holds every page, its out-degree and the
+    number of buckets its edges lie in, ``ceil(distinct targets / bucket_edges)``,
+    partitioned by title. Both are persisted.
     """
     parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    m = share(edge_multiplicities(edges))  # read by shares, degrees and vertices
-    buckets = F.ceil(F.col("n_dst") / F.lit(bucket_edges)).cast("int")
-    out = (m.groupBy("src").agg(F.sum("m").alias("deg"), F.count(F.lit(1)).alias("n_dst"))
-           .select("src", "deg", buckets.alias("buckets")))
-    # degrees go to every slice of their source, so a source with a third of all edges meets them in many tasks
-    sliced = out.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(DEGREE_SLICES - 1))))
-    spread = F.xxhash64("dst")
-    shares = (m.withColumn("slice", F.pmod(spread, F.lit(DEGREE_SLICES)).cast("int"))
-              .join(sliced, ["src", "slice"])
-              .select("src", F.pmod(F.hash("dst"), F.col("buckets")).alias("bucket"), "dst",
-                      (F.col("m") / F.col("deg")).alias("w"))
+    m = share(edge_multiplicities(edges))  # read by vertices and shares
+    ends = (m.select(F.col("src").alias("title"), "m", F.lit(1).alias("out"))
+            .unionByName(m.select(F.col("dst").alias("title"), F.lit(0).cast("long").alias("m"), F.lit(0).alias("out"))))
+    vertices = share(ends.groupBy("title").agg(F.sum("m").alias("deg"), F.sum("out").alias("out"))
+                     .select("title", "deg", F.ceil(F.col("out") / F.lit(bucket_edges)).cast("int").alias("buckets"))
+                     .repartition(parts, "title"))
+    out = vertices.where(F.col("buckets") > 0).select(F.col("title").alias("src"), "deg", "buckets")
+    # a source in several buckets has more than bucket_edges targets, so few are, and every task may know them
+    several = F.broadcast(out.where(F.col("buckets") > 1).select("src", "buckets"))
+    placed = (m.join(several, "src", "left")
+              .select("src", F.coalesce(F.pmod(F.hash("dst"), F.col("buckets")), F.lit(0)).alias("bucket"), "dst", "m")
               .repartition(parts, "src", "bucket"))
-    vertices = (out.select(F.col("src").alias("title"), "buckets")
-                .unionByName(m.select(F.col("dst").alias("title"), F.lit(0).alias("buckets")))
-                .groupBy("title").agg(F.max("buckets").alias("buckets"))
-                .repartition(parts, "title"))
-    return shares, vertices
+    # the edges move once, to where they stay; one degree for each bucket follows them
+    degrees = (out.select("src", "deg", F.explode(F.sequence(F.lit(0), F.col("buckets") - 1)).alias("bucket"))
+               .repartition(parts, "src", "bucket"))
+    shares = placed.join(degrees, ["src", "bucket"]).select("src", "bucket", "dst", (F.col("m") / F.col("deg")).alias("w"))
+    return share(shares), vertices
 
 
 def pagerank_round(shares: DataFrame, vertices: DataFrame, ranks: DataFrame,
@@ -124,8 +122,8 @@ def pagerank(edges: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING,
         # every round is stored already: no need to prepare the graph
         return spark.read.schema(RANKS_SCHEMA).parquet(_round_path(state_dir, rounds))
     with release_after():
-        shares, vertices = (share(df) for df in prepare_graph(edges, bucket_edges))
-        for df in (shares, vertices):
+        shares, vertices = prepare_graph(edges, bucket_edges)
+        for df in (vertices, shares):
             df.count()  # once filled, a cache reports its partitioning, and no round shuffles it again
         start = 0
         ranks = vertices.select("title", F.lit(scale).alias("rank"), "buckets")
