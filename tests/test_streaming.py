@@ -56,3 +56,18 @@ def test_counts_table_is_current_after_every_batch(spark, small_dir, tmp_path):
         totals.append(rows.get("Total pages with Infobox", 0))
     assert totals == sorted(totals) and totals[-1] == lines.count()
     assert final["Total pages with Infobox"] == lines.count()
+
+
+def test_many_small_dumps_share_a_batch(spark, small_dir, tmp_path):
+    import os
+    chunks = spark.read.parquet(f"{small_dir}/dump_chunks.parquet").select("dump", "chunk_no", "text")
+    incoming, state = str(tmp_path / "in"), str(tmp_path / "state")
+    _deliver(chunks, incoming, "d0")
+    # made up for the test: a later version of the same dump, whose extra chunk must not join the first one
+    page = "<page><title>Late</title><id>1</id><revision><category>late</category></revision></page>"
+    _deliver(chunks.limit(1).select("dump", F.lit(10**6).cast("long").alias("chunk_no"), F.lit(page).alias("text")), incoming, "d1")
+    _deliver(chunks.withColumn("dump", F.lit("other")), incoming, "d2")
+    got = {r.category: r.n for r in reports.category_counts(spark, f"{incoming}/*", state).collect()}
+    once = P.category_counts(P.usable_pages(P.load_pages(chunks), ("revision",))).collect()
+    assert got == {r.category: 2 * r.n for r in once}
+    assert [d for d in os.listdir(os.path.join(state, "counts")) if d.startswith("batch_id=")] == ["batch_id=0"]

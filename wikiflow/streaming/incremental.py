@@ -30,11 +30,15 @@ from pyspark.sql import functions as F
 
 from wikiflow.operators.pages import load_pages
 from wikiflow.plans.storage import release_after
+from wikiflow.sources.tables import spread_rows
 
 DUMP_SCHEMA = "dump string, chunk_no long, text string"
 TEXT_SCHEMA = "doc_id long, line_no long, line string"
 LINE_SCHEMA = "line string"
 
+#: Bytes of dump files read together, so that many small dumps share the fixed cost of a batch.
+DUMP_BATCH_BYTES = 256 << 20
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -70,6 +74,12 @@ def new_dumps(batch: DataFrame, batch_id: int, state_dir: str) -> DataFrame:
     return chunks
 
 
+def first_deliveries(batch: DataFrame) -> DataFrame:
+    """Chunks of each dump's earliest ``file`` in the batch, so that two versions of a dump never mix."""
+    first = batch.groupBy("dump").agg(F.min("file").alias("file"))  # one short row for each dump file
+    return batch.join(F.broadcast(first), ["dump", "file"]).drop("file")
+
+
 def _snapshot(spark: SparkSession, state_dir: str, batch_id: int, keys: Sequence[str],
               value: str = "n") -> None:
     """Counts after ``batch_id``: the previous batch's counts plus this batch's delta."""
@@ -88,7 +98,7 @@ def _snapshot(spark: SparkSession, state_dir: str, batch_id: int, keys: Sequence
 
 
 def run_stream(spark: SparkSession, incoming: str, state_dir: str, schema: str,
-               per_batch: Callable[[DataFrame, int], DataFrame], files_per_batch: int = 1,
+               per_batch: Callable[[DataFrame, int], DataFrame], files_per_batch: int | None = 1,
                available_now: bool = True, processing_time: str | None = None,
                count_keys: Sequence[str] | None = None):
     """Run ``per_batch`` over every new file of ``incoming`` and store its deltas.
@@ -97,7 +107,9 @@ def run_stream(spark: SparkSession, incoming: str, state_dir: str, schema: str,
     otherwise the query keeps running with ``processing_time`` triggers and
     is returned to the caller. With ``count_keys`` the deltas are counts
     ``(*count_keys, n)`` and the counts table is brought up to date after
-    every batch.
+    every batch. Without ``files_per_batch`` a batch takes files of about
+    :data:`DUMP_BATCH_BYTES`. ``per_batch`` gets the columns of ``schema`` and
+    ``file``, which orders the files by their arrival.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -110,9 +122,9 @@ def run_stream(spark: SparkSession, incoming: str, state_dir: str, schema: str,
         finally:
             batch.unpersist()
 
-    writer = (spark.readStream.schema(schema)
-              .option("maxFilesPerTrigger", files_per_batch)
-              .parquet(incoming)
+    size = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", DUMP_BATCH_BYTES)
+    writer = (spark.readStream.schema(schema).option(*size).parquet(incoming)
+              .select("*", F.struct("_metadata.file_modification_time", "_metadata.file_path").alias("file"))
               .writeStream.foreachBatch(handle)
               .option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint"))
     if available_now:
@@ -145,14 +157,19 @@ def current_rows(spark: SparkSession, state_dir: str, columns: Sequence[str]) ->
 
 
 def dump_counts_stream(spark: SparkSession, incoming: str, state_dir: str,
-                       report: Callable[[DataFrame], DataFrame], **kw):
+                       report: Callable[[DataFrame], DataFrame], files_per_batch: int | None = None, **kw):
     """Stream dumps, skipping re-delivered dump names, and store ``report(pages)`` per batch."""
     def per_batch(batch: DataFrame, batch_id: int) -> DataFrame:
-        return report(load_pages(new_dumps(batch, batch_id, state_dir)))
-    return run_stream(spark, incoming, state_dir, DUMP_SCHEMA, per_batch, **kw)
+        return report(load_pages(new_dumps(first_deliveries(batch), batch_id, state_dir)))
+    return run_stream(spark, incoming, state_dir, DUMP_SCHEMA, per_batch, files_per_batch, **kw)
 
 
 def rows_counts_stream(spark: SparkSession, incoming: str, state_dir: str, schema: str,
                        report: Callable[[DataFrame], DataFrame], **kw):
-    """Stream rows (each complete on arrival) and store ``report(rows)`` per batch."""
-    return run_stream(spark, incoming, state_dir, schema, lambda b, _: report(b), **kw)
+    """Stream rows (each complete on arrival) and store ``report(rows)`` per batch.
+
+    A file may be readable by one task only, so its rows are spread over all cores first.
+    """
+    def per_batch(batch: DataFrame, _: int) -> DataFrame:
+        return report(spread_rows(batch.drop("file")))
+    return run_stream(spark, incoming, state_dir, schema, per_batch, **kw)
