@@ -111,3 +111,11 @@ def test_approx_distinct_words(spark, small_dir):
 def test_heavy_hitters_of_nothing(spark):
     nothing = spark.createDataFrame([], "a string, b string")
     assert heavy_hitters(nothing, ["a"], 0.01).collect() == heavy_hitters(nothing, ["a", "b"], 0.01).collect() == []
+
+
+def test_each_meeting_of_two_words_is_counted_once(spark):
+    tokens = spark.createDataFrame([(1, ["b", "a", "b", "", "b", "b"]), (2, None), (3, ["é", "z"])], "doc_id long, tokens array<string>")
+    pairs = C.neighbour_pairs(tokens, 2, keep=("doc_id",), with_positions=False)
+    assert 2 * C.unordered_pairs(tokens, 2).count() == pairs.count()
+    expected = pairs.groupBy("doc_id", "left_word", "right_word").count()
+    assert sorted(map(tuple, C.cooccurrence_counts(tokens, 2, ("doc_id",)).collect())) == sorted(map(tuple, expected.collect()))
