@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from wikiflow.llm.language_model import Discounts, score_documents
+from wikiflow.llm.language_model import Discounts, score_documents, train
 
 
 @pytest.mark.parametrize("order", [2, 3, 4])
@@ -75,3 +75,13 @@ def test_second_word_back_counts(spark, tmp_path):
 def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     assert score_documents(spark, str(tmp_path)).count() == 0
+
+
+def test_model_and_working_files_stay_small(spark, tmp_path):
+    # made up for the test: random words, so that nearly every n-gram occurs once
+    rng = random.Random(5)
+    texts = spark.createDataFrame([(" ".join(f"w{rng.randrange(20_000)}" for _ in range(1000)),) for _ in range(200)], "text string")
+    model = train(texts, f"file://{tmp_path}/model")
+    assert model.tokens == 200 * 1001
+    size = sum(f.stat().st_size for f in (tmp_path / "model").rglob("*") if f.is_file())
+    assert size < 40 * model.tokens
