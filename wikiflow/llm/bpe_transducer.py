@@ -2,19 +2,18 @@
 
 A token sequence is what BPE makes of its bytes exactly if every two
 neighbouring tokens are what BPE makes of those two alone. So the merges
-compile into a machine that reads bytes and tracks every token boundary still
-possible: a place in the vocabulary's trie, the token before it, and the
-tokens not yet certain. Sets of such places are the states; they are worked
-out when first reached and remembered with their transitions. A token is
-emitted as soon as all possibilities agree on it, which takes at most the
-length of a few tokens.
+compile into a machine that reads bytes and tracks every token that may still
+be on its way: a place in the vocabulary's trie and the token before it. BPE
+makes one sequence of any bytes, so at most one of these tokens ends at each
+byte, and that one opens the next place. There are never more places than the
+longest token has bytes. Which tokens may follow each other is worked out when
+first asked and remembered.
 """
 
 from __future__ import annotations
 
 import base64
 import codecs
-import marshal
 import os
 from collections.abc import Iterable, Iterator
 
@@ -24,14 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-from wikiflow.llm.text_batches import MARKS, PieceCache, kept
+from wikiflow.llm.text_batches import MARKS, PieceCache, kept, text_slices
 from wikiflow.sources.tables import read_table
 
 #: The split pattern published with the byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Remembered transitions after which a machine starts over.
-MOST_TRANSITIONS = 300_000
-#: Distinct pieces whose ids a worker process remembers; with the transitions, at most about 150 MB.
+#: Remembered pairs of tokens after which a machine starts over.
+MOST_PAIRS = 300_000
+#: Distinct pieces whose ids a worker process remembers.
 MOST_PIECES = 300_000
 
 
@@ -40,11 +39,6 @@ def read_ranks(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in data.splitlines() if line)}
 
 
-def _pack(places: tuple) -> bytes:
-    """A state's places as bytes: a sixth of their memory, and equal for equal places (format 2 has no references)."""
-    return marshal.dumps(places, 2)
-
-
 class BpeTransducer:
     """Encodes byte strings by merge ranks, one byte at a time."""
 
@@ -64,14 +58,7 @@ class BpeTransducer:
                 node = following
             self._token[node] = rank
         self._edges: dict[tuple[int, int], list[tuple[bytes, int, int]]] = {}
-        self._reset()
-
-    def _reset(self) -> None:
-        start = _pack(((0, -1, ()),))
-        self._states, self._numbers = [start], {start: 0}
-        self._moves: dict[int, int] = {}  # state * 256 + byte -> state, or its complement if tokens are emitted
-        self._emitted: dict[int, tuple[int, ...]] = {}
-        self._fits: dict[tuple[int, int], bool] = {}
+        self._fits: dict[int, bool] = {}  # token before << 32 | token -> whether BPE keeps them apart
 
     def _last_two(self, token: int) -> tuple[int, ...]:
         """The two tokens that BPE joins last to make ``token``; none if it is one byte or never comes about."""
@@ -102,59 +89,54 @@ class BpeTransducer:
         return edge
 
     def _may_follow(self, before: int, token: int) -> bool:
-        """Whether BPE keeps the two tokens apart: no join across their border comes before the joins inside them."""
-        fits = self._fits.get((before, token))
+        """Whether BPE keeps the two tokens apart; before the first token stands -1."""
+        fits = self._fits.get(before << 32 | token)
         if fits is None:
             fits = len(self.spelling[token]) == 1 or bool(self._last_two(token)) if before < 0 else (
-                self._may_follow(-1, token) and not any(
-                    a_made < b_gone and b_made < a_gone and (rank := self.ranks.get(a + b)) is not None
-                    and max(rank, a_made, b_made) < a_gone and max(rank, a_made, b_made) <= b_gone
-                    for a, a_made, a_gone in self._edge(before, 1) for b, b_made, b_gone in self._edge(token, 0)))
-            self._fits[before, token] = fits
+                self._may_follow(-1, token) and not self._joined(before, token))
+            self._fits[before << 32 | token] = fits
         return fits
 
-    def _move(self, number: int, byte: int) -> int:
-        places = []
-        for node, before, waiting in marshal.loads(self._states[number]):
-            node = self._child.get(node << 8 | byte)
-            if node is None:
-                continue
-            places.append((node, before, waiting))
-            token = self._token.get(node)
-            if token is not None and self._may_follow(before, token):
-                places.append((0, token, (*waiting, token)))
-        agreed = os.path.commonprefix([waiting for _, _, waiting in places])
-        state = _pack(tuple(sorted((node, before, tuple(waiting[len(agreed):])) for node, before, waiting in places)))
-        following = self._numbers.setdefault(state, len(self._states))
-        if following == len(self._states):
-            self._states.append(state)
-        if agreed:
-            self._emitted[number << 8 | byte] = tuple(agreed)
-            following = ~following
-        self._moves[number << 8 | byte] = following
-        return following
+    def _joined(self, before: int, token: int) -> bool:
+        """Whether a join across the border of the two tokens comes before the joins inside them."""
+        rank_of, others = self.ranks.get, self._edge(token, 0)
+        for a, a_made, a_gone in self._edge(before, 1):
+            for b, b_made, b_gone in others:
+                if a_made < b_gone and b_made < a_gone and (rank := rank_of(a + b)) is not None:
+                    joined = max(rank, a_made, b_made)
+                    if joined < a_gone and joined <= b_gone:
+                        return True
+        return False
 
     def encode(self, data: bytes) -> list[int]:
         """Tokens of one split match."""
         whole = self.ranks.get(data)
         if whole is not None:
             return [whole]
-        if len(self._moves) > MOST_TRANSITIONS:
-            self._reset()
-        out: list[int] = []
-        state, moves = 0, self._moves
+        if len(self._fits) > MOST_PAIRS:
+            self._fits.clear()
+        child, tokens, fits = self._child.get, self._token.get, self._fits.get
+        places, ended = [(0, -1)], [-1]  # ended: the token that ends at each byte, -1 where none does
         for byte in data:
-            key = state << 8 | byte
-            state = moves.get(key)
-            if state is None:
-                state = self._move(key >> 8, byte)
-            if state < 0:
-                out += self._emitted[key]
-                state = ~state
-        for node, _, waiting in marshal.loads(self._states[state]):
-            if node == 0:
-                out += waiting
-        return out
+            going, last = [], -1
+            for node, before in places:
+                node = child(node << 8 | byte)
+                if node is None:
+                    continue
+                going.append((node, before))
+                if last < 0 and (token := tokens(node)) is not None:
+                    fit = fits(before << 32 | token)
+                    if fit or fit is None and self._may_follow(before, token):
+                        last = token
+            if last >= 0:
+                going.append((0, last))
+            places = going
+            ended.append(last)
+        out, at = [], len(data)
+        while ended[at] >= 0:
+            out.append(ended[at])
+            at -= len(self.spelling[ended[at]])
+        return out[::-1]
 
 
 class StreamDecoder:
@@ -195,15 +177,14 @@ def encode_documents(docs: DataFrame, ranks_file: bytes, text: str = "text",
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with kept(_encoder, shared.value, pattern) as (cache, spelling):
-            for batch in batches:
-                for lo in range(0, batch.num_rows, 1000):
-                    rows = batch.slice(lo, 1000)
-                    ids, first = cache.ids(rows[text])
-                    spans = list(zip(first[:-1].tolist(), first[1:].tolist()))
-                    decoded = [StreamDecoder(spelling).feed(ids[a:b].tolist(), final=True) for a, b in spans]
-                    yield pa.RecordBatch.from_arrays(
-                        [*(rows[c] for c in others), pa.array([ids[a:b].tobytes() for a, b in spans], pa.binary()),
-                         pa.array(decoded, pa.string())], [*others, "token_ids", "decoded"])
+            for rows in text_slices(batches, text):
+                ids, first = cache.ids(rows[text])
+                spans = list(zip(first[:-1].tolist(), first[1:].tolist()))
+                decoded = [StreamDecoder(spelling).feed(ids[a:b].tolist(), final=True) for a, b in spans]
+                yield pa.RecordBatch.from_arrays(
+                    [*(rows[c] for c in others), pa.array([ids[a:b].tobytes() for a, b in spans], pa.binary()),
+                     pa.array(decoded, pa.string())], [*others, "token_ids", "decoded"])
+                del rows  # a slice keeps its whole batch in memory
 
     fields = [docs.schema[c] for c in others]
     return docs.mapInArrow(encode, StructType([*fields, StructField("token_ids", BinaryType()), StructField("decoded", StringType())]))
