@@ -5,7 +5,7 @@ import re
 from pyspark.sql import functions as F
 
 from wikiflow.jobs import corpus, graph, infobox, pages
-from wikiflow.operators.pagerank import pagerank_round, prepare_graph
+from wikiflow.operators.pagerank import pagerank_round, prepare_graph, round_deltas
 from wikiflow.plans.storage import release_after, share
 
 
@@ -62,3 +62,12 @@ def test_pagerank_edges_move_only_to_be_counted_and_to_their_bucket(spark, small
             assert set(re.findall(r"Exchange hashpartitioning\(src#\d+, (\w+)#", plan)) == {"dst", "bucket"}
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_round_deltas_move_the_history_once(spark, tmp_path):
+    rows = [("a", 1, 9000.0), ("b", 1, 10500.0), ("a", 2, 8000.0), ("b", 2, 10500.0), ("a", 4, 1.0)]
+    spark.createDataFrame(rows, "title string, round int, rank double").write.parquet(f"{tmp_path}/history")
+    deltas = round_deltas(spark.read.parquet(f"{tmp_path}/history"))
+    assert {tuple(r) for r in deltas.collect()} == {(1, 2, 1000.0, 750.0), (2, 2, 1000.0, 500.0), (4, 1, None, None)}
+    plan = _plan(round_deltas(spark.read.parquet(f"{tmp_path}/history")))
+    assert "Join" not in plan and plan.count("hashpartitioning(title") == 1
